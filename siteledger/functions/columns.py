@@ -47,6 +47,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def position_in_partition() -> Column:
+    """The row's place within its partition, from 0: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of the month. Group by this and label afterwards: formatting is slow."""
     return F.trunc(day, "month")

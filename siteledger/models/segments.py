@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
 from siteledger.ledger import derive_ledger
+from siteledger.operators.relational import lookup
 from siteledger.sources.scratch import fresh_folder, materialize
 from siteledger.sources.tables import write_table
 
@@ -42,10 +43,14 @@ def segment_vendors(scorecards: DataFrame, segments: int = 4, seed: int = 0) ->
     each weighted by its number of vendors, which gives the same centres for far less work.
     """
     scored = materialize(scorecards.select("vendor_id", *SCORES).dropna())
-    if scored.isEmpty():
-        return scored.withColumn("segment", F.lit(0))
+    points = materialize(scored.groupBy(*SCORES).count())
+    if points.count() <= segments:
+        own_segment = F.row_number().over(Window.orderBy(*SCORES)) - 1
+        labelled = lookup(scored, points.withColumn("segment", own_segment), *SCORES)
+        return labelled.select(*scored.columns, "segment")
+
     features = array_to_vector(F.array(*SCORES))
-    points = materialize(scored.groupBy(*SCORES).count()).withColumn("features", features)
+    points = points.withColumn("features", features)
 
     def fit(start: int) -> KMeansModel:
         # With a sampling step per segment, even a handful of points yields enough starting centres.

@@ -16,14 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siteledger.functions.columns import ColumnOrName
+from siteledger.functions.columns import ColumnOrName, position_in_partition
 from siteledger.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
-POSITION_MASK = (1 << 33) - 1
-
 
 class Measure(NamedTuple):
     """One window calculation, in the three parts that let it cross slices."""
@@ -125,7 +122,7 @@ def scan_in_order(
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, by the unique ``order``. It takes a single shuffle."""
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK) + 1
+    position = position_in_partition() + 1
     sliced = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: position}))
 
     # One row per shuffle partition, whatever the size of the data.

@@ -38,6 +38,17 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     return Footprint(content.getFileCount(), content.getLength(), modified)
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give freshly written pieces the extension that other tools recognise them by."""
+    file_system, location = _locate(spark, folder)
+    for piece in file_system.listStatus(location):
+        path = piece.getPath().toString()
+        if path.endswith(old):
+            _, renamed = _locate(spark, path.removesuffix(old) + new)
+            if not file_system.rename(piece.getPath(), renamed):
+                raise OSError(f"could not rename {path}")
+
+
 def read_status(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The record last written by ``write_status``, or None if there is none."""
     newest = _newest_copy(spark, path)

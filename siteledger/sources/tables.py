@@ -12,16 +12,9 @@ from pyspark.sql import functions as F
 from siteledger.functions.columns import named
 from siteledger.sources.schemas import INPUT_SCHEMAS, Schema, ddl
 
-# CSV as RFC 4180 has it, with text left exactly as it is. Null is an empty field; "" is empty text.
-CSV_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-READ_OPTIONS = {"csv": {**CSV_DIALECT, "multiLine": "true"}}
+# CSV as RFC 4180 has it. With a null marker that text never holds, only an empty field is null and
+# "" stays empty text. Spark's reader returns a CRLF inside a quoted field as a plain line feed.
+READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}}
 
 
 def read_table(

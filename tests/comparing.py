@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import re
 from pathlib import Path
@@ -25,6 +26,11 @@ def connect(input_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(input_dir: str, statement: str) -> list[tuple]:
+    with connect(input_dir) as database:
+        return database.sql(statement).fetchall()
+
+
 def assert_matches_definition(result: DataFrame, name: str, input_dir: str) -> None:
     """Names, types and rows must agree, and so must the order where the definition ends in one."""
     statement = definition(name)
@@ -56,3 +62,20 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-13)
     return got == wanted
+
+
+def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
+    """The given columns by a key that must be unique: a tuple per row, or a lone column's value."""
+    rows = frame.select(key, *columns).collect()
+    values = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+    assert len(values) == len(rows), f"{key} repeats"
+    return values
+
+
+def csv_records(folder: str | Path) -> list[dict[str, str]]:
+    """The records in a folder of CSV pieces, in order, as Python's own reader sees them."""
+    records = []
+    for piece in sorted(Path(folder).glob("*.csv")):
+        with piece.open(encoding="utf-8", newline="") as text:
+            records.extend(csv.DictReader(text, strict=True))
+    return records
