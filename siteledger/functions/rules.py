@@ -111,9 +111,8 @@ def stock_health(policy: Policy) -> Column:
 
 def weighted_score(weights: Sequence[float | Column], policy: Policy) -> Column:
     """A vendor's unrounded composite score. The order of the terms can decide its last digit."""
-    tax_score = F.when(is_set("gstin_verified"), policy.verified_tax_score).otherwise(
-        policy.unverified_tax_score
-    )
+    verified, unverified = policy.verified_tax_score, policy.unverified_tax_score
+    tax_score = F.when(is_set("gstin_verified"), verified).otherwise(unverified)
     marks = ("price_score", "delivery_score", "quality_score", "responsiveness", "delivery_score")
     scores = [*map(F.col, marks), tax_score]
     return reduce(add, (score * weight for score, weight in zip(scores, weights, strict=True)))

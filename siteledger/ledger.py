@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.concurrency import run_each
 from siteledger.operators import derive
 from siteledger.operators.relational import lookup
 from siteledger.policy import DEFAULT_POLICY, Policy
@@ -135,17 +135,6 @@ class DerivedLedger(Ledger):
     def vendor_scorecards(self) -> DataFrame:
         return self.vendor_business.select(*STORE_SCHEMAS["vendor_scorecards"])
 
-    def pinned(self) -> Ledger:
-        """A ledger for a run of many reports: whatever takes a shuffle is computed just once."""
-        costly = [self.stock, self.vendor_quotations, self.vendor_business]
-        ledger = Ledger(self, self.policy)
-        ledger.orders = self.orders
-        ledger.stock, ledger.vendor_quotations, ledger.vendor_business = run_each(
-            self.orders.sparkSession, materialize, costly
-        )
-        ledger.vendor_scorecards = ledger.vendor_business.select(self.vendor_scorecards.columns)
-        return ledger
-
     def _screened_quotes(self, vendor_join: str) -> DataFrame:
         benchmarks = self.tables.price_benchmarks
         quotes = derive.quote_compliance(self.quotes, self.vendors, vendor_join)
@@ -157,6 +146,44 @@ class DerivedLedger(Ledger):
         return derive.days_of_cover(reconciled, self.policy)
 
 
+class PinnedLedger(Ledger):
+    """Another ledger, readied for a run of many reports: whatever takes a shuffle is computed once.
+
+    Each costly view is written to scratch on first use, so reports may be built from many threads.
+    """
+
+    def __init__(self, ledger: Ledger) -> None:
+        super().__init__(ledger, ledger.policy)
+        self._pinned: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in ("vendor_quotations", "stock", "vendor_business")}
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.tables.orders
+
+    @cached_property
+    def vendor_quotations(self) -> DataFrame:
+        return self._pin("vendor_quotations")
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        return self._pin("stock")
+
+    @cached_property
+    def vendor_business(self) -> DataFrame:
+        return self._pin("vendor_business")
+
+    @cached_property
+    def vendor_scorecards(self) -> DataFrame:
+        return self.vendor_business.select(*STORE_SCHEMAS["vendor_scorecards"])
+
+    def _pin(self, name: str) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._pinned:
+                self._pinned[name] = materialize(getattr(self.tables, name))
+            return self._pinned[name]
+
+
 def derive_ledger(
     spark: SparkSession, input_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DerivedLedger:

@@ -75,7 +75,7 @@ def fair_quote_price(
 
 def _priced_quotes(inputs: TableFolder) -> DataFrame:
     # Terms are hashed because a few run to thousands of characters.
-    terms = F.xxhash64(F.lower(F.trim("payment_terms"))).cast("string")
+    terms = F.xxhash64(F.lower(F.trim("payment_terms")))
     offers = inputs.raw_quotes.filter("quoted_price_inr > 0").withColumn("terms", terms)
     quotes = known(distinct_quotes(offers), inputs.material_categories, "cat_id")
     standing = inputs.vendor_master.select("vendor_id", "certified")

@@ -143,7 +143,7 @@ def _order_features(inputs: TableFolder) -> DataFrame:
 def _with_site(orders: DataFrame, inputs: TableFolder) -> DataFrame:
     """Add where and in which season the order is to be delivered."""
     located = lookup(orders, inputs.projects.select("project_id", "state"), "project_id", how="left")
-    return located.withColumn("order_month", F.month("order_date").cast("string"))
+    return located.withColumn("order_month", F.month("order_date"))
 
 
 def _score_risk(orders: DataFrame, design: Design, model_dir: str) -> DataFrame:

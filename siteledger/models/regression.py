@@ -16,6 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.concurrency import run_each
 from siteledger.operators.relational import lookup
 from siteledger.sources.files import write_json
 from siteledger.sources.scratch import materialize
@@ -26,12 +27,6 @@ logger = logging.getLogger(__name__)
 BINARY, CONTINUOUS = "binomial", "gaussian"
 
 FOLDS = 5
-EFFECTS_SCHEMA = {
-    "factor": "string",
-    "level": "string",
-    "effect": "double",
-    "effect_without_fold": "array<double>",
-}
 
 
 class Design(NamedTuple):
@@ -62,7 +57,11 @@ def train(examples: DataFrame, design: Design, model_dir: str) -> None:
     # Two neutral rows keep the fit defined when there is no history, or only one outcome in it.
     anchors = (0.0, 1.0) if design.family == BINARY else (-0.001, 0.001)
     mean = (seen.get["total"] + sum(anchors)) / (seen.get["rows"] + len(anchors))
-    effects = write_table(_level_effects(labelled, design, mean), f"{model_dir}/effects")
+
+    def save_effects(factor: str) -> None:
+        write_table(_level_effects(labelled, factor, design, mean), _effects_path(model_dir, factor))
+
+    run_each(examples.sparkSession, save_effects, design.factors)
 
     width = len(design.numbers) + len(design.factors)
     neutral = literal_table(
@@ -70,18 +69,21 @@ def train(examples: DataFrame, design: Design, model_dir: str) -> None:
         [(label, [0.0] * width) for label in anchors],
         {"label": "double", "features": "array<double>"},
     )
-    encoded = _encode(labelled, effects, design, out_of_fold=True).select("label", "features")
-    training = materialize(encoded.union(neutral)).withColumn("features", _as_vector())
-    model = GeneralizedLinearRegression(family=design.family, regParam=1e-6, tol=1e-3).fit(training)
+    encoded = _encode(labelled, design, model_dir, "effects[fold]").select("label", "features")
+    training = encoded.union(neutral).withColumn("features", _as_vector()).persist()
+    try:
+        estimator = GeneralizedLinearRegression(family=design.family, regParam=1e-6, tol=1e-2)
+        model = estimator.fit(training)
+    finally:
+        training.unpersist()
     model.write().overwrite().save(f"{model_dir}/coefficients")
 
 
 def predict(rows: DataFrame, design: Design, model_dir: str) -> DataFrame:
     """Add the saved model's ``prediction`` to every row."""
-    effects = read_table(rows.sparkSession, f"{model_dir}/effects", EFFECTS_SCHEMA)
     model = GeneralizedLinearRegressionModel.load(f"{model_dir}/coefficients")
-    encoded = _encode(rows, effects, design, out_of_fold=False).withColumn("features", _as_vector())
-    return model.transform(encoded).drop("features")
+    encoded = _encode(rows, design, model_dir, f"effects[{FOLDS}]")
+    return model.transform(encoded.withColumn("features", _as_vector())).drop("features")
 
 
 def area_under_roc(scores: DataFrame, label: str, risk: str) -> float | None:
@@ -98,38 +100,39 @@ def report_metrics(spark: SparkSession, output_dir: str, metrics: dict[str, Any]
     write_json(spark, f"{output_dir}/metrics.json", metrics)
 
 
-def _level_effects(labelled: DataFrame, design: Design, mean: float) -> DataFrame:
-    """Every level's shift from the overall mean, in log odds for a binary label."""
+def _effects_path(model_dir: str, factor: str) -> str:
+    return f"{model_dir}/effects/{factor}"
 
-    def link(value: Column) -> Column:
-        return F.log(value / (1 - value)) if design.family == BINARY else value
 
-    def effect(label: Column) -> Column:
-        total = F.zeroifnull(F.sum(label)) + design.shrinkage * mean
-        return link(total / (F.count(label) + design.shrinkage)) - link(F.lit(mean))
+def _level_effects(labelled: DataFrame, factor: str, design: Design, mean: float) -> DataFrame:
+    """Every level's shift from the overall mean, in log odds for a binary label.
 
-    label = F.col("label")
-    without_fold = [effect(F.when(F.col("fold") != fold, label)) for fold in range(FOLDS)]
-    return (
-        labelled.unpivot(["fold", "label"], list(design.factors), "factor", "level")
-        .filter("level IS NOT NULL")
-        .groupBy("factor", "level")
-        .agg(effect(label).alias("effect"), F.array(*without_fold).alias("effect_without_fold"))
-    )
+    ``effects`` has the shift without each fold in turn, and last the one from all rows.
+    """
+    link = "ln(({0}) / (1 - ({0})))" if design.family == BINARY else "{0}"
+
+    def effect_without(fold: int) -> str:
+        label = f"if(fold = {fold}, NULL, label)"
+        total = f"coalesce(sum({label}), 0) + {design.shrinkage * mean}D"
+        level_mean = f"({total}) / (count({label}) + {design.shrinkage}D)"
+        return f"{link.format(level_mean)} - {link.format(f'{mean}D')}"
+
+    effects = F.expr(f"array({', '.join(map(effect_without, range(FOLDS + 1)))})")
+    return labelled.dropna(subset=[factor]).groupBy(factor).agg(effects.alias("effects"))
 
 
-def _encode(rows: DataFrame, effects: DataFrame, design: Design, out_of_fold: bool) -> DataFrame:
-    """Add ``features``: the design's numbers, then the effect of the row's level of each factor."""
-    source, pick = ("effect_without_fold", "[fold]") if out_of_fold else ("effect", "")
-    joined = rows
+def _encode(rows: DataFrame, design: Design, model_dir: str, effect: str) -> DataFrame:
+    """Add ``features``: the design's numbers, then the ``effect`` of the row's level of each factor."""
+    encoded, types = rows, dict(rows.dtypes)
     for factor in design.factors:
-        levels = effects.filter(f"factor = '{factor}'").selectExpr(
-            f"level AS {factor}", f"{source} AS {factor}_effect"
+        schema = {factor: types[factor], "effects": "array<double>"}
+        levels = read_table(rows.sparkSession, _effects_path(model_dir, factor), schema)
+        encoded = lookup(encoded, levels, factor, how="left").selectExpr(
+            "* EXCEPT (effects)", f"{effect} AS {factor}_effect"
         )
-        joined = lookup(joined, levels, factor, how="left")
-    values = [*design.numbers, *(f"{factor}_effect{pick}" for factor in design.factors)]
+    values = [*design.numbers, *(f"{factor}_effect" for factor in design.factors)]
     features = ", ".join(f"coalesce(CAST({value} AS double), 0)" for value in values)
-    return joined.selectExpr(*rows.columns, f"array({features}) AS features")
+    return encoded.selectExpr(*rows.columns, f"array({features}) AS features")
 
 
 def _as_vector() -> Column:

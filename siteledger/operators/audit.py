@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import rules
 from siteledger.functions.columns import named, sum_or_zero
-from siteledger.operators.relational import lookup, union_all
+from siteledger.operators.relational import known, lookup, union_all
 from siteledger.sources.schemas import ORDER_COLUMNS
+from siteledger.sources.scratch import materialize
 from siteledger.sources.tables import TableFolder, literal_table
 
 # Each table's own key, then two business keys that ought to be unique as well.
@@ -42,6 +45,18 @@ FOREIGN_KEYS = {
     "price_benchmarks": ("cat_id",),
 }
 
+# The order rules, each with the condition under which an order breaks it.
+ORDER_RULES = {
+    "missing_value": """order_date IS NULL OR promised_lead_days IS NULL
+                        OR quantity IS NULL OR unit_price_inr IS NULL""",
+    "not_positive": "quantity <= 0 OR unit_price_inr <= 0",
+    "delivered_before_order": "actual_date < order_date",
+    "lead_out_of_range": "promised_lead_days < lead_min OR promised_lead_days > lead_max",
+    "outside_vendor_category": "cat_id != vendor_cat_id",
+    "bad_match_label": f"three_way_match NOT IN ('{rules.PASS}', '{rules.FAIL}')",
+    "double_entry": "first_po_id IS NOT NULL",
+}
+
 AUDITED_KEY = ("table_name", "key_column")
 RELATIONSHIP = ("child_table", "child_column", "parent_table")
 
@@ -55,7 +70,7 @@ def key_findings(inputs: TableFolder) -> DataFrame:
         getattr(inputs, table).select(
             F.lit(audit).alias("audit"),
             F.col(column).cast("string").alias("key"),
-            _fingerprint(getattr(inputs, table)).alias("fingerprint"),
+            _fingerprint(inputs.schemas[table]).alias("fingerprint"),
         )
         for audit, (table, column) in enumerate(AUDITED_KEYS)
     )
@@ -134,9 +149,9 @@ def _with_every_check(findings: DataFrame, checks: DataFrame, key: list[str]) ->
     return findings.join(checks, key).unionByName(checks, allowMissingColumns=True)
 
 
-def _fingerprint(table: DataFrame) -> Column:
+def _fingerprint(columns: Iterable[str]) -> Column:
     # The hash skips nulls, so their places have to be hashed as well.
-    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in table.columns)})")
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")
 
 
 def broken_order_rules(raw_orders: DataFrame, vendors: DataFrame, categories: DataFrame) -> DataFrame:
@@ -144,27 +159,28 @@ def broken_order_rules(raw_orders: DataFrame, vendors: DataFrame, categories: Da
 
     A comparison with a null, or with an unknown vendor or category, breaks no rule.
     """
-    orders = raw_orders.withColumn("content", F.struct(*list(ORDER_COLUMNS)[1:]))
-    entered_twice = (
-        orders.groupBy("content")
-        .agg(F.min("po_id").alias("first_po_id"), F.count("*").alias("entries"))
-        .filter("entries > 1")
-    )
-    orders = lookup(orders, entered_twice, "content", how="left")
-    orders = lookup(
-        orders, vendors.selectExpr("vendor_id", "cat_id AS vendor_cat_id"), "vendor_id", how="left"
+    trades = vendors.selectExpr("vendor_id", "cat_id AS vendor_cat_id")
+    usual_leads = categories.select("cat_id", "lead_min", "lead_max")
+    orders = raw_orders.join(double_entries(raw_orders), "po_id", "left")
+    orders = lookup(orders, trades, "vendor_id", how="left")
+    orders = lookup(orders, usual_leads, "cat_id", how="left")
+
+    verdicts = [F.expr(f"if({condition}, '{rule}', '')") for rule, condition in ORDER_RULES.items()]
+    broken = F.array_remove(F.array(*verdicts), "")
+    return orders.select(*raw_orders.columns, broken.alias("broken_rules"))
+
+
+def double_entries(raw_orders: DataFrame) -> DataFrame:
+    """Orders that were keyed in again under another id, each with the ``first_po_id`` it repeats.
+
+    Only fingerprints are shuffled for all orders. The few that share one are then compared in full.
+    """
+    _, *content = ORDER_COLUMNS
+    orders = raw_orders.select(
+        "po_id", F.struct(*content).alias("content"), _fingerprint(content).alias("fingerprint")
     )
-    orders = lookup(orders, categories.select("cat_id", "lead_min", "lead_max"), "cat_id", how="left")
-
-    conditions = {
-        "missing_value": """order_date IS NULL OR promised_lead_days IS NULL
-                            OR quantity IS NULL OR unit_price_inr IS NULL""",
-        "not_positive": "quantity <= 0 OR unit_price_inr <= 0",
-        "delivered_before_order": "actual_date < order_date",
-        "lead_out_of_range": "promised_lead_days < lead_min OR promised_lead_days > lead_max",
-        "outside_vendor_category": "cat_id != vendor_cat_id",
-        "bad_match_label": f"three_way_match NOT IN ('{rules.PASS}', '{rules.FAIL}')",
-        "double_entry": "po_id > first_po_id",
-    }
-    broken = F.array(*(F.when(F.expr(condition), rule) for rule, condition in conditions.items()))
-    return orders.select(*raw_orders.columns, F.array_compact(broken).alias("broken_rules"))
+    shared = materialize(orders.groupBy("fingerprint").count().filter("count > 1"))
+    suspects = known(orders, shared, "fingerprint")
+    firsts = suspects.groupBy("content").agg(F.min("po_id").alias("first_po_id"))
+    repeats = lookup(suspects, firsts, "content").filter("po_id > first_po_id")
+    return materialize(repeats.select("po_id", "first_po_id"))

@@ -34,8 +34,12 @@ def with_unit(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def distinct_quotes(raw_quotes: DataFrame) -> DataFrame:
-    """One row per quote, however many copies of it were received."""
-    return raw_quotes.dropDuplicates(["quote_id"])
+    """One row per quote, however many copies of it were received.
+
+    Copies are equal throughout, so adding the other ids to the key changes nothing. It leaves only
+    numbers to carry along unless the terms are read, and Spark can then hash instead of sort.
+    """
+    return raw_quotes.dropDuplicates(["quote_id", "cat_id", "vendor_id"])
 
 
 def quote_compliance(quotes: DataFrame, vendors: DataFrame, how: str = "left") -> DataFrame:
@@ -91,11 +95,12 @@ def latest_counts(stock_counts: DataFrame) -> DataFrame:
 def stock_reconciliation(receipts: DataFrame, stock_counts: DataFrame) -> DataFrame:
     """Add each receipt's latest count, its balance, and whether the books match the delivery.
 
-    A receipt that nobody counted keeps nulls.
+    A receipt that nobody counted keeps nulls. The counts are as many as the receipts and leave
+    their aggregate sorted by order, so they are merged and never broadcast.
     """
     counts = latest_counts(stock_counts).select("po_id", "system_qty", "issued_qty")
     accurate = F.col("received_qty") == F.col("system_qty")
-    return receipts.join(counts, "po_id", "left").withColumns(
+    return receipts.join(counts.hint("merge"), "po_id", "left").withColumns(
         {"balance_qty": rules.stock_balance(), "accuracy_flag": accurate.cast("int")}
     )
 

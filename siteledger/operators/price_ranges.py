@@ -1,29 +1,17 @@
-"""The shape of each category's quoted prices: quartiles, and the range left once outliers are gone."""
+"""Quartiles of each category's quoted prices, exact and estimated."""
 
 from __future__ import annotations
 
-from math import isqrt
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import rules
-from siteledger.functions.columns import (
-    PRICE,
-    month_label,
-    month_start,
-    named,
-    quotient,
-    sum_or_zero,
-)
+from siteledger.functions.columns import month_label, month_start, named, quotient
 from siteledger.ledger import Ledger
 from siteledger.operators.derive import distinct_quotes
 from siteledger.operators.labels import with_category
-from siteledger.operators.relational import known, lookup
+from siteledger.operators.relational import known
 from siteledger.operators.scans import group_sum, running_sum, scan_in_order
-from siteledger.sources.scratch import materialize
-from siteledger.sources.tables import literal_table
 
 QUARTILES = {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75}
 
@@ -112,100 +100,3 @@ def approx_price_quartiles(
         *(F.col("quartiles")[at].alias(name) for at, name in enumerate(QUARTILES)),
         "max_price",
     )
-
-
-class _KeptRange(NamedTuple):
-    """The prices that a category still keeps, in paise, and how often they have been cut back."""
-
-    floor: int
-    ceiling: int
-    cuts: int
-
-
-_RANGE_SCHEMA = {"cat_id": "string", "floor": "bigint", "ceiling": "bigint", "rounds": "int"}
-
-# Paise are squared in two halves of nine digits, so that the sums cannot overflow.
-_HALF = 10**9
-
-
-def robust_price_benchmarks(
-    raw_quotes: DataFrame, categories: DataFrame, benchmarks: DataFrame, deviations: int = 3
-) -> DataFrame:
-    """Each category's price range after sigma clipping, and how much of it the benchmark misses.
-
-    Prices further than ``deviations`` standard deviations from the mean are removed again and
-    again, until none is. What remains is always an interval, so the only state between passes is
-    two numbers per category, and each pass is one aggregate over the distinct prices.
-    """
-    spark = raw_quotes.sparkSession
-    priced = distinct_quotes(raw_quotes.filter("quoted_price_inr > 0"))
-    histogram = materialize(
-        known(priced, categories, "cat_id")
-        .groupBy("cat_id", F.col("quoted_price_inr").alias("price"))
-        .agg(F.count("*").alias("quotes"))
-        .withColumn("paise", (F.col("price") * 100).cast("bigint"))
-    )
-    kept = F.col("paise").between(F.col("floor"), F.col("ceiling"))
-
-    def beside(ranges: dict[str, _KeptRange]) -> DataFrame:
-        rows = [(cat_id, *bounds) for cat_id, bounds in ranges.items()]
-        return lookup(histogram, literal_table(spark, rows, _RANGE_SCHEMA), "cat_id")
-
-    settled: dict[str, _KeptRange] = {}
-    remaining, moments = histogram.withColumn("rounds", F.lit(0)), _moments()
-    while True:
-        narrowed = {}
-        for category in remaining.groupBy("cat_id", "rounds").agg(*moments).collect():
-            bounds = _clip(category, deviations)
-            (settled if bounds.cuts == category.rounds else narrowed)[category.cat_id] = bounds
-        if not narrowed:
-            break
-        remaining = beside(narrowed).filter(kept)
-
-    market = benchmarks.dropna(subset=["low", "high"]).selectExpr(
-        "cat_id", "low AS market_low", "high AS market_high"
-    )
-    price, quotes = F.when(kept, F.col("price")), F.when(kept, F.col("quotes"))
-    outside = ~price.between(F.col("market_low"), F.col("market_high"))
-    return (
-        lookup(beside(settled), market, "cat_id", how="left")
-        .groupBy("cat_id", "rounds")
-        .agg(
-            F.sum(quotes).alias("kept_quotes"),
-            sum_or_zero(F.when(~kept, F.col("quotes"))).alias("removed_quotes"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-            quotient(F.sum(price * quotes), F.sum(quotes)).alias("mean_price"),
-            F.sum(outside.cast("int") * quotes).alias("outside_benchmark"),
-        )
-    )
-
-
-def _moments() -> list[Column]:
-    """Aggregates that give the exact count, sum and sum of squares of a histogram's prices."""
-    quotes = F.col("quotes").cast("decimal(19,0)")
-    upper, lower = F.expr(f"paise div {_HALF}"), F.col("paise") % _HALF
-    return [
-        F.min("paise").alias("lowest"),
-        F.max("paise").alias("highest"),
-        F.sum("quotes").alias("quotes"),
-        F.sum(quotes * F.col("paise")).alias("total"),
-        F.sum(quotes * (upper * upper)).alias("upper_squares"),
-        F.sum(quotes * (upper * lower)).alias("mixed_products"),
-        F.sum(quotes * (lower * lower)).alias("lower_squares"),
-    ]
-
-
-def _clip(category: Row, deviations: int) -> _KeptRange:
-    """The prices within reach of the mean, in whole numbers: one exactly on the limit stays."""
-    count, total = category.quotes, int(category.total)
-    squares = (
-        int(category.upper_squares) * _HALF**2
-        + int(category.mixed_products) * 2 * _HALF
-        + int(category.lower_squares)
-    )
-    reach = isqrt(deviations**2 * (count * squares - total**2))
-    floor = max(category.lowest, -((reach - total) // count))
-    ceiling = min(category.highest, (total + reach) // count)
-    cut = (floor, ceiling) != (category.lowest, category.highest)
-    return _KeptRange(floor, ceiling, category.rounds + cut)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions import rules
@@ -10,7 +10,10 @@ from siteledger.functions.columns import flag, is_set, quotient
 from siteledger.ledger import Ledger
 from siteledger.operators.derive import goods_receipts
 from siteledger.operators.labels import with_project
-from siteledger.operators.scans import group_sum, running_count, scan_in_order
+from siteledger.operators.relational import lookup
+from siteledger.operators.scans import running_count, scan_in_order
+
+TICKET_BAND_BITS = 4
 
 
 def project_health_board(ledger: Ledger) -> DataFrame:
@@ -63,17 +66,26 @@ def stock_audit_sample(ledger: Ledger, one_in: int = 20, seed: int = 0) -> DataF
     """A random sample of exactly one in ``one_in`` receipts of each project, rounded up.
 
     Every receipt draws a ticket by hashing its order id with the seed, and the lowest tickets win.
-    The sample therefore repeats, whatever the order of rows or the layout of files.
+    The sample therefore repeats, whatever the order of rows or the layout of files. Counting
+    tickets by band first shows how far each project's winners reach, so only those bands are sorted.
     """
-    receipts = with_project(goods_receipts(ledger.orders, ledger.policy), ledger)
-    queued = scan_in_order(
-        receipts.withColumn("ticket", F.xxhash64(F.lit(seed), "po_id")),
-        ["project_id"],
-        ["ticket", "po_id"],
-        place=running_count(),
-        project_receipts=group_sum(F.lit(1)),
+    ticket = F.xxhash64(F.lit(seed), "po_id")
+    receipts = goods_receipts(ledger.orders, ledger.policy).withColumns(
+        {"ticket": ticket, "band": F.shiftright(ticket, 64 - TICKET_BAND_BITS)}
     )
+    project = Window.partitionBy("project_id")
     sample_size = F.ceil(F.col("project_receipts") / one_in)
+    reach = (
+        receipts.groupBy("project_id", "band")
+        .count()
+        .withColumn("tickets_so_far", F.sum("count").over(project.orderBy("band")))
+        .withColumn("project_receipts", F.sum("count").over(project))
+        .filter(F.col("tickets_so_far") >= sample_size)
+        .groupBy("project_id", "project_receipts")
+        .agg(F.min("band").alias("last_band"))
+    )
+    contenders = lookup(receipts, with_project(reach, ledger), "project_id").filter("band <= last_band")
+    queued = scan_in_order(contenders, ["project_id"], ["ticket", "po_id"], place=running_count())
     return queued.filter(F.col("place") <= sample_size).select(
         "po_id",
         "project_id",

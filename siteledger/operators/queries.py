@@ -16,6 +16,7 @@ from siteledger.operators import (
     inventory,
     kpis,
     orders,
+    outliers,
     price_ranges,
     pricing,
     projects,
@@ -252,7 +253,7 @@ def approx_price_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def robust_price_benchmarks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each category's market price range, re-estimated from its quotes without outliers."""
     inputs = read_inputs(spark, input_dir)
-    return price_ranges.robust_price_benchmarks(
+    return outliers.robust_price_benchmarks(
         inputs.raw_quotes, inputs.material_categories, inputs.price_benchmarks
     )
 

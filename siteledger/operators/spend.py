@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions.columns import month_label, month_start, named, quotient, sum_or_zero
+from siteledger.functions.columns import (
+    flag,
+    month_label,
+    month_start,
+    named,
+    quotient,
+    sum_or_zero,
+)
 from siteledger.ledger import Ledger
 from siteledger.operators.derive import vendor_order_totals
 from siteledger.operators.labels import with_category, with_project, with_vendor
@@ -75,37 +82,56 @@ def vendor_spend_abc(ledger: Ledger, a_share_pct: int = 80, b_share_pct: int = 9
 def spend_cube(ledger: Ledger) -> DataFrame:
     """Spend, punctuality and exact vendor counts for every combination of month, state and category.
 
-    ``grain`` tells a dimension that is left out (``-``) from one whose value is really null. Orders
-    are totalled per vendor first, so the eightfold expansion applies to totals and not to orders.
+    ``grain`` tells a dimension that is left out (``-``) from one whose value is really null.
+
+    A distinct count inside a cube would shuffle every row eight times. Instead, each vendor is
+    counted at just the first of its cells within every combination, which makes the counts add up.
     """
-    per_vendor = (
+    cells = (
         with_project(with_category(ledger.orders, ledger), ledger, state="state")
         .withColumn("month", month_start("order_date"))
-        .groupBy(*DIMENSIONS, "vendor_id")
+        .groupBy("vendor_id", *DIMENSIONS)
         .agg(
             F.count("*").alias("po_count"),
             sum_or_zero("total_value_inr").alias("spend_inr"),
             F.sum("on_time").alias("on_time_pos"),
         )
     )
+    firsts = _first_cells_by_grain()
+    totals = [F.sum(name).alias(name) for name in ("po_count", "spend_inr", "on_time_pos", *firsts)]
     letters = [
         F.when(F.grouping(name) == 0, letter).otherwise("-") for name, letter in DIMENSIONS.items()
     ]
-    measures = {
-        "po_count": F.sum("po_count"),
-        "vendor_count": F.count_distinct("vendor_id"),
-        "spend_inr": F.sum("spend_inr"),
-        "on_time_pos": F.sum("on_time_pos"),
-    }
+    vendor_count = F.coalesce(*(F.when(F.col("grain") == grain, F.col(grain)) for grain in firsts))
     return (
-        with_vendor(per_vendor, ledger)
+        cells.join(ledger.vendors, "vendor_id", "left_semi")
+        .withColumns(firsts)
+        .groupBy(*DIMENSIONS)
+        .agg(*totals)
         .cube(*DIMENSIONS)
-        .agg(F.concat(*letters).alias("grain"), *named(measures))
-        .withColumn("month", month_label("month"))
-        .select("grain", *DIMENSIONS, *measures)
+        .agg(F.concat(*letters).alias("grain"), *totals)
+        .withColumns({"month": month_label("month"), "vendor_count": vendor_count})
+        .select("grain", *DIMENSIONS, "po_count", "vendor_count", "spend_inr", "on_time_pos")
     )
 
 
+def _first_cells_by_grain() -> dict[str, Column]:
+    """For each grain, a flag on one of a vendor's cells per combination of that grain's values.
+
+    Every subset of the three dimensions begins one of their three rotations, so three sorts do. A
+    vendor has at most one cell per month, state and category, however many orders it has.
+    """
+    names, firsts = list(DIMENSIONS), {}
+    for turn in range(len(names)):
+        rotation = names[turn:] + names[:turn]
+        in_order = Window.partitionBy("vendor_id").orderBy(*rotation)
+        for kept in (rotation[:length] for length in range(len(names) + 1)):
+            grain = "".join(letter if name in kept else "-" for name, letter in DIMENSIONS.items())
+            values = F.struct("vendor_id", *kept)
+            firsts[grain] = flag(~values.eqNullSafe(F.lag(values).over(in_order)))
+    return firsts
+
+
 def approx_active_vendors(ledger: Ledger, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct vendors and projects per category, by month, by year and for ``all`` time.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
-from siteledger.ledger import Ledger, derive_ledger
+from siteledger.ledger import Ledger, PinnedLedger, derive_ledger
 from siteledger.operators import inventory, kpis, orders, pricing, vendors
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import literal_table, measured, write_table
@@ -57,7 +57,7 @@ def run_analysis_script(
 
     The input files are listed once, so every result describes the same state of them.
     """
-    ledger = derive_ledger(spark, input_dir).pinned()
+    ledger = PinnedLedger(derive_ledger(spark, input_dir))
     return write_analysis(ledger, output_dir or fresh_folder(spark, "analysis"), sections)
 
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report run generates more classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method than this, so Spark had better split the work up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -16,23 +16,24 @@ class Footprint(NamedTuple):
     modified: int
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
 def footprint(spark: SparkSession, path: str) -> Footprint:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     content = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return Footprint(content.getFileCount(), content.getLength(), modified)
@@ -40,11 +41,11 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
 
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give freshly written pieces the extension that other tools recognise them by."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     for piece in file_system.listStatus(location):
         path = piece.getPath().toString()
         if path.endswith(old):
-            _, renamed = _locate(spark, path.removesuffix(old) + new)
+            _, renamed = locate(spark, path.removesuffix(old) + new)
             if not file_system.rename(piece.getPath(), renamed):
                 raise OSError(f"could not rename {path}")
 
@@ -67,7 +68,7 @@ def write_status(spark: SparkSession, path: str, record: dict[str, Any]) -> None
 
 
 def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(record).encode())
@@ -81,7 +82,7 @@ def _newest_copy(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 def _read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

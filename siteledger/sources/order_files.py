@@ -7,8 +7,7 @@ expressions, following the declared order schema.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +19,18 @@ MALFORMED, BAD_VALUE, NO_KEY = "malformed", "bad_value", "no_key"
 
 HEADER_START = "po_id,"
 
-# A field is wholly quoted, inner quotes doubled, or has no quotes. Possessive repeats keep the
-# match linear and off the stack, however long a line is.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-QUOTED_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# Patterns repeat possessively, which keeps a match linear and off the stack for any length of line.
+# A field is wholly quoted, inner quotes doubled, or has no quotes.
+QUOTED_TEXT, BARE_TEXT = r'[^"]*+(?:""[^"]*+)*+', r'[^",]*+'
+ANY_FIELD = f'(?:"{QUOTED_TEXT}"|{BARE_TEXT})'
 
 # How a value of each declared type has to be written.
 NOTATIONS = {
-    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    "int": r"\A-?[0-9]+\z",
-    PRICE: r"\A-?[0-9]+(?:\.[0-9]{1,2})?\z",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "int": r"-?[0-9]++",
+    PRICE: r"-?[0-9]++(?:\.[0-9]{1,2})?",
 }
+TYPED_FIELDS = {kind: f'(?:"(?:{value})?"|(?:{value})?)' for kind, value in NOTATIONS.items()}
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
@@ -39,43 +39,36 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are dropped. Nothing is trimmed, and an empty field is null.
     """
     text, fields = F.col("line_text"), F.col("fields")
+    well_written = text.rlike(_line_pattern(TYPED_FIELDS))
     # Exploding one element stops Spark from copying the split into every later filter.
-    split = lines.filter((text != "") & ~text.startswith(HEADER_START)).select(
-        "*", F.explode(F.array(_split_fields(text))).alias("fields")
+    split = lines.filter((text != "") & ~text.startswith(HEADER_START)).withColumn(
+        "fields", F.explode(F.array(F.when(well_written, _split_fields(text))))
     )
-    as_text = split.withColumns(
-        {f"{name}_text": _unquote(F.get(fields, at)) for at, name in enumerate(ORDER_COLUMNS)}
-    )
-    typed = as_text.withColumns(
-        {name: _typed(F.col(f"{name}_text"), kind) for name, kind in ORDER_COLUMNS.items()}
-    )
-    unreadable = [
-        F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
-        for name, kind in ORDER_COLUMNS.items()
-        if kind in NOTATIONS
-    ]
-    flaw = (
-        F.when(fields.isNull() | (F.size(fields) != len(ORDER_COLUMNS)), MALFORMED)
-        .when(reduce(or_, unreadable), BAD_VALUE)
-        .when(F.col("po_id").isNull(), NO_KEY)
-    )
-    return typed.select(*lines.columns, flaw.alias("flaw"), *ORDER_COLUMNS)
 
+    values, impossible = {}, F.lit(False)
+    for at, (name, kind) in enumerate(ORDER_COLUMNS.items()):
+        field = F.get(fields, at)
+        if kind in NOTATIONS:
+            values[name] = F.when(field != "", field.try_cast(kind))
+            impossible |= (field != "") & F.col(name).isNull()
+        else:
+            values[name] = F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
-def _split_fields(text: Column) -> Column:
-    """The line's fields, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(QUOTED_LINE), quoted_fields
+    flaw = (
+        F.when(fields.isNull() & ~text.rlike(_line_pattern({})), MALFORMED)
+        .when(fields.isNull() | impossible, BAD_VALUE)
+        .when(F.col("po_id").isNull(), NO_KEY)
     )
+    return split.withColumns(values).select(*lines.columns, flaw.alias("flaw"), *ORDER_COLUMNS)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _line_pattern(by_type: Mapping[str, str]) -> str:
+    fields = ",".join(by_type.get(kind, ANY_FIELD) for kind in ORDER_COLUMNS.values())
+    return rf"\A{fields}\z"
 
 
-def _typed(text: Column, kind: str) -> Column:
-    if kind not in NOTATIONS:
-        return text
-    return F.when(text.rlike(NOTATIONS[kind]), text.try_cast(kind))
+def _split_fields(text: Column) -> Column:
+    """A well-formed line's fields, without their outer quotes."""
+    content = f'"?+((?<="){QUOTED_TEXT}|{BARE_TEXT})"?,'
+    unquoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(content), 1)
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger.sources.files import locate
 from siteledger.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,11 +34,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once, into a scratch table.
+    """Compute the frame once, into a scratch table that is removed when the application ends.
 
     Later readers scan only the columns they use, and Spark plans their joins by the real size.
     """
-    return write_table(frame, fresh_folder(frame.sparkSession, "scratch"))
+    own_folder = fresh_folder(frame.sparkSession, "scratch")
+    stored = write_table(frame, own_folder)
+    file_system, location = locate(frame.sparkSession, own_folder)
+    file_system.deleteOnExit(location)
+    return stored
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

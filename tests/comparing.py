@@ -79,3 +79,8 @@ def csv_records(folder: str | Path) -> list[dict[str, str]]:
         with piece.open(encoding="utf-8", newline="") as text:
             records.extend(csv.DictReader(text, strict=True))
     return records
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after ``collect``, the one that adaptive execution arrived at."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
