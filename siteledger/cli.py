@@ -59,7 +59,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="siteledger", description="Procurement analytics on Spark.")
+    parser = argparse.ArgumentParser("siteledger", description="Procurement analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, function in commands().items():
         description = inspect.getdoc(function)

@@ -16,7 +16,7 @@ RUPEES_PER_LAKH = 100_000
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """The rounded quotient of two bigint or decimal columns as a double; null for a zero divisor."""
+    """The rounded quotient of bigint or decimal columns, as a double; null for a zero divisor."""
     scale = 10 ** (places + 1)
     cut_off = F.call_function("div", as_column(numerator) * scale, F.nullifzero(denominator))
     return F.round(cut_off, -1) / scale

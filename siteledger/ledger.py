@@ -150,6 +150,7 @@ class PinnedLedger(Ledger):
     """Another ledger, readied for a run of many reports: whatever takes a shuffle is computed once.
 
     Each costly view is written to scratch on first use, so reports may be built from many threads.
+    Quotations leave out their payment terms, which are long and which no report reads.
     """
 
     def __init__(self, ledger: Ledger) -> None:
@@ -180,7 +181,7 @@ class PinnedLedger(Ledger):
     def _pin(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._pinned:
-                self._pinned[name] = materialize(getattr(self.tables, name))
+                self._pinned[name] = materialize(getattr(self.tables, name).drop("payment_terms"))
             return self._pinned[name]
 
 

@@ -52,6 +52,7 @@ def forecast_demand(
     """
     if not 1 <= months <= 12:
         raise ValueError("the forecast reaches from 1 to 12 months ahead")
+    # These windows see twelve rows per category.
     category, month, overall = (Window.partitionBy(*keys) for keys in (["cat_id"], ["step"], []))
 
     def recent_orders(window: WindowSpec) -> Column:
@@ -81,8 +82,9 @@ def forecast_demand(
 
 
 def _year_by_month(orders: DataFrame, categories: DataFrame, first_month: date) -> DataFrame:
-    """Twelve rows per category: the month ``step`` ahead, and the same month one and two years back."""
-    ahead = (F.year("order_date") - first_month.year) * 12 + F.month("order_date") - first_month.month
+    """Twelve rows per category: the month ``step`` ahead, and that month one and two years back."""
+    origin = first_month.year * 12 + first_month.month
+    ahead = F.year("order_date") * 12 + F.month("order_date") - origin
     year = F.col("year")
     demand = (
         orders.filter("quantity > 0")

@@ -66,7 +66,10 @@ def late_delivery_risk(
 
 
 def lead_time_prediction(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Each new order's real lead time, as the vendor's promise plus the delay to be expected."""
     model_dir = model_dir or fresh_folder(spark, "lead-time-model")
@@ -100,9 +103,12 @@ def lead_time_prediction(
 
 
 def match_failure_risk(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """The chance that a delivered order fails the three-way match, so clerks know where to start."""
+    """The chance that a delivered order fails the three-way match, to guide the clerks."""
     model_dir = model_dir or fresh_folder(spark, "match-failure-model")
     inputs = read_inputs(spark, input_dir)
     targets = inputs.price_benchmarks.select("cat_id", "selected_price")
@@ -126,7 +132,8 @@ def _order_features(inputs: TableFolder) -> DataFrame:
     orders = po_value(po_delivery(inputs.raw_orders))
     standing = inputs.vendor_master.select("vendor_id", "certified")
     usual_leads = inputs.material_categories.select("cat_id", "lead_min", "lead_max")
-    orders = lookup(lookup(orders, standing, "vendor_id", how="left"), usual_leads, "cat_id", how="left")
+    orders = lookup(orders, standing, "vendor_id", how="left")
+    orders = lookup(orders, usual_leads, "cat_id", how="left")
 
     shortest = F.col("lead_min").cast("double")
     place_in_range = quotient(F.col("promised_lead_days") - shortest, F.col("lead_max") - shortest)
@@ -142,12 +149,14 @@ def _order_features(inputs: TableFolder) -> DataFrame:
 
 def _with_site(orders: DataFrame, inputs: TableFolder) -> DataFrame:
     """Add where and in which season the order is to be delivered."""
-    located = lookup(orders, inputs.projects.select("project_id", "state"), "project_id", how="left")
+    sites = inputs.projects.select("project_id", "state")
+    located = lookup(orders, sites, "project_id", how="left")
     return located.withColumn("order_month", F.month("order_date"))
 
 
 def _score_risk(orders: DataFrame, design: Design, model_dir: str) -> DataFrame:
-    risks = predict(orders, design, model_dir).selectExpr("po_id", design.label, "prediction AS risk")
+    scored = predict(orders, design, model_dir)
+    risks = scored.selectExpr("po_id", design.label, "prediction AS risk")
     stored = write_table(risks, f"{model_dir}/scores")
     metrics = {"area_under_roc": area_under_roc(stored, design.label, "risk")}
     report_metrics(orders.sparkSession, model_dir, metrics)

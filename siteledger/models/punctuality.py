@@ -43,7 +43,8 @@ def adjust_on_time_rates(
     unexplained = F.col("surplus") - F.col("orders") * F.col("effect")
 
     def rates(kind: str, effect: Column) -> DataFrame:
-        return fitted.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id")).agg(
+        entity = F.col(f"{kind}_id").alias("entity_id")
+        return fitted.groupBy(F.lit(kind).alias("kind"), entity).agg(
             F.sum("orders").alias("po_count"),
             quotient(F.sum("outcome"), F.sum("orders")).alias("raw_on_time_pct"),
             (effect + mean).alias("adjusted_on_time_pct"),

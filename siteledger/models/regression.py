@@ -59,7 +59,8 @@ def train(examples: DataFrame, design: Design, model_dir: str) -> None:
     mean = (seen.get["total"] + sum(anchors)) / (seen.get["rows"] + len(anchors))
 
     def save_effects(factor: str) -> None:
-        write_table(_level_effects(labelled, factor, design, mean), _effects_path(model_dir, factor))
+        effects = _level_effects(labelled, factor, design, mean)
+        write_table(effects, _effects_path(model_dir, factor))
 
     run_each(examples.sparkSession, save_effects, design.factors)
 
@@ -122,7 +123,7 @@ def _level_effects(labelled: DataFrame, factor: str, design: Design, mean: float
 
 
 def _encode(rows: DataFrame, design: Design, model_dir: str, effect: str) -> DataFrame:
-    """Add ``features``: the design's numbers, then the ``effect`` of the row's level of each factor."""
+    """Add ``features``: the design's numbers, then each factor's ``effect`` on the row."""
     encoded, types = rows, dict(rows.dtypes)
     for factor in design.factors:
         schema = {factor: types[factor], "effects": "array<double>"}

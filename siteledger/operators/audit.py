@@ -95,7 +95,8 @@ def key_findings(inputs: TableFolder) -> DataFrame:
         [(audit, *names) for audit, names in enumerate(AUDITED_KEYS)],
         {"audit": "int", **dict.fromkeys(AUDITED_KEY, "string")},
     )
-    return _with_every_check(findings, audits, ["audit"]).select(*AUDITED_KEY, "repeated_key", *counts)
+    listed = _with_every_check(findings, audits, ["audit"])
+    return listed.select(*AUDITED_KEY, "repeated_key", *counts)
 
 
 def orphan_findings(inputs: TableFolder) -> DataFrame:
@@ -116,10 +117,11 @@ def orphan_findings(inputs: TableFolder) -> DataFrame:
     ]
     defined = union_all(ids(table, column) for column, table in PARENT_TABLES.items())
     used = union_all(ids(table, column) for table, column, _ in relationships)
+    mentions = {name: F.count_if(F.col("source") == name) for name in ("parent", *FOREIGN_KEYS)}
     per_key = (
         used.unionByName(defined.withColumn("source", F.lit("parent")))
         .groupBy("child_column", "key")
-        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in ("parent", *FOREIGN_KEYS)))
+        .agg(*named(mentions))
         .unpivot(["child_column", "key", "parent"], list(FOREIGN_KEYS), "child_table", "rows")
         .filter("rows > 0")
     )
@@ -154,7 +156,9 @@ def _fingerprint(columns: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")
 
 
-def broken_order_rules(raw_orders: DataFrame, vendors: DataFrame, categories: DataFrame) -> DataFrame:
+def broken_order_rules(
+    raw_orders: DataFrame, vendors: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Add ``broken_rules`` to each order: the ways in which it would distort the KPIs.
 
     A comparison with a null, or with an unknown vendor or category, breaks no rule.

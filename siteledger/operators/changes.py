@@ -26,7 +26,8 @@ def _deleted() -> Column:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Each changed order's last change: its order columns, when it was made, and ``deleted``."""
-    return latest(changes.select(*ORDER_COLUMNS, *CHANGE_ORDER, _deleted()), ["po_id"], CHANGE_ORDER)
+    versions = changes.select(*ORDER_COLUMNS, *CHANGE_ORDER, _deleted())
+    return latest(versions, ["po_id"], CHANGE_ORDER)
 
 
 def merge_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
@@ -63,8 +64,9 @@ def version_history(raw_orders: DataFrame, changes: DataFrame) -> DataFrame:
 
     Only orders with changes are sorted, and by a scan that lets one order's changes span tasks.
     """
+    valid_from = F.col("changed_at").alias("valid_from")
     amendments = changes.select(
-        "po_id", *CHANGE_ORDER, F.col("changed_at").alias("valid_from"), _deleted(), *VERSIONED_COLUMNS
+        "po_id", *CHANGE_ORDER, valid_from, _deleted(), *VERSIONED_COLUMNS
     ).distinct()
     originals = raw_orders.selectExpr(
         "po_id", "entered_at AS valid_from", "false AS deleted", *VERSIONED_COLUMNS

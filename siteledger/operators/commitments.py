@@ -1,4 +1,4 @@
-"""Open orders: how old they are today, and how many there were on every earlier day."""
+"""Open orders: how old they are, how long they take, and how many there were each day."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siteledger.functions import rules
 from siteledger.functions.columns import VALUE, sum_or_zero
 from siteledger.ledger import Ledger
-from siteledger.operators.labels import with_vendor
+from siteledger.operators.labels import with_category, with_vendor
 
 
 def overdue_order_ageing(ledger: Ledger) -> DataFrame:
@@ -33,6 +33,32 @@ def overdue_order_ageing(ledger: Ledger) -> DataFrame:
     return with_vendor(aged, ledger)
 
 
+def delivery_curve(ledger: Ledger) -> DataFrame:
+    """Per category, the chance that an order has arrived within so many days of being placed.
+
+    Lead times of delivered orders alone look too good, because the slowest are still open. This
+    Kaplan-Meier estimate also counts each open order for as long as it has been waiting.
+    """
+    delivered = F.col("status") == rules.CLOSED
+    watched_until = F.when(delivered, F.col("actual_date")).otherwise(F.lit(ledger.policy.as_of))
+    histogram = (
+        ledger.orders.withColumn("days", F.datediff(watched_until, "order_date"))
+        .filter("days >= 0")
+        .groupBy("cat_id", "days")
+        .agg(F.count("*").alias("leaving"), F.count_if(delivered).alias("delivered_pos"))
+    )
+    category = Window.partitionBy("cat_id")
+    stays = 1 - F.col("delivered_pos") / F.col("waiting_pos")
+    undelivered = F.product(stays).over(category.orderBy("days"))
+    return (
+        with_category(histogram, ledger)
+        .withColumn("waiting_pos", F.sum("leaving").over(category.orderBy(F.desc("days"))))
+        .filter("delivered_pos > 0")
+        .withColumn("delivered_pct", (1 - undelivered) * 100)
+        .select("cat_id", "days", "waiting_pos", "delivered_pos", "delivered_pct")
+    )
+
+
 def daily_open_commitments(ledger: Ledger) -> DataFrame:
     """For every category and day up to the as-of date: open orders, their value, and those overdue.
 
@@ -59,7 +85,7 @@ def daily_open_commitments(ledger: Ledger) -> DataFrame:
 
 
 def _movements(orders: DataFrame) -> DataFrame:
-    """What an order adds on the day it is placed and the day it falls overdue, and then takes back."""
+    """What an order adds when it is placed and when it falls overdue, and delivery takes back."""
     placed, delivered = F.col("order_date"), F.col("actual_date")
     value = F.zeroifnull("total_value_inr")
     overdue_from = F.greatest(placed, F.date_add("promised_date", 1))

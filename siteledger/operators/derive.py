@@ -1,4 +1,4 @@
-"""The steps that turn raw facts into procurement tables. Each adds columns, so they chain freely."""
+"""The steps that turn raw facts into procurement tables. Each adds columns to its input."""
 
 from __future__ import annotations
 
@@ -163,7 +163,7 @@ def vendor_delivery_stats(rated: DataFrame, totals: DataFrame, how: str = "left"
 def vendor_composite_score(
     scores: DataFrame, policy: Policy = DEFAULT_POLICY, weights: Sequence[Column] | None = None
 ) -> DataFrame:
-    """Add the weighted composite score. Pass ``weights`` as columns to vary them from row to row."""
+    """Add the weighted composite score. ``weights`` given as columns may vary by row."""
     unrounded = rules.weighted_score(weights or policy.weights, policy)
     weighted = scores.withColumn("composite_score", unrounded)
     return weighted.withColumn("composite_score", round_double("composite_score", 2))

@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from siteledger.functions.columns import is_set
 from siteledger.operators.derive import quote_compliance
 from siteledger.operators.relational import known, lookup
+from siteledger.sources.scratch import materialize
 
 TERMS = ("cat_id", "delivery_days", "quality_score")
 OFFER = (*TERMS, "quoted_price_inr")
 
 
 def quote_frontier(raw_quotes: DataFrame, vendors: DataFrame, categories: DataFrame) -> DataFrame:
-    """Compliant quotes that nothing in their category beats on price, delivery and quality together.
+    """Compliant quotes that none in their category beats on price, delivery and quality together.
 
     Quotes are never compared in pairs. They are first reduced to the cheapest price for each
     delivery time and quality mark, a grid that does not grow with the number of quotes.
     """
+
+    def compliant(quotes: DataFrame) -> DataFrame:
+        return quote_compliance(quotes, vendors).filter(is_set("gst_compliant"))
+
     complete = raw_quotes.filter(F.col("quoted_price_inr") > 0).dropna(subset=TERMS)
-    compliant = quote_compliance(complete, vendors).filter(is_set("gst_compliant"))
-    cheapest = compliant.groupBy(*TERMS).agg(F.min("quoted_price_inr").alias("quoted_price_inr"))
-    unbeaten = _unbeaten_by_faster(_unbeaten_by_equally_fast(known(cheapest, categories, "cat_id")))
-    return (
-        lookup(compliant, unbeaten, *OFFER, how="left_semi")
-        .select(
-            "quote_id", "cat_id", "vendor_id", "quoted_price_inr", "delivery_days", "quality_score"
-        )
-        .distinct()
-    )
+    grid = compliant(complete).groupBy(*TERMS).agg(F.min("quoted_price_inr")).toDF(*OFFER)
+    unbeaten = _unbeaten_by_faster(_unbeaten_by_equally_fast(known(grid, categories, "cat_id")))
+    shortlist = compliant(lookup(complete, materialize(unbeaten), *OFFER, how="left_semi"))
+    return shortlist.select(
+        "quote_id", "cat_id", "vendor_id", "quoted_price_inr", "delivery_days", "quality_score"
+    ).distinct()
 
 
 def _unbeaten_by_equally_fast(offers: DataFrame) -> DataFrame:
@@ -61,9 +62,8 @@ def _unbeaten_by_faster(offers: DataFrame) -> DataFrame:
         .withColumn("bit", F.explode(F.sequence(F.lit(0), "top_bit")))
         .withColumn("slower", F.getbit("speed_rank", "bit") == 1)
     )
-    as_good = Window.partitionBy("cat_id", "bit", F.expr("shiftright(speed_rank, bit + 1)")).orderBy(
-        F.desc("quality_score")
-    )
+    higher_bits = F.expr("shiftright(speed_rank, bit + 1)")
+    as_good = Window.partitionBy("cat_id", "bit", higher_bits).orderBy(F.desc("quality_score"))
     price = F.col("quoted_price_inr")
     rival_price = F.min(F.when(~F.col("slower"), price)).over(as_good)
     return (

@@ -56,7 +56,7 @@ def _tidy(column: str) -> Column:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire links ``(high, low)`` until each node points straight at the lowest it is connected to.
+    """Rewire links ``(high, low)`` until each node points at the lowest it is connected to.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Links never multiply, and a chain halves with every pass.
@@ -83,7 +83,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     return (
         lookup(links, lowest, "high")
         .selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low != lowest AS moved",
         )
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))

@@ -139,7 +139,7 @@ def order_price_vs_last_quote(raw_orders: DataFrame, raw_quotes: DataFrame) -> D
     quote_days = latest(candidates, offer_day, ["quoted_at", "quote_id"]).select(
         *offer_day, quote.alias("quote"), F.lit(False).alias("ordered")
     )
-    order_days = raw_orders.select(*offer_day).dropna().distinct().withColumn("ordered", F.lit(True))
+    order_days = raw_orders.selectExpr(*offer_day, "true AS ordered").dropna().distinct()
 
     so_far = Window.partitionBy(*offer).orderBy("order_date", "ordered")
     in_force = (

@@ -67,7 +67,7 @@ def stock_audit_sample(ledger: Ledger, one_in: int = 20, seed: int = 0) -> DataF
 
     Every receipt draws a ticket by hashing its order id with the seed, and the lowest tickets win.
     The sample therefore repeats, whatever the order of rows or the layout of files. Counting
-    tickets by band first shows how far each project's winners reach, so only those bands are sorted.
+    tickets by band first shows how far each project's winners reach; only those bands are sorted.
     """
     ticket = F.xxhash64(F.lit(seed), "po_id")
     receipts = goods_receipts(ledger.orders, ledger.policy).withColumns(
@@ -84,7 +84,8 @@ def stock_audit_sample(ledger: Ledger, one_in: int = 20, seed: int = 0) -> DataF
         .groupBy("project_id", "project_receipts")
         .agg(F.min("band").alias("last_band"))
     )
-    contenders = lookup(receipts, with_project(reach, ledger), "project_id").filter("band <= last_band")
+    entered = lookup(receipts, with_project(reach, ledger), "project_id")
+    contenders = entered.filter("band <= last_band")
     queued = scan_in_order(contenders, ["project_id"], ["ticket", "po_id"], place=running_count())
     return queued.filter(F.col("place") <= sample_size).select(
         "po_id",

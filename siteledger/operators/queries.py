@@ -21,6 +21,7 @@ from siteledger.operators import (
     pricing,
     projects,
     replenishment,
+    sourcing,
     spend,
     vendor_history,
     vendors,
@@ -61,7 +62,8 @@ def po_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def po_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order's unit and exact value."""
-    return derive_ledger(spark, input_dir).purchase_orders.select("po_id", "unit", "total_value_inr")
+    valued = derive_ledger(spark, input_dir).purchase_orders
+    return valued.select("po_id", "unit", "total_value_inr")
 
 
 def quote_benchmark_saving(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,13 +87,15 @@ def goods_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The goods receipts with their gap-free numbers."""
-    return derive.assign_ids(goods_receipts(spark, input_dir), "inv_id", ["po_id"], RECEIPT_ID_PREFIX)
+    receipts = goods_receipts(spark, input_dir)
+    return derive.assign_ids(receipts, "inv_id", ["po_id"], RECEIPT_ID_PREFIX)
 
 
 def stock_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each receipt with its latest stock count, its balance, and whether the books are right."""
     inputs = read_inputs(spark, input_dir)
-    return derive.stock_reconciliation(derive.goods_receipts(inputs.raw_orders), inputs.stock_counts)
+    receipts = derive.goods_receipts(inputs.raw_orders)
+    return derive.stock_reconciliation(receipts, inputs.stock_counts)
 
 
 def days_of_cover(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -193,6 +197,11 @@ def overdue_order_ageing(spark: SparkSession, input_dir: str) -> DataFrame:
     return commitments.overdue_order_ageing(derive_ledger(spark, input_dir))
 
 
+def delivery_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The chance that an order has arrived within so many days, allowing for open orders."""
+    return commitments.delivery_curve(derive_ledger(spark, input_dir))
+
+
 def daily_open_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The orders that were open or overdue on each day, per category."""
     return commitments.daily_open_commitments(derive_ledger(spark, input_dir))
@@ -317,6 +326,11 @@ def reorder_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
     return replenishment.reorder_proposals(ledger, ledger.tables.price_benchmarks)
 
 
+def reorder_points(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stock level at which each project should reorder, given how long deliveries take."""
+    return replenishment.reorder_points(derive_ledger(spark, input_dir))
+
+
 def stock_transfer_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Transfers from projects with surplus to short ones in the same state."""
     return replenishment.stock_transfer_plan(derive_ledger(spark, input_dir))
@@ -411,6 +425,16 @@ def vendor_spend_abc(spark: SparkSession, input_dir: str) -> DataFrame:
     return spend.vendor_spend_abc(derive_ledger(spark, input_dir))
 
 
+def supplier_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each category's spend depends on a few vendors."""
+    return sourcing.supplier_concentration(derive_ledger(spark, input_dir))
+
+
+def category_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A monthly index of the prices paid per category, free of shifts between vendors."""
+    return sourcing.category_price_index(derive_ledger(spark, input_dir))
+
+
 def split_order_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Runs of small orders to one vendor that together reach the high-value threshold."""
     return spend.split_order_runs(derive_ledger(spark, input_dir))

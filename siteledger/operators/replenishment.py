@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import rules
-from siteledger.functions.columns import TOTAL, is_set
+from siteledger.functions.columns import TOTAL, is_set, quotient
 from siteledger.ledger import Ledger
 from siteledger.operators.labels import with_category, with_project
 from siteledger.operators.relational import lookup
@@ -57,6 +60,45 @@ def reorder_proposals(ledger: Ledger, benchmarks: DataFrame) -> DataFrame:
     )
 
 
+def reorder_points(ledger: Ledger, service_level: float = 0.95) -> DataFrame:
+    """The stock level at which each project should reorder each material, and whether it is there.
+
+    The fixed alert threshold ignores that some materials take far longer to arrive than others.
+    Here the point is the usage over a normally distributed lead time, with enough safety stock to
+    outlast ``service_level`` of the category's deliveries. Usage and balance are those of the
+    receipts delivered within the policy's usage period.
+    """
+    policy = ledger.policy
+    safety_factor = NormalDist().inv_cdf(service_level)
+    days = F.col("days")
+    mean = quotient(F.sum(days), F.count("*"))
+    variance = F.greatest(quotient(F.sum(days * days), F.count("*")) - mean * mean, F.lit(0))
+    lead_times = (
+        ledger.orders.filter((F.col("status") == rules.CLOSED) & (rules.lead_days() >= 0))
+        .withColumn("days", rules.lead_days().cast("bigint"))
+        .groupBy("cat_id")
+        .agg(F.ceil(mean + F.sqrt(variance) * safety_factor).alias("safe_lead_days"))
+    )
+    recent = F.col("grn_date") > policy.as_of - timedelta(days=policy.usage_days)
+    positions = (
+        ledger.stock.filter(recent & F.col("balance_qty").isNotNull())
+        .groupBy(*SITE_MATERIAL)
+        .agg(
+            F.sum(rules.daily_usage(policy)).alias("daily_usage"),
+            F.sum("balance_qty").alias("balance_qty"),
+        )
+    )
+    timed = lookup(with_project(positions, ledger), with_category(lead_times, ledger), "cat_id")
+    return timed.selectExpr(
+        *SITE_MATERIAL,
+        "daily_usage",
+        "safe_lead_days",
+        "daily_usage * safe_lead_days AS reorder_point",
+        "balance_qty",
+        "balance_qty <= daily_usage * safe_lead_days AS reorder_now",
+    )
+
+
 def stock_transfer_plan(ledger: Ledger) -> DataFrame:
     """Transfers that cover short projects from surplus of the same material in the same state.
 
@@ -100,7 +142,7 @@ def stock_transfer_plan(ledger: Ledger) -> DataFrame:
 
 
 def _net_positions(ledger: Ledger) -> DataFrame:
-    """Per project and category: stock beyond adequate cover, less what it takes to lift its alerts."""
+    """Per project and category: stock beyond adequate cover, less what would lift its alerts."""
     policy = ledger.policy
     cover, balance, usage = F.col("days_of_cover"), F.col("balance_qty"), rules.daily_usage(policy)
     days_to_keep = F.when(cover > policy.adequate_days, policy.adequate_days).when(

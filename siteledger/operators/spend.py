@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import (
@@ -54,12 +54,9 @@ def spend_by_vendor_tier(ledger: Ledger) -> DataFrame:
 
 def vendor_spend_abc(ledger: Ledger, a_share_pct: int = 80, b_share_pct: int = 95) -> DataFrame:
     """All vendors ranked by spend, and classed by the share that those above them already hold."""
-    spenders = (
-        with_vendor(vendor_order_totals(ledger.orders).filter("spend_inr > 0"), ledger)
-        .selectExpr("vendor_id", "spend_inr", "-spend_inr AS biggest_first")
-    )
+    spenders = with_vendor(vendor_order_totals(ledger.orders).filter("spend_inr > 0"), ledger)
     ranked = scan_in_order(
-        spenders,
+        spenders.selectExpr("vendor_id", "spend_inr", "-spend_inr AS biggest_first"),
         [],
         ["biggest_first", "vendor_id"],
         spend_rank=running_count(),
@@ -68,7 +65,9 @@ def vendor_spend_abc(ledger: Ledger, a_share_pct: int = 80, b_share_pct: int = 9
     )
     above, total = (F.col("spend_so_far") - F.col("spend_inr")) * 100, F.col("total_spend")
     abc_class = (
-        F.when(above < total * a_share_pct, "A").when(above < total * b_share_pct, "B").otherwise("C")
+        F.when(above < total * a_share_pct, "A")
+        .when(above < total * b_share_pct, "B")
+        .otherwise("C")
     )
     return ranked.select(
         "vendor_id",
@@ -80,7 +79,7 @@ def vendor_spend_abc(ledger: Ledger, a_share_pct: int = 80, b_share_pct: int = 9
 
 
 def spend_cube(ledger: Ledger) -> DataFrame:
-    """Spend, punctuality and exact vendor counts for every combination of month, state and category.
+    """Spend, punctuality and vendor counts for every combination of month, state and category.
 
     ``grain`` tells a dimension that is left out (``-``) from one whose value is really null.
 

@@ -69,9 +69,7 @@ def vendor_rolling_on_time(ledger: Ledger, days: int = 90) -> DataFrame:
         name: total_until(name, 1) - total_until(name, days + 1)
         for name in ("due_pos", "on_time_pos")
     }
-    records = (
-        diary.withColumns(recent).filter("placed").selectExpr("vendor_id", "day AS order_date", *recent)
-    )
+    records = diary.withColumns(recent).filter("placed").withColumnRenamed("day", "order_date")
     return lookup(orders, records, "vendor_id", "order_date").select(
         "po_id",
         "vendor_id",

@@ -75,6 +75,6 @@ def write_analysis(
         result.write.parquet(f"{output_dir}/{label}.parquet", mode="overwrite")
         return label, int(label[0]), statement.__name__, seen.get["rows"]
 
-    delivered = run_each(spark, deliver, [label for label in STATEMENTS if int(label[0]) in sections])
-    manifest = literal_table(spark, delivered, MANIFEST_SCHEMA)
+    chosen = [label for label in STATEMENTS if int(label[0]) in sections]
+    manifest = literal_table(spark, run_each(spark, deliver, chosen), MANIFEST_SCHEMA)
     return write_table(manifest, f"{output_dir}/manifest.parquet")

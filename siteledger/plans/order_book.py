@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.concurrency import run_each
+from siteledger.concurrency import run_all
 from siteledger.operators.changes import LOADED, line_outcomes, version_history, winning_changes
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
@@ -32,7 +32,9 @@ class OrderBook:
     def __init__(self, book_dir: str, raw_orders: DataFrame) -> None:
         spark = raw_orders.sparkSession
         self.table = KeyedTable(spark, f"{book_dir}/orders", BOOK_SCHEMA, ["po_id"])
-        self.quarantine = KeyedTable(spark, f"{book_dir}/quarantine", QUARANTINE_SCHEMA, ["line_id"])
+        self.quarantine = KeyedTable(
+            spark, f"{book_dir}/quarantine", QUARANTINE_SCHEMA, ["line_id"]
+        )
         if not self.table.exists():
             self.table.replace(_first_versions(raw_orders, source_line_id="NULL"))
 
@@ -40,9 +42,9 @@ class OrderBook:
         return self.table.read().filter("NOT deleted").select(*ORDER_COLUMNS, "last_change_id")
 
     def pending(self, changes: DataFrame) -> DataFrame:
-        """The rows that ``changes`` would set, each with the stored row it replaces as ``before``."""
+        """The rows that ``changes`` would set, each with the row it replaces as ``before``."""
         winners = winning_changes(changes)
-        stored = self.table.rows_for(winners).select("po_id", F.struct("*").alias("before"))
+        stored = self.table.read(keys_of=winners).select("po_id", F.struct("*").alias("before"))
         is_newer = """before.last_change_id IS NULL
             OR (changed_at, change_id) > (before.last_changed_at, before.last_change_id)"""
         return (
@@ -58,11 +60,11 @@ class OrderBook:
     def load(self, lines: DataFrame) -> DataFrame:
         """Add the new orders in site files, quarantine all other lines, and return the outcomes."""
         outcomes = materialize(line_outcomes(lines, self.table.read()))
-        additions = {
-            self.table: _first_versions(outcomes.filter("is_new"), source_line_id="line_id"),
-            self.quarantine: outcomes.filter(F.col("outcome") != LOADED),
-        }
-        run_each(lines.sparkSession, lambda table: table.upsert(additions[table]), additions)
+        run_all(
+            lines.sparkSession,
+            lambda: self.table.upsert(_first_versions(outcomes.filter("is_new"), "line_id")),
+            lambda: self.quarantine.upsert(outcomes.filter(F.col("outcome") != LOADED)),
+        )
         return outcomes
 
 
@@ -77,7 +79,7 @@ def _first_versions(orders: DataFrame, source_line_id: str) -> DataFrame:
 
 
 def load_order_files(spark: SparkSession, input_dir: str, book_dir: str | None = None) -> DataFrame:
-    """Load site offices' order files into the book. Returns each line's outcome and loaded order."""
+    """Load site offices' order files into the book, and return what became of each line."""
     inputs = read_inputs(spark, input_dir)
     book = OrderBook(book_dir or fresh_folder(spark, "order-book"), inputs.raw_orders)
     loaded = [f"if(outcome = '{LOADED}', {name}, NULL) AS {name}" for name in ORDER_COLUMNS]

@@ -51,24 +51,27 @@ class KeyedTable:
         """Whether a stream's batch is already in the table, as it may be after a restart."""
         return self.exists() and batch_id <= self._version.batch_id
 
-    def read(self) -> DataFrame:
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or only those whose key occurs in ``keys_of``."""
         if not self.exists():
             return literal_table(self.spark, [], self.schema)
-        rows = read_table(self.spark, f"{self.path}/{self._version.copy}", self.schema)
+
+        def scan(paths: list[str], schema: Schema) -> DataFrame:
+            rows = read_table(self.spark, paths, schema)
+            return rows if keys_of is None else rows.join(keys_of, self.key, "left_semi")
+
+        rows = scan([f"{self.path}/{self._version.copy}"], self.schema)
         if not self._version.patches:
             return rows
-        paths = [self._patch_path(number) for number in range(self._version.patches)]
-        patch_schema = {**self.schema, "_removed": "boolean", "_patch": "int"}
-        patches = newest = read_table(self.spark, paths, patch_schema)
-        if len(paths) > 1:
-            newest = patches.groupBy(self.key).agg(F.max_by(F.struct("*"), "_patch").alias("row"))
-            newest = newest.select("row.*")
+        patches = scan(
+            [self._patch_path(number) for number in range(self._version.patches)],
+            {**self.schema, "_removed": "boolean", "_patch": "int"},
+        )
         unpatched = rows.join(patches, self.key, "left_anti")
-        return newest.filter(~F.col("_removed")).select(*self.schema).unionByName(unpatched)
-
-    def rows_for(self, keyed: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keyed``."""
-        return self.read().join(keyed.select(self.key), self.key, "left_semi")
+        if self._version.patches > 1:
+            newest = F.max_by(F.struct("*"), "_patch").alias("row")
+            patches = patches.groupBy(self.key).agg(newest).select("row.*")
+        return patches.filter("NOT _removed").select(*self.schema).unionByName(unpatched)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siteledger.sources.files import exists, is_file
 from siteledger.sources.schemas import ddl
 from siteledger.sources.tables import TableFolder, read_table
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # A backlog is worked off in about this many batches, or more if they would get too large.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
@@ -25,8 +28,10 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def read_feed(inputs: TableFolder, name: str, work_dir: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream with its declared schema.
+def read_feed(
+    inputs: TableFolder, name: str, columns: Sequence[str], work_dir: str, batches: int = BATCHES
+) -> DataFrame:
+    """Some columns of an input table, as a stream read with the table's declared schema.
 
     A folder is watched where it lies. A single file cannot grow, so it is cut into pieces once, in
     the order of its rows, and a stop then costs one piece and not all the work.
@@ -35,26 +40,30 @@ def read_feed(inputs: TableFolder, name: str, work_dir: str, batches: int = BATC
     if is_file(spark, source):
         source = f"{work_dir}/pieces/{name}"
         if not exists(spark, f"{source}/_SUCCESS"):
-            table = getattr(inputs, name)
+            table = getattr(inputs, name).select(*columns)
             writer = table.write.option("maxRecordsPerFile", ceil(table.count() / batches))
             writer.parquet(source, mode="overwrite")
     files = len(read_table(spark, source, schema).inputFiles())
     files_per_batch = min(max(1, files // batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(source).select(*columns)
+
+
+def run_feed(stream: DataFrame, work_dir: str, apply_batch: BatchHandler) -> None:
+    """Pass each batch and its id to ``apply_batch`` until no input is left.
+
+    The last batch is replayed after a stop, so ``apply_batch`` has to be safe to repeat.
+    """
+    _drain(_writer(stream, work_dir, apply_batch).start())
 
 
-def run_feed(
-    stream: DataFrame,
-    work_dir: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    settings: Mapping[str, str] | None = None,
+def run_aggregate(
+    stream: DataFrame, work_dir: str, apply_batch: BatchHandler, large_state: bool = False
 ) -> None:
-    """Pass each batch's new or updated rows to ``apply_batch`` until no input is left.
+    """Like ``run_feed``, for a streaming aggregate: a batch holds the groups that it has updated.
 
-    The last batch is replayed after a stop, so ``apply_batch`` has to be safe to repeat. It gets
-    the rows as a written table: reading them twice then doesn't run the stream's stateful step
-    twice, and joins are planned adaptively, which Spark switches off inside a stateful stream.
+    They are handed over as a written table. Reading them twice then doesn't update the state twice,
+    and joins are planned adaptively, which Spark switches off inside a stateful stream.
     """
     spark, staging = stream.sparkSession, f"{work_dir}/batch"
 
@@ -62,14 +71,19 @@ def run_feed(
         batch.write.parquet(staging, mode="overwrite")
         apply_batch(spark.read.schema(batch.schema).parquet(staging), batch_id)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(stage_and_apply)
-    )
-    with _defaults(spark, settings or {}):
-        query = writer.start()
+    # Every state partition costs a commit per batch, so the default is one for each core.
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, settings | LARGE_STATE_SETTINGS if large_state else settings):
+        query = _writer(stream, work_dir, stage_and_apply).outputMode("update").start()
+    _drain(query)
+
+
+def _writer(stream: DataFrame, work_dir: str, apply_batch: BatchHandler) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
+    return writer.trigger(availableNow=True).foreachBatch(apply_batch)
+
+
+def _drain(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

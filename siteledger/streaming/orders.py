@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from siteledger.functions import rules
 from siteledger.functions.columns import TOTAL, flag, is_set, sum_or_zero
-from siteledger.operators.relational import known, union_all
+from siteledger.operators.changes import CHANGE_ORDER
+from siteledger.operators.relational import known
 from siteledger.plans.order_book import OrderBook
 from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.keyed_table import KeyedTable
+from siteledger.sources.schemas import ORDER_COLUMNS
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import read_inputs, write_table
-from siteledger.streaming.feeds import BATCHES, read_feed, run_feed
+from siteledger.streaming.feeds import BATCHES, read_feed, run_aggregate, run_feed
 
 # An order keyed in more than this many days after its date is a late entry.
 ENTRY_GRACE_DAYS = 7
@@ -50,8 +52,9 @@ def stream_weekly_order_kpis(
 
     monday = F.date_sub("order_date", F.weekday("order_date")).alias("week_start")
     days_to_enter = F.datediff(F.to_date("entered_at"), "order_date")
+    columns = ("cat_id", "order_date", "quantity", "unit_price_inr", "entered_at")
     figures = (
-        read_feed(inputs, "raw_orders", work_dir, batches)
+        read_feed(inputs, "raw_orders", columns, work_dir, batches)
         .filter("order_date IS NOT NULL")
         .groupBy(monday, "cat_id")
         .agg(
@@ -65,7 +68,7 @@ def stream_weekly_order_kpis(
     def store(changed_weeks: DataFrame, _: int) -> None:
         weekly.upsert(known(changed_weeks, inputs.material_categories, "cat_id"))
 
-    run_feed(figures, work_dir, store)
+    run_aggregate(figures, work_dir, store)
     return weekly.read()
 
 
@@ -90,12 +93,14 @@ def stream_order_book(
         if not figures.has_batch(batch_id):
             added = _contributions(pending.filter("NOT deleted"), 1)
             withdrawn = _contributions(pending.select("before.*").filter("NOT deleted"), -1)
-            movements = _per_vendor(added, withdrawn)
-            updated = _per_vendor(movements, figures.rows_for(movements))
+            movements = added.unionByName(withdrawn)
+            so_far = figures.read(keys_of=movements.select("vendor_id").distinct())
+            updated = _per_vendor(movements.unionByName(so_far))
             figures.upsert(updated, remove_if=F.col("total_pos") == 0, batch_id=batch_id)
         book.table.upsert(pending)
 
-    run_feed(read_feed(inputs, "order_changes", work_dir, batches).drop("reason"), work_dir, apply)
+    columns = (*CHANGE_ORDER, "change_type", *ORDER_COLUMNS)
+    run_feed(read_feed(inputs, "order_changes", columns, work_dir, batches), work_dir, apply)
     return figures.read()
 
 
@@ -111,6 +116,6 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     return orders.filter("vendor_id IS NOT NULL").select("vendor_id", *signed)
 
 
-def _per_vendor(*parts: DataFrame) -> DataFrame:
+def _per_vendor(contributions: DataFrame) -> DataFrame:
     _, *amounts = VENDOR_FIGURES_SCHEMA
-    return union_all(parts).groupBy("vendor_id").agg(*(F.sum(name).alias(name) for name in amounts))
+    return contributions.groupBy("vendor_id").agg(*(F.sum(name).alias(name) for name in amounts))

@@ -12,7 +12,7 @@ from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import read_inputs
-from siteledger.streaming.feeds import BATCHES, LARGE_STATE_SETTINGS, read_feed, run_feed
+from siteledger.streaming.feeds import BATCHES, read_feed, run_aggregate
 
 BOARD_TOTALS = {
     "quote_count": "bigint",
@@ -54,15 +54,9 @@ def stream_quote_board(
         )
         board.replace(merged, batch_id)
 
-    copies = read_feed(inputs, "raw_quotes", work_dir, batches).select(
-        "quote_id",
-        "cat_id",
-        "vendor_id",
-        "quoted_price_inr",
-        "gst_declared",
-        month_start(F.to_date("quoted_at")).alias("month"),
-    )
-    run_feed(first_sightings(copies), work_dir, add, LARGE_STATE_SETTINGS)
+    columns = ("quote_id", "cat_id", "vendor_id", "quoted_price_inr", "gst_declared", "quoted_at")
+    copies = read_feed(inputs, "raw_quotes", columns, work_dir, batches)
+    run_aggregate(first_sightings(copies), work_dir, add, large_state=True)
     return board.read().select(
         "cat_id",
         month_label("month").alias("month"),
@@ -94,7 +88,7 @@ def _board_entries(quotes: DataFrame) -> DataFrame:
     """Each quote as a board row of its own, ready to be merged with others."""
     return quotes.select(
         "cat_id",
-        "month",
+        month_start(F.to_date("quoted_at")).alias("month"),
         F.lit(1).alias("quote_count"),
         F.col("quoted_price_inr").isNotNull().cast("int").alias("price_count"),
         F.col("quoted_price_inr").alias("price_sum"),

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.concurrency import run_all
 from siteledger.functions import rules
 from siteledger.operators.derive import days_of_cover, goods_receipts, latest_counts
 from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.keyed_table import KeyedTable
+from siteledger.sources.schemas import INPUT_SCHEMAS
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import read_inputs, write_table
-from siteledger.streaming.feeds import BATCHES, LARGE_STATE_SETTINGS, read_feed, run_feed
+from siteledger.streaming.feeds import BATCHES, read_feed, run_aggregate, run_feed
 
 # A receipt has to be counted within this many days of its delivery.
 COUNT_WITHIN_DAYS = 7
@@ -61,8 +63,8 @@ def stream_replenishment_alerts(
         no_alert = ~F.col("replenish_alert").eqNullSafe(1)
         alerts.upsert(days_of_cover(stock, policy), remove_if=no_alert)
 
-    counts = latest_counts(read_feed(inputs, "stock_counts", work_dir, batches))
-    run_feed(counts, work_dir, reassess, LARGE_STATE_SETTINGS)
+    counts = read_feed(inputs, "stock_counts", [*INPUT_SCHEMAS["stock_counts"]], work_dir, batches)
+    run_aggregate(latest_counts(counts), work_dir, reassess, large_state=True)
     return alerts.read()
 
 
@@ -84,7 +86,7 @@ def stream_uncounted_receipts(
     uncounted = KeyedTable(spark, f"{work_dir}/uncounted", UNCOUNTED_SCHEMA, ["po_id"])
 
     def match(events: DataFrame, _: int) -> None:
-        earlier = sightings.rows_for(events.select("po_id").distinct()).selectExpr(
+        earlier = sightings.read(keys_of=events.select("po_id").distinct()).selectExpr(
             "po_id", "project_id", "grn_date", "explode_outer(count_times) AS counted_at"
         )
         folded = write_table(_fold(events.unionByName(earlier)), f"{work_dir}/folded")
@@ -95,27 +97,36 @@ def stream_uncounted_receipts(
             }
         )
         counted_in_time = F.to_date("first_late_count_at") <= F.col("due_date")
-        uncounted.upsert(verdicts, remove_if=counted_in_time)
-        sightings.upsert(folded)
+        run_all(
+            spark,
+            lambda: uncounted.upsert(verdicts, remove_if=counted_in_time),
+            lambda: sightings.upsert(folded),
+        )
 
-    receipts = goods_receipts(read_feed(inputs, "raw_orders", work_dir, batches), policy)
-    counts = read_feed(inputs, "stock_counts", work_dir, batches).filter("po_id IS NOT NULL")
-    events = receipts.select("po_id", "project_id", "grn_date").unionByName(
-        counts.select("po_id", "counted_at"), allowMissingColumns=True
+    receipts = (
+        read_feed(inputs, "raw_orders", ["po_id", "project_id", "actual_date"], work_dir, batches)
+        .filter(rules.delivered_by(policy.as_of))
+        .withColumnRenamed("actual_date", "grn_date")
     )
-    run_feed(events, work_dir, match)
+    counts = read_feed(inputs, "stock_counts", ["po_id", "counted_at"], work_dir, batches).dropna()
+    run_feed(receipts.unionByName(counts, allowMissingColumns=True), work_dir, match)
     return uncounted.read()
 
 
 def _fold(events: DataFrame) -> DataFrame:
-    """One row per order: its receipt, if known, and each day's first count that may still matter."""
-    receipt = [F.max(name).alias(name) for name in ("project_id", "grn_date")]
-    grn_date = F.col("grn_date")
-    since_receipt = F.filter("count_times", lambda at: grn_date.isNull() | (F.to_date(at) >= grn_date))
+    """One row per order: its receipt, if known, and the first count of each day that may matter.
+
+    Folding an event in twice changes nothing, which makes a replayed batch harmless.
+    """
+    receipt, delivered = ("project_id", "grn_date"), F.col("grn_date")
+    since = F.filter("count_times", lambda at: delivered.isNull() | (F.to_date(at) >= delivered))
     return (
-        events.groupBy("po_id", F.to_date("counted_at"))
-        .agg(*receipt, F.min("counted_at").alias("counted_at"))
+        events.groupBy("po_id", *receipt, F.to_date("counted_at"))
+        .agg(F.min("counted_at").alias("counted_at"))
         .groupBy("po_id")
-        .agg(*receipt, F.collect_list("counted_at").alias("count_times"))
-        .withColumn("count_times", since_receipt)
+        .agg(
+            *(F.max(name).alias(name) for name in receipt),
+            F.collect_list("counted_at").alias("count_times"),
+        )
+        .withColumn("count_times", since)
     )

@@ -1,7 +1,7 @@
-"""Small input tables that are as awkward as the schemas allow. All content is made up for the tests.
+"""Small input tables, made up for the tests, that are as awkward as the schemas allow.
 
-Values come from short lists, so ties, repeats and threshold cases are common. Any column that may be
-null often is, and in every fact table one key holds about a third of the rows.
+Values come from short lists, so ties, repeats and threshold cases are common. Any column that may
+be null often is, and in every fact table one key holds about a third of the rows.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "price_benchmarks": [draw.benchmark(cat_id) for cat_id in [*CATEGORIES[:-1], "unknown"]],
         "projects": [draw.project(project_id) for project_id in [*PROJECTS, "idle"]],
         "vendor_master": [draw.vendor(vendor_id) for vendor_id in [*VENDORS, "idle1", "idle2"]],
-        "vendor_ratings": [draw.rating(vendor_id) for vendor_id in [*VENDORS[:-2], "idle1", "gone"]],
+        "vendor_ratings": [draw.rating(rated) for rated in [*VENDORS[:-2], "idle1", "gone"]],
         "raw_orders": orders,
         "raw_quotes": draw.with_copies([draw.quote(f"Q{number}") for number in range(500)]),
         "stock_counts": draw.with_copies([draw.count(at, draw.hot(orders)) for at in range(1500)]),
@@ -127,7 +127,7 @@ class _Draw(random.Random):
             "cat_id": self.link(CATEGORIES),
             "order_date": self.maybe([placed]),
             "promised_lead_days": self.maybe([-2, 0, 10, 10, 11, 30]),
-            "actual_date": self.maybe([placed + timedelta(days) for days in (-3, 0, 5, 10, 11, 40)]),
+            "actual_date": self.maybe([placed + timedelta(n) for n in (-3, 0, 5, 10, 11, 40)]),
             "quantity": self.maybe([-10, 0, 1, 10, 10, 16, 50, 400]),
             "unit_price_inr": self.maybe(PRICES),
             "three_way_match": self.maybe(["Pass", "Pass", "Fail", "pass ", "", 'Fail, "short"']),

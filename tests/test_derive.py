@@ -19,7 +19,7 @@ def test_an_order_is_on_time_up_to_its_promised_date_and_closed_up_to_the_as_of_
         "late": "2025-05-02",
         "undelivered": None,
     }
-    orders = [order(name, order_date="2025-04-21", actual_date=at) for name, at in deliveries.items()]
+    orders = [order(po, order_date="2025-04-21", actual_date=at) for po, at in deliveries.items()]
     ledger = ledger_of(raw_orders=orders)
     assert by_key(ledger.purchase_orders, "po_id", "on_time", "status") == {
         "early": (1, "Closed"),

@@ -46,8 +46,8 @@ def test_active_vendor_estimates_are_close(spark, input_dir):
     exact = fetch(
         input_dir,
         """SELECT cat_id, period, count(*), count(DISTINCT vendor_id), count(DISTINCT project_id)
-           FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all'])
-                           AS period
+           FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'),
+                                   'all']) AS period
                  FROM raw_orders SEMI JOIN material_categories USING (cat_id)
                  WHERE order_date IS NOT NULL)
            GROUP BY ALL""",

@@ -1,4 +1,4 @@
-"""Models must beat their baselines on held-out rows, learn nothing from them, and take any input."""
+"""Models must beat their baselines on held-out rows, not learn from them, and take any input."""
 
 from __future__ import annotations
 
@@ -75,7 +75,8 @@ def test_fair_prices_beat_the_category_median(spark, sample_dir, tmp_path):
     usual = dict(
         fetch(
             sample_dir,
-            f"""SELECT cat_id, median(quoted_price_inr::DOUBLE) FROM (SELECT DISTINCT * FROM raw_quotes)
+            f"""SELECT cat_id, median(quoted_price_inr::DOUBLE)
+                FROM (SELECT DISTINCT * FROM raw_quotes)
                 WHERE quoted_price_inr > 0 AND quoted_at < '{CUTOFF}' GROUP BY ALL""",
         )
     )

@@ -56,7 +56,8 @@ def test_a_category_without_a_selected_quote_lowers_the_mean_saving(ledger_of):
 def test_match_figures_are_null_when_no_order_passes(ledger_of):
     ledger = ledger_of(raw_orders=[order("A", three_way_match="PASS")])
     summary = orders.po_summary(ledger).first()
-    assert (summary.three_way_pass, summary.three_way_match_pct, summary.amended_pos) == (None, None, 0)
+    assert (summary.three_way_pass, summary.three_way_match_pct) == (None, None)
+    assert summary.amended_pos == 0
 
 
 def test_projects_that_share_a_name_stay_apart(ledger_of):
@@ -121,7 +122,7 @@ def test_the_largest_surplus_covers_the_largest_need_first(ledger_of):
         projects=[project(name) for name in balances],
         raw_orders=[order(name, project_id=name) for name in balances],
         stock_counts=[
-            count(at, name, 300 + balance, 300) for at, (name, balance) in enumerate(balances.items())
+            count(at, name, 300 + left, 300) for at, (name, left) in enumerate(balances.items())
         ],
     )
     assert_same_rows(
@@ -138,7 +139,8 @@ def test_a_gap_of_more_than_a_week_ends_a_run_of_small_orders(ledger_of):
 
 
 def test_kpis_are_rated_against_the_targets_of_the_policy(spark, inputs_of):
-    folder = inputs_of(**master_data(), raw_orders=[order("A"), order("B", actual_date=None, amended=1)])
+    rows = [order("A"), order("B", actual_date=None, amended=1)]
+    folder = inputs_of(**master_data(), raw_orders=rows)
     policy = Policy(targets=Targets(on_time_pct=50, amended_pct=49.5))
     shown = kpis.executive_kpis(derive_ledger(spark, folder, policy))
     assert [tuple(row) for row in shown.collect()] == [

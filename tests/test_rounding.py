@@ -36,7 +36,8 @@ def test_round_double_agrees_with_python(spark, places):
         *(math.nextafter(half, draw.choice([-math.inf, math.inf])) for half in halves),
         *(draw.uniform(-1, 1) * 10 ** draw.randint(-5, 12) for _ in range(2000)),
     ]
-    assert evaluate(spark, round_double("x", places), x=values) == [round(x, places) for x in values]
+    expected = [round(value, places) for value in values]
+    assert evaluate(spark, round_double("x", places), x=values) == expected
 
 
 def test_round_double_keeps_nulls_and_has_no_negative_zero(spark):

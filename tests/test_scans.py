@@ -52,7 +52,7 @@ def test_scan_equals_a_window(rows, group):
 
 
 def test_rows_are_numbered_in_code_point_order(rows):
-    labels = rows.selectExpr("concat(elt(CAST(id % 4 + 1 AS int), 'a', 'B', '🏭', '￮'), id) AS label")
+    labels = rows.selectExpr("elt(CAST(id % 4 + 1 AS int), 'a', 'B', '🏭', '￮') || id AS label")
     numbers = by_key(scans.number_rows(labels, ["label"], "number"), "label", "number")
     assert numbers == {label: at for at, label in enumerate(sorted(numbers), 1)}
     assert len(numbers) == 600

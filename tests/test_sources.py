@@ -51,7 +51,9 @@ def test_csv_has_a_header_crlf_line_ends_and_no_exponents(spark, tmp_path):
     write_csv(frame, str(tmp_path / "out.csv"), single_file=True)
     (piece,) = (tmp_path / "out.csv").glob("*.csv")
     assert piece.read_bytes() == (
-        b"day,money,large,small\r\n2025-01-05,63487057.50,63487057.56,0.00025\r\n,,10000000.0,4.0\r\n"
+        b"day,money,large,small\r\n"
+        b"2025-01-05,63487057.50,63487057.56,0.00025\r\n"
+        b",,10000000.0,4.0\r\n"
     )
 
 
