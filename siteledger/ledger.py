@@ -15,6 +15,17 @@ from siteledger.sources.schemas import STORE_SCHEMAS
 from siteledger.sources.scratch import materialize
 from siteledger.sources.tables import read_inputs
 
+LEDGER_INPUTS = (
+    "raw_orders",
+    "raw_quotes",
+    "stock_counts",
+    "projects",
+    "vendor_master",
+    "vendor_ratings",
+    "material_categories",
+    "price_benchmarks",
+)
+
 RECEIPT_ID_PREFIX = "INV"
 
 

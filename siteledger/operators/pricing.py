@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import PRICE, is_set, named
@@ -11,6 +11,14 @@ from siteledger.ledger import Ledger
 from siteledger.operators.labels import with_category
 from siteledger.operators.relational import latest, lookup, sorted_by
 
+# Holds every digit that a mark prints with, and leaves room for the scaling in ``ratio``.
+PRINTED_DOUBLE = "decimal(34,16)"
+
+
+def _all_categories() -> WindowSpec:
+    """A window over a whole result, which is safe here because it has one row per category."""
+    return Window.partitionBy()
+
 
 def _price_totals() -> list[Column]:
     """Sum and number of the quoted prices. Kept apart, they make an exact mean."""
@@ -48,12 +56,11 @@ def saving_bands(ledger: Ledger, strong_from_pct: float = 15.0) -> DataFrame:
     savings = price_spread.unsorted(ledger).select(
         "cat_id", "material_category", F.zeroifnull("saving_vs_avg_pct").alias("saving_pct")
     )
-    all_categories = Window.partitionBy()
-    total = F.sum(F.col("saving_pct").cast("decimal(20,1)")).over(all_categories)
+    total = F.sum(F.col("saving_pct").cast("decimal(20,1)")).over(_all_categories())
     return savings.withColumns(
         {
             "strong": F.col("saving_pct") >= strong_from_pct,
-            "mean_saving_pct": ratio(total, F.count("*").over(all_categories), 1),
+            "mean_saving_pct": ratio(total, F.count("*").over(_all_categories()), 1),
         }
     )
 
@@ -67,11 +74,12 @@ def mean_category_saving(ledger: Ledger) -> DataFrame:
 def vendor_quote_stats(ledger: Ledger) -> DataFrame:
     """Each vendor's quotes and selections per quoted category, with mean price and quality."""
     mean_price = money_ratio(F.sum("quoted_price_inr"), F.count("quoted_price_inr"))
+    marks = F.sum(F.col("quality_score").cast(PRINTED_DOUBLE)).cast(PRINTED_DOUBLE)
     measures = {
         "total_quotes": F.count("*"),
         "times_selected": F.sum("selected"),
         "avg_quoted_price": mean_price.cast(PRICE),
-        "avg_quality_score": rounded_mean(F.col("quality_score").cast("decimal(24,16)"), 1),
+        "avg_quality_score": ratio(marks, F.count("quality_score"), 1),
     }
     stats = ledger.vendor_quotes.groupBy("vendor_id", "cat_id", "vendor_name").agg(*named(measures))
     labelled = with_category(stats, ledger, category="name")
@@ -114,10 +122,9 @@ def benchmark_saving(ledger: Ledger) -> DataFrame:
 
     would = F.col("would_have_spent_inr")
     saved = would - F.col("actual_spend_inr")
-    all_categories = Window.partitionBy()
-    comparable = F.sum(F.when(saved.isNotNull(), would)).over(all_categories)
+    comparable = F.sum(F.when(saved.isNotNull(), would)).over(_all_categories())
     return savings.withColumn(
-        "overall_saving_pct", percent(F.sum(saved).over(all_categories), comparable)
+        "overall_saving_pct", percent(F.sum(saved).over(_all_categories()), comparable)
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,10 +127,12 @@ def _first_cells_by_grain() -> dict[str, Column]:
     for turn in range(len(names)):
         rotation = names[turn:] + names[:turn]
         in_order = Window.partitionBy("vendor_id").orderBy(*rotation)
-        for kept in (rotation[:length] for length in range(len(names) + 1)):
+        changes = (~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in rotation)
+        first_of_vendor = F.row_number().over(in_order) == 1
+        for length, is_first in enumerate(accumulate(changes, or_, initial=first_of_vendor)):
+            kept = rotation[:length]
             grain = "".join(letter if name in kept else "-" for name, letter in DIMENSIONS.items())
-            values = F.struct("vendor_id", *kept)
-            firsts[grain] = flag(~values.eqNullSafe(F.lag(values).over(in_order)))
+            firsts[grain] = flag(is_first)
     return firsts
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
-from siteledger.ledger import Ledger, PinnedLedger, derive_ledger
+from siteledger.ledger import LEDGER_INPUTS, DerivedLedger, Ledger, PinnedLedger
 from siteledger.operators import inventory, kpis, orders, pricing, vendors
 from siteledger.sources.scratch import fresh_folder
-from siteledger.sources.tables import literal_table, measured, write_table
+from siteledger.sources.tables import literal_table, measured, read_inputs, write_table
 
 # Sections: 1 planning, 2 prices, 3 orders, 4 inventory, 5 vendors, 6 executive summary.
 SECTIONS = (1, 2, 3, 4, 5, 6)
@@ -57,7 +57,7 @@ def run_analysis_script(
 
     The input files are listed once, so every result describes the same state of them.
     """
-    ledger = PinnedLedger(derive_ledger(spark, input_dir))
+    ledger = PinnedLedger(DerivedLedger(read_inputs(spark, input_dir).open_now(LEDGER_INPUTS)))
     return write_analysis(ledger, output_dir or fresh_folder(spark, "analysis"), sections)
 
 

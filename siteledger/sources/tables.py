@@ -46,6 +46,12 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
+    def open_now(self, names: Iterable[str]) -> TableFolder:
+        """List these tables' files at once. Files that arrive later stay out of every result."""
+        for name in names:
+            getattr(self, name)
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in vars(self).get("schemas", ()):
             raise AttributeError(f"no table named {name!r}")
