@@ -3,12 +3,15 @@
 from siteledger.ledger import DerivedLedger, Ledger, derive_ledger
 from siteledger.policy import Policy, Targets, Weights
 from siteledger.session import build_session
-from siteledger.sources.tables import read_inputs
+from siteledger.sources.schemas import STORE_SCHEMAS
+from siteledger.sources.tables import TableFolder, read_inputs
 
 __all__ = [
+    "STORE_SCHEMAS",
     "DerivedLedger",
     "Ledger",
     "Policy",
+    "TableFolder",
     "Targets",
     "Weights",
     "build_session",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
@@ -74,5 +75,9 @@ class Policy:
 
     targets: Targets = Targets()
 
+    # KPI values established elsewhere, such as an audited saving, to show in place of the computed
+    # ones. They go by the names in ``Targets``.
+    stated_kpis: Mapping[str, float] = field(default_factory=dict)
+
 
 DEFAULT_POLICY = Policy()

@@ -138,10 +138,12 @@ def test_a_gap_of_more_than_a_week_ends_a_run_of_small_orders(ledger_of):
     assert by_key(runs, "first_po_id", "po_count", "total_value_inr") == {"A": (2, 500_000)}
 
 
-def test_kpis_are_rated_against_the_targets_of_the_policy(spark, inputs_of):
+def test_kpis_follow_the_targets_and_stated_values_of_the_policy(spark, inputs_of):
     rows = [order("A"), order("B", actual_date=None, amended=1)]
     folder = inputs_of(**master_data(), raw_orders=rows)
-    policy = Policy(targets=Targets(on_time_pct=50, amended_pct=49.5))
+    policy = Policy(
+        targets=Targets(on_time_pct=50, amended_pct=49.5), stated_kpis={"scored_vendors_pct": 75}
+    )
     shown = kpis.executive_kpis(derive_ledger(spark, folder, policy))
     assert [tuple(row) for row in shown.collect()] == [
         ("On-Time Material Availability %", "50%", "50.0%", "Exceeded"),
@@ -149,5 +151,5 @@ def test_kpis_are_rated_against_the_targets_of_the_policy(spark, inputs_of):
         ("Amended POs %", "<49.5%", "50.0%", "Exceeded"),
         ("Inventory Accuracy %", "92%", "0.0%", "Missed"),
         ("Stock-Out Incidents", "<5", "0", "Met"),
-        ("Vendor Dashboard Coverage %", "80%", "100.0%", "Exceeded"),
+        ("Vendor Dashboard Coverage %", "80%", "75.0%", "Missed"),
     ]
