@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
+from siteledger.functions.columns import sum_or_zero
 from siteledger.operators.relational import lookup
 from siteledger.sources.files import write_json
 from siteledger.sources.scratch import materialize
@@ -51,16 +52,17 @@ def train(examples: DataFrame, design: Design, model_dir: str) -> None:
             *design.factors,
         ),
         rows=F.count("*"),
-        total=F.zeroifnull(F.sum("label")),
+        total=sum_or_zero("label"),
     )
     labelled = materialize(labelled)
     # Two neutral rows keep the fit defined when there is no history, or only one outcome in it.
     anchors = (0.0, 1.0) if design.family == BINARY else (-0.001, 0.001)
     mean = (seen.get["total"] + sum(anchors)) / (seen.get["rows"] + len(anchors))
+    effects = _level_effects(design, mean)
 
     def save_effects(factor: str) -> None:
-        effects = _level_effects(labelled, factor, design, mean)
-        write_table(effects, _effects_path(model_dir, factor))
+        levels = labelled.dropna(subset=[factor]).groupBy(factor).agg(effects)
+        write_table(levels, _effects_path(model_dir, factor))
 
     run_each(examples.sparkSession, save_effects, design.factors)
 
@@ -105,21 +107,21 @@ def _effects_path(model_dir: str, factor: str) -> str:
     return f"{model_dir}/effects/{factor}"
 
 
-def _level_effects(labelled: DataFrame, factor: str, design: Design, mean: float) -> DataFrame:
-    """Every level's shift from the overall mean, in log odds for a binary label.
+def _level_effects(design: Design, mean: float) -> Column:
+    """Aggregate: a level's shift from the overall mean, in log odds for a binary label.
 
-    ``effects`` has the shift without each fold in turn, and last the one from all rows.
+    The array has the shift without each fold in turn, and last the one from all rows.
     """
-    link = "ln(({0}) / (1 - ({0})))" if design.family == BINARY else "{0}"
 
-    def effect_without(fold: int) -> str:
-        label = f"if(fold = {fold}, NULL, label)"
-        total = f"coalesce(sum({label}), 0) + {design.shrinkage * mean}D"
-        level_mean = f"({total}) / (count({label}) + {design.shrinkage}D)"
-        return f"{link.format(level_mean)} - {link.format(f'{mean}D')}"
+    def link(value: Column) -> Column:
+        return F.log(value / (1 - value)) if design.family == BINARY else value
 
-    effects = F.expr(f"array({', '.join(map(effect_without, range(FOLDS + 1)))})")
-    return labelled.dropna(subset=[factor]).groupBy(factor).agg(effects.alias("effects"))
+    def effect_without(fold: int) -> Column:
+        label = F.when(F.col("fold") != fold, F.col("label"))
+        total = sum_or_zero(label) + design.shrinkage * mean
+        return link(total / (F.count(label) + design.shrinkage)) - link(F.lit(mean))
+
+    return F.array(*map(effect_without, range(FOLDS + 1))).alias("effects")
 
 
 def _encode(rows: DataFrame, design: Design, model_dir: str, effect: str) -> DataFrame:

@@ -54,9 +54,18 @@ def test_quote_reports_neither_read_the_terms_nor_sort_the_quotes(planner, sampl
     assert not re.search("payment_terms|SortAggregate", executed_plan(query(planner, sample_dir)))
 
 
-def test_scores_and_spend_share_one_scan_of_the_orders(planner, sample_dir):
-    plan = executed_plan(extracts.vendor_performance(derive_ledger(planner, sample_dir)))
-    assert plan.count("raw_orders.parquet") == 1
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.vendor_score_vs_spend,
+        queries.best_vendor_per_category,
+        queries.scorecard_reweighting,
+    ],
+)
+def test_vendor_reports_scan_the_orders_once(planner, sample_dir, query):
+    report = query(planner, sample_dir)
+    report.collect()
+    assert executed_plan(report).count("raw_orders.parquet") == 1
 
 
 def test_the_price_extract_has_no_window_over_a_category(planner, sample_dir):
