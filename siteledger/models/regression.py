@@ -72,7 +72,10 @@ def train(examples: DataFrame, design: Design, model_dir: str) -> None:
         [(label, [0.0] * width) for label in anchors],
         {"label": "double", "features": "array<double>"},
     )
-    encoded = _encode(labelled, design, model_dir, "effects[fold]").select("label", "features")
+    # The fit takes several passes, so a small history is worth spreading over all cores first.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    spread = labelled.repartition(cores) if len(labelled.inputFiles()) < cores else labelled
+    encoded = _encode(spread, design, model_dir, "effects[fold]").select("label", "features")
     training = encoded.union(neutral).withColumn("features", _as_vector()).persist()
     try:
         estimator = GeneralizedLinearRegression(family=design.family, regParam=1e-6, tol=1e-2)

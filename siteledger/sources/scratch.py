@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from posixpath import normpath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     fallback, since its executors could not see each other's files.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if f"{normpath(urlparse(configured).path)}/" not in (in_use or ""):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="siteledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="siteledger-"))
     return context.getCheckpointDir()
 
 

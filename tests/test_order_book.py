@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from siteledger import read_inputs
 from siteledger.plans.order_book import OrderBook, load_order_files, merge_order_changes
 from siteledger.sources.schemas import ORDER_COLUMNS
 from tests.building import change, file_lines, order
-from tests.comparing import by_key
+from tests.comparing import assert_matches_definition, by_key
 
 
 def line(po_id, **fields):
@@ -55,6 +56,22 @@ def test_each_line_gets_the_first_outcome_that_applies(spark, inputs_of):
     assert by_key(loaded, "line_id", "outcome") == dict(enumerate(outcomes.values(), 1))
 
 
+def test_randomly_damaged_lines_are_read_as_defined(spark, inputs_of):
+    # The damage is made up for the test: scraps of CSV syntax in place of a few fields.
+    draw = random.Random(0)
+    scraps = ['"', '"', '""', ",", "-", ".", "0", "7", "0" * 40, " ", "\n", "é", "2025-01-31"]
+
+    def scrap():
+        return draw.choice(["{}", '"{}"']).format("".join(draw.sample(scraps, draw.randint(0, 3))))
+
+    def damaged(number):
+        fields = {name: scrap() for name in draw.sample(list(ORDER_COLUMNS), draw.randint(1, 2))}
+        return line(**{"po_id": f"PO{number}", **fields})
+
+    folder = inputs_of(order_file_lines=file_lines(*map(damaged, range(5000))))
+    assert_matches_definition(load_order_files(spark, folder), "load_order_files", folder)
+
+
 def test_fields_are_typed_and_unquoted_but_not_trimmed(spark, inputs_of):
     text = ' A ,"",,"C,""1""",2025-01-10,"10",,-3,7.5,two\r\nlines,1'
     (row,) = load_order_files(spark, inputs_of(order_file_lines=file_lines(text))).collect()

@@ -56,3 +56,11 @@ def test_rows_are_numbered_in_code_point_order(rows):
     numbers = by_key(scans.number_rows(labels, ["label"], "number"), "label", "number")
     assert numbers == {label: at for at, label in enumerate(sorted(numbers), 1)}
     assert len(numbers) == 600
+
+
+def test_a_scan_gives_the_same_rows_after_all_shuffle_outputs_are_lost(rows):
+    scanned = scans.scan_in_order(rows, ["team"], ["id"], place=scans.running_count())
+    before = scanned.collect()
+    environment = rows.sparkSession._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(scanned.collect(), before)

@@ -109,8 +109,8 @@ def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path, write):
 
 
 class FakeContext:
-    def __init__(self, master):
-        self.master, self.folder = master, None
+    def __init__(self, master, folder=None):
+        self.master, self.folder = master, folder
 
     def getCheckpointDir(self):
         return self.folder
@@ -119,9 +119,10 @@ class FakeContext:
         self.folder = folder
 
 
-def test_scratch_goes_to_the_configured_folder():
+@pytest.mark.parametrize("in_use", [None, "file:/local/disk"])
+def test_scratch_goes_to_the_configured_folder(in_use):
     settings = {"spark.checkpoint.dir": "hdfs:///shared"}
-    session = SimpleNamespace(sparkContext=FakeContext("yarn"), conf=settings)
+    session = SimpleNamespace(sparkContext=FakeContext("yarn", in_use), conf=settings)
     assert scratch.fresh_folder(session, "job").startswith("hdfs:///shared/job-")
 
 
