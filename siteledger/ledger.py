@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import cached_property
 from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from siteledger.operators.relational import lookup
 from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.schemas import STORE_SCHEMAS
 from siteledger.sources.scratch import materialize
-from siteledger.sources.tables import read_inputs
+from siteledger.sources.tables import TableFolder, read_inputs
 
 LEDGER_INPUTS = (
     "raw_orders",
@@ -36,7 +35,8 @@ class Ledger:
     difference, but a ``DerivedLedger`` can then leave out the work behind the other columns.
     """
 
-    def __init__(self, tables: Any, policy: Policy = DEFAULT_POLICY) -> None:
+    def __init__(self, tables: TableFolder | Ledger, policy: Policy = DEFAULT_POLICY) -> None:
+        self.spark: SparkSession = tables.spark
         self.tables = tables
         self.policy = policy
 
@@ -201,3 +201,11 @@ def derive_ledger(
 ) -> DerivedLedger:
     """The ledger over a folder of raw Parquet inputs. Only the inputs a report needs are read."""
     return DerivedLedger(read_inputs(spark, input_dir), policy)
+
+
+def pin_ledger(
+    spark: SparkSession, input_dir: str, policy: Policy = DEFAULT_POLICY
+) -> PinnedLedger:
+    """The ledger for a run of many reports, all of which see the same state of the input files."""
+    inputs = read_inputs(spark, input_dir).open_now(LEDGER_INPUTS)
+    return PinnedLedger(DerivedLedger(inputs, policy))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
-from siteledger.ledger import LEDGER_INPUTS, DerivedLedger, Ledger, PinnedLedger
+from siteledger.ledger import Ledger, pin_ledger
 from siteledger.operators import inventory, kpis, orders, pricing, vendors
 from siteledger.sources.scratch import fresh_folder
-from siteledger.sources.tables import literal_table, measured, read_inputs, write_table
+from siteledger.sources.tables import literal_table, measured, write_table
 
 # Sections: 1 planning, 2 prices, 3 orders, 4 inventory, 5 vendors, 6 executive summary.
 SECTIONS = (1, 2, 3, 4, 5, 6)
@@ -53,11 +53,8 @@ def run_analysis_script(
     output_dir: str | None = None,
     sections: Collection[int] = SECTIONS,
 ) -> DataFrame:
-    """Run the chosen sections over raw inputs, and return each statement's number of rows.
-
-    The input files are listed once, so every result describes the same state of them.
-    """
-    ledger = PinnedLedger(DerivedLedger(read_inputs(spark, input_dir).open_now(LEDGER_INPUTS)))
+    """Run the chosen sections over raw inputs, and return each statement's number of rows."""
+    ledger = pin_ledger(spark, input_dir)
     return write_analysis(ledger, output_dir or fresh_folder(spark, "analysis"), sections)
 
 
@@ -67,7 +64,7 @@ def write_analysis(
     """Write each statement's result as ``<label>.parquet``, replacing an earlier one."""
     if unknown := set(sections) - set(SECTIONS):
         raise ValueError(f"no such sections: {sorted(unknown)}")
-    spark = ledger.orders.sparkSession
+    spark = ledger.spark
 
     def deliver(label: str) -> tuple[str, int, str, int]:
         statement = STATEMENTS[label]

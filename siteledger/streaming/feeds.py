@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from siteledger.sources.files import exists, is_file
+from siteledger.sources.files import footprint, is_file, read_status, write_status
 from siteledger.sources.schemas import ddl
 from siteledger.sources.tables import TableFolder, read_table
 
@@ -35,22 +35,33 @@ def read_feed(
 ) -> DataFrame:
     """Some columns of an input table, as a stream read with the table's declared schema.
 
-    A folder is watched where it lies. A single file cannot grow, so it is cut into pieces once, in
-    the order of its rows, and a stop then costs one piece and not all the work.
+    A folder is watched where it lies. A single file is cut into pieces first, so that a stop costs
+    one piece and not all the work.
     """
     spark, schema, source = inputs.spark, inputs.schemas[name], inputs.path(name)
     if is_file(spark, source):
-        source = f"{work_dir}/pieces/{name}"
-        if not exists(spark, f"{source}/_SUCCESS"):
-            table = getattr(inputs, name).select(*columns)
-            writer = table.write.option("maxRecordsPerFile", ceil(table.count() / batches))
-            writer.parquet(source, mode="overwrite")
+        pieces = f"{work_dir}/pieces/{name}"
+        _cut_once(getattr(inputs, name).select(*columns), source, pieces, batches)
+        source = pieces
     files = len(read_table(spark, source, schema).inputFiles())
     files_per_batch = min(max(1, files // batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source).select(*columns)
 
 
+def _cut_once(table: DataFrame, source: str, pieces: str, count: int) -> None:
+    """Cut a file into pieces in the order of its rows, unless an earlier run already has."""
+    spark, status_path = table.sparkSession, f"{pieces}/_cut_from"
+    original = footprint(spark, source)._asdict()
+    cut_from = read_status(spark, status_path)
+    if cut_from is None:
+        writer = table.write.option("maxRecordsPerFile", ceil(table.count() / count))
+        writer.parquet(pieces, mode="overwrite")
+        write_status(spark, status_path, original)
+    elif cut_from != original:
+        raise ValueError(f"{source} has changed; a feed that grows has to be a folder of files")
+
+
 def run_feed(stream: DataFrame, work_dir: str, apply_batch: BatchHandler) -> None:
     """Pass each batch and its id to ``apply_batch`` until no input is left.
 

@@ -21,7 +21,7 @@ def input_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_quartile_estimates_are_quoted_prices_of_nearly_the_right_rank(spark, input_dir):
+def test_quartile_estimates_are_quoted_prices_of_nearly_the_right_rank(shuffling_spark, input_dir):
     groups = fetch(
         input_dir,
         """SELECT cat_id, coalesce(strftime(quoted_at, '%Y-%m'), 'all'), list(quoted_price_inr)
@@ -30,7 +30,7 @@ def test_quartile_estimates_are_quoted_prices_of_nearly_the_right_rank(spark, in
            GROUP BY cat_id, ROLLUP (strftime(quoted_at, '%Y-%m'))""",
     )
     expected = {(cat_id, period): prices for cat_id, period, prices in groups}
-    rows = queries.approx_price_quartiles(spark, input_dir).collect()
+    rows = queries.approx_price_quartiles(shuffling_spark, input_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(expected)
     for row in rows:
         prices, size = expected[row[:2]], row.quote_count

@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siteledger import read_inputs
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import INPUT_SCHEMAS
+from siteledger.streaming.feeds import read_feed, run_feed
 from siteledger.streaming.orders import stream_order_book, stream_weekly_order_kpis
 from siteledger.streaming.quotes import stream_quote_board
 from siteledger.streaming.stock import stream_replenishment_alerts, stream_uncounted_receipts
@@ -46,6 +48,21 @@ def test_a_stop_after_a_write_loses_and_doubles_nothing(
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job.__name__, awkward_dir)
 
 
+def test_a_single_file_is_read_in_several_batches_and_must_not_change(spark, inputs_of, tmp_path):
+    folder, sizes = inputs_of(raw_orders=[order(f"PO{at}") for at in range(8)]), []
+
+    def run():
+        feed = read_feed(read_inputs(spark, folder), "raw_orders", ["po_id"], str(tmp_path))
+        run_feed(feed, str(tmp_path), lambda batch, _: sizes.append(batch.count()))
+
+    run()
+    run()
+    assert sorted(sizes) == [2, 3, 3]
+    write_rows(Path(folder, "raw_orders.parquet"), "raw_orders", [order("other")])
+    with pytest.raises(ValueError, match="has changed"):
+        run()
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     """Set up a job with static tables. Each call of the result lands new files and runs the job."""
