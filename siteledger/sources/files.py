@@ -7,6 +7,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from siteledger.concurrency import run_each
+
 
 class Footprint(NamedTuple):
     """Enough about a file or folder to notice that it has changed."""
@@ -42,12 +44,14 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give freshly written pieces the extension that other tools recognise them by."""
     file_system, location = locate(spark, folder)
-    for piece in file_system.listStatus(location):
-        path = piece.getPath().toString()
-        if path.endswith(old):
-            _, renamed = locate(spark, path.removesuffix(old) + new)
-            if not file_system.rename(piece.getPath(), renamed):
-                raise OSError(f"could not rename {path}")
+
+    def rename(path: str) -> None:
+        (_, source), (_, target) = locate(spark, path), locate(spark, path.removesuffix(old) + new)
+        if not file_system.rename(source, target):
+            raise OSError(f"could not rename {path}")
+
+    paths = [entry.getPath().toString() for entry in file_system.listStatus(location)]
+    run_each(spark, rename, [path for path in paths if path.endswith(old)])
 
 
 def read_status(spark: SparkSession, path: str) -> dict[str, Any] | None:

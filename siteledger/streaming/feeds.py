@@ -15,9 +15,9 @@ from siteledger.sources.tables import TableFolder, read_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A backlog is worked off in about this many batches, or more if they would get too large.
+# A backlog is worked off in about this many batches. More of them make a stop cheaper, but each one
+# scans the tables that it looks its keys up in.
 BATCHES = 3
-MAX_FILES_PER_BATCH = 2_000
 
 # Where state grows with the data it belongs on disk, not on the executors' heaps.
 LARGE_STATE_SETTINGS = {
@@ -44,7 +44,7 @@ def read_feed(
         _cut_once(getattr(inputs, name).select(*columns), source, pieces, batches)
         source = pieces
     files = len(read_table(spark, source, schema).inputFiles())
-    files_per_batch = min(max(1, files // batches), MAX_FILES_PER_BATCH)
+    files_per_batch = max(1, files // batches)
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source).select(*columns)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from siteledger import Policy, Targets, derive_ledger
 from siteledger.operators import (
     commitments,
@@ -12,6 +14,7 @@ from siteledger.operators import (
     orders,
     pricing,
     replenishment,
+    sourcing,
     spend,
     vendors,
 )
@@ -138,6 +141,36 @@ def test_a_gap_of_more_than_a_week_ends_a_run_of_small_orders(ledger_of):
     assert by_key(runs, "first_po_id", "po_count", "total_value_inr") == {"A": (2, 500_000)}
 
 
+def test_open_orders_hold_the_delivery_curve_down_for_as_long_as_they_have_waited(ledger_of):
+    rows = [
+        order("after 10 days"),
+        order("after 20 days", actual_date="2025-01-30"),
+        order("open for 15 days", order_date="2025-04-15", actual_date=None),
+        order("open for 110 days", actual_date=None),
+    ]
+    curve = commitments.delivery_curve(ledger_of(**master_data(), raw_orders=rows))
+    assert by_key(curve, "days", "waiting_pos", "delivered_pct") == {10: (4, 25.0), 20: (2, 62.5)}
+
+
+def test_the_price_index_ignores_a_shift_to_a_dearer_vendor(ledger_of):
+    # Month, vendor, quantity and price. Only in March do prices rise, by a tenth.
+    purchases = [
+        (1, "V1", 90, 100),
+        (1, "V2", 10, 200),
+        (2, "V1", 10, 100),
+        (2, "V2", 90, 200),
+        (3, "V2", 50, 220),
+        (3, "V3", 50, 900),
+    ]
+    rows = [
+        order(f"{by}/{month}", order_date=f"2025-0{month}-05", vendor_id=by)
+        | {"quantity": units, "unit_price_inr": price}
+        for month, by, units, price in purchases
+    ]
+    index = sourcing.category_price_index(ledger_of(**master_data(), raw_orders=rows))
+    assert [row.price_index for row in index.collect()] == pytest.approx([100, 100, 110])
+
+
 def test_kpis_follow_the_targets_and_stated_values_of_the_policy(spark, inputs_of):
     rows = [order("A"), order("B", actual_date=None, amended=1)]
     folder = inputs_of(**master_data(), raw_orders=rows)
