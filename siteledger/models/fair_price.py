@@ -104,6 +104,7 @@ def _category_norms(quotes: DataFrame, earlier: Column) -> DataFrame:
         F.avg(known_so_far("delivery_days")).alias("usual_days"),
         F.stddev_pop(known_so_far("delivery_days")).alias("days_spread"),
     )
+    # The window sees one row per category.
     overall = F.expr("exp(avg(ln(usual_price)) OVER ())")
     return norms.withColumn("usual_price", F.coalesce("usual_price", overall, F.lit(1.0)))
 

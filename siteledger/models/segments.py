@@ -45,6 +45,7 @@ def segment_vendors(scorecards: DataFrame, segments: int = 4, seed: int = 0) ->
     scored = materialize(scorecards.select("vendor_id", *SCORES).dropna())
     points = materialize(scored.groupBy(*SCORES).count())
     if points.count() <= segments:
+        # With so few points there is nothing to fit, and MLlib fails on a single one.
         own_segment = F.row_number().over(Window.orderBy(*SCORES)) - 1
         labelled = lookup(scored, points.withColumn("segment", own_segment), *SCORES)
         return labelled.select(*scored.columns, "segment")

@@ -106,6 +106,7 @@ def _mark_kept(histogram: DataFrame, ranges: dict[str, KeptRange]) -> DataFrame:
 
 
 def _moments(histogram: DataFrame) -> dict[str, Moments]:
+    """One aggregate over the prices. It returns a row per material category, a short fixed list."""
     upper, lower = f"(paise div {HALF})", f"pmod(paise, {HALF})"
     terms = ("1", "paise", f"{upper} * {upper}", f"{upper} * {lower}", f"{lower} * {lower}")
     sums = histogram.groupBy("cat_id").agg(

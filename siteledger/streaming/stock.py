@@ -114,12 +114,13 @@ def stream_uncounted_receipts(
 
 
 def _fold(events: DataFrame) -> DataFrame:
-    """One row per order: its receipt, if known, and the first count of each day that may matter.
+    """One row per order: its receipt and first count since, or until then each day's first count.
 
     Folding an event in twice changes nothing, which makes a replayed batch harmless.
     """
     receipt, delivered = ("project_id", "grn_date"), F.col("grn_date")
-    since = F.filter("count_times", lambda at: delivered.isNull() | (F.to_date(at) >= delivered))
+    times = F.sort_array("count_times")
+    first_since = F.slice(F.filter(times, lambda at: F.to_date(at) >= delivered), 1, 1)
     return (
         events.groupBy("po_id", *receipt, F.to_date("counted_at"))
         .agg(F.min("counted_at").alias("counted_at"))
@@ -128,5 +129,5 @@ def _fold(events: DataFrame) -> DataFrame:
             *(F.max(name).alias(name) for name in receipt),
             F.collect_list("counted_at").alias("count_times"),
         )
-        .withColumn("count_times", since)
+        .withColumn("count_times", F.when(delivered.isNull(), times).otherwise(first_since))
     )
