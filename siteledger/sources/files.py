@@ -81,11 +81,12 @@ def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
 
 
 def _newest_copy(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    copies = [_read_json(spark, f"{path}.{turn}.json") for turn in (0, 1)]
+    copies = [read_json(spark, f"{path}.{turn}.json") for turn in (0, 1)]
     return max(filter(None, copies), key=lambda copy: copy["serial"], default=None)
 
 
-def _read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The record in a small JSON file, or None if the file is missing or was cut short."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None

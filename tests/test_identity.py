@@ -3,7 +3,8 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
-from siteledger.operators.identity import connected_components, vendor_identity_groups
+from siteledger.operators.graphs import connected_components
+from siteledger.operators.identity import vendor_identity_groups
 from siteledger.sources.tables import literal_table
 from tests.building import order, vendor
 from tests.comparing import by_key
