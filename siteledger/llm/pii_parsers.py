@@ -85,7 +85,8 @@ def account_number(text: str, cue: int, after: int, _used: int) -> Match | None:
         return None
     end = _grouped_digits_end(text, start)
     is_whole = text[end : end + 1] not in ALPHANUMERIC
-    return Match(start, end, is_whole and 6 <= len(_digits(text[start:end])) <= 20)
+    is_valid = is_whole and 6 <= len(_digits(text[start:end])) <= 20
+    return Match(start, end, is_valid) if end > start else None
 
 
 def iban(text: str, cue: int, after: int, _used: int) -> Match | None:
