@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from siteledger.llm.bin_completion import pack_sizes
-from siteledger.llm.frames import counted, per_text, private_name
+from siteledger.llm.frames import counted, per_text
 from siteledger.llm.tokens import TOKEN_TYPE, Encoder, default_tokenizer_path
 
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, token_ids: binary>>"
@@ -54,31 +54,28 @@ def pack_pieces(
     that is null or outside 1 to ``capacity`` gets no sequence and no offset. An empty table gives
     no rows. Drop ``token_ids`` first if only the plan is wanted, and nothing large is shuffled.
     """
-    serial, pool = private_name(), private_name()
     # Storing the numbered rows makes a retried task see the same pool.
-    numbered = pieces.drop("sequence_id", "offset").withColumn(
-        serial, F.monotonically_increasing_id()
+    stored, n_pieces = counted(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")
+        )
     )
-    stored, n_pieces = counted(numbered)
     n_pools = max(-(-n_pieces // pool_size), 1)
 
-    def place(rows: pa.Table) -> pa.Table:
-        order = np.argsort(rows[serial].to_numpy())
-        lengths = rows["length"].fill_null(0).to_numpy()
+    def place(pool: pa.Table) -> pa.Table:
+        lengths, order = pool["length"].to_numpy(), np.argsort(pool["serial"].to_numpy())
         sequences, offsets = _placements(lengths, order, capacity, steps_per_piece)
-        unplaced = offsets < 0
-        sequence_ids = sequences * n_pools + rows[pool][0].as_py()
-        return (
-            rows.drop_columns([serial, pool])
-            .append_column("sequence_id", pa.array(sequence_ids, mask=unplaced))
-            .append_column("offset", pa.array(offsets, mask=unplaced))
-        )
+        sequence_ids = sequences * n_pools + pool["pool"][0].as_py()
+        placed = (pa.array(values, mask=offsets < 0) for values in (sequence_ids, offsets))
+        return pa.table([pool["piece"], *placed], ["piece", "sequence_id", "offset"])
 
     added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
     return (
-        stored.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(n_pools)))
-        .groupBy(pool)
-        .applyInArrow(place, StructType([*stored.drop(serial).schema, *added]))
+        stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(n_pools)))
+        .withColumn("length", F.zeroifnull("piece.length"))
+        .groupBy("pool")
+        .applyInArrow(place, StructType([stored.schema["piece"], *added]))
+        .select("piece.*", "sequence_id", "offset")
     )
 
 
