@@ -11,10 +11,6 @@ from siteledger.functions.rounding import lakhs, money_ratio, percent, rounded_m
 from siteledger.ledger import Ledger
 from siteledger.operators.labels import with_category, with_project, with_vendor
 from siteledger.operators.relational import sorted_by
-from siteledger.sources.scratch import checkpoint
-
-# Orders shortlisted for each place in a top list, to allow for those with unknown ids.
-SHORTLIST_FACTOR = 10
 
 
 def _punctuality() -> list[Column]:
@@ -112,35 +108,24 @@ def po_status_breakdown(ledger: Ledger) -> DataFrame:
 
 
 def top_pos(ledger: Ledger, n: int = 10) -> DataFrame:
-    """The ``n`` most valuable orders whose project, vendor and category are all known.
-
-    Naming a shortlist of the most valuable orders avoids joining the whole table. Only if unknown
-    ids leave fewer than ``n`` of them are all orders joined.
-    """
-    ranking = [F.desc("total_value_inr"), "po_id"]
-
-    def best_of(orders: DataFrame) -> DataFrame:
-        labelled = with_project(orders, ledger, project="name")
-        labelled = with_vendor(labelled, ledger, vendor="name")
-        labelled = with_category(labelled, ledger, category="name", unit="unit")
-        listed = labelled.select(
-            "po_id",
-            "project",
-            "vendor",
-            "category",
-            "quantity",
-            "unit",
-            "unit_price_inr",
-            "total_value_inr",
-            "on_time",
-            "three_way_match",
-            "status",
-        )
-        return listed.orderBy(*ranking).limit(n)
-
-    shortlist = ledger.orders.orderBy(*ranking).limit(n * SHORTLIST_FACTOR)
-    top = checkpoint(best_of(shortlist))
-    return top if top.count() == n else best_of(ledger.orders)
+    """The ``n`` most valuable orders whose project, vendor and category are all known."""
+    labelled = with_project(ledger.orders, ledger, project="name")
+    labelled = with_vendor(labelled, ledger, vendor="name")
+    labelled = with_category(labelled, ledger, category="name", unit="unit")
+    listed = labelled.select(
+        "po_id",
+        "project",
+        "vendor",
+        "category",
+        "quantity",
+        "unit",
+        "unit_price_inr",
+        "total_value_inr",
+        "on_time",
+        "three_way_match",
+        "status",
+    )
+    return listed.orderBy(F.desc("total_value_inr"), "po_id").limit(n)
 
 
 @sorted_by("-amended_count", "cat_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -65,8 +64,9 @@ def reorder_points(ledger: Ledger, service_level: float = 0.95) -> DataFrame:
 
     The fixed alert threshold ignores that some materials take far longer to arrive than others.
     Here the point is the usage over a normally distributed lead time, with enough safety stock to
-    outlast ``service_level`` of the category's deliveries. Usage and balance are those of the
-    receipts delivered within the policy's usage period.
+    outlast ``service_level`` of the category's deliveries. Usage and balance are the totals of all
+    the pair's counted receipts, however old. If no delivery shows the category's lead time, the
+    point and the advice are null.
     """
     policy = ledger.policy
     safety_factor = NormalDist().inv_cdf(service_level)
@@ -79,17 +79,16 @@ def reorder_points(ledger: Ledger, service_level: float = 0.95) -> DataFrame:
         .groupBy("cat_id")
         .agg(F.ceil(mean + F.sqrt(variance) * safety_factor).alias("safe_lead_days"))
     )
-    recent = F.col("grn_date") > policy.as_of - timedelta(days=policy.usage_days)
     positions = (
-        ledger.stock.filter(recent & F.col("balance_qty").isNotNull())
+        ledger.stock.filter(F.col("balance_qty").isNotNull())
         .groupBy(*SITE_MATERIAL)
         .agg(
             F.sum(rules.daily_usage(policy)).alias("daily_usage"),
             F.sum("balance_qty").alias("balance_qty"),
         )
     )
-    timed = lookup(with_project(positions, ledger), with_category(lead_times, ledger), "cat_id")
-    return timed.selectExpr(
+    known_pairs = with_category(with_project(positions, ledger), ledger)
+    return lookup(known_pairs, lead_times, "cat_id", how="left").selectExpr(
         *SITE_MATERIAL,
         "daily_usage",
         "safe_lead_days",

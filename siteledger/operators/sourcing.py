@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import month_label, month_start, quotient
 from siteledger.ledger import Ledger
 from siteledger.operators.labels import with_category, with_vendor
-from siteledger.operators.relational import sorted_by
+from siteledger.operators.relational import lookup, sorted_by
 
 
 def _purchases(ledger: Ledger) -> DataFrame:
@@ -46,24 +48,34 @@ def supplier_concentration(ledger: Ledger) -> DataFrame:
 
 
 @sorted_by("cat_id", "month")
-def category_price_index(ledger: Ledger) -> DataFrame:
+def category_price_index(
+    ledger: Ledger, max_price_factor: float = 5, max_monthly_factor: float = 2
+) -> DataFrame:
     """A monthly index of the prices paid in each category, starting from 100.
 
     The mean price also moves when business shifts between cheap and dear vendors. This chained
     Fisher index compares each vendor only with itself in the month before, so it shows inflation
     alone. In a month without such a vendor the index stays where it was.
+
+    Chaining would make a keying error permanent, so two things are left out and counted instead:
+    ``screened_orders``, priced over ``max_price_factor`` above or below their category's median,
+    and ``screened_vendors``, whose price rose or fell by over ``max_monthly_factor`` in a month.
     """
+    plausible = F.abs(F.log("unit_price_inr") - F.col("usual_log_price")) <= log(max_price_factor)
     by_month = Window.partitionBy("cat_id", "vendor_id").orderBy("month")
-    before = F.lag(F.struct("month", "units", "spend")).over(by_month)
+    comparable = F.expr("add_months(before.month, 1) = month")
+    change = F.when(comparable, F.expr("abs(ln(spend / units / before.spend * before.units))"))
     paired = (
-        _purchases(ledger)
-        .dropna(subset=["vendor_id", "order_date"])
+        _with_usual_price(_purchases(ledger).dropna(subset=["vendor_id", "order_date"]))
         .groupBy("cat_id", "vendor_id", month_start("order_date").alias("month"))
         .agg(
-            F.sum("quantity").alias("units"), F.sum("total_value_inr").cast("double").alias("spend")
+            F.sum(F.when(plausible, F.col("quantity"))).alias("units"),
+            F.sum(F.when(plausible, F.col("total_value_inr"))).cast("double").alias("spend"),
+            F.count_if(~plausible).alias("screened_orders"),
         )
-        .withColumn("before", before)
-        .withColumn("before", F.expr("if(add_months(before.month, 1) = month, before, NULL)"))
+        .withColumn("before", F.lag(F.struct("month", "units", "spend")).over(by_month))
+        .withColumn("jumped", change > log(max_monthly_factor))
+        .withColumn("before", F.when(~F.col("jumped"), F.col("before")))
     )
     at_old_quantities = F.expr("sum(spend / units * before.units) / sum(before.spend)")
     at_new_quantities = F.expr(
@@ -71,9 +83,18 @@ def category_price_index(ledger: Ledger) -> DataFrame:
     )
     links = paired.groupBy("cat_id", "month").agg(
         F.count("before").alias("matched_vendors"),
+        F.count_if("jumped").alias("screened_vendors"),
+        F.sum("screened_orders").alias("screened_orders"),
         F.sqrt(at_old_quantities * at_new_quantities).alias("price_ratio"),
     )
     drift = F.sum(F.log("price_ratio")).over(Window.partitionBy("cat_id").orderBy("month"))
     return links.withColumns(
         {"price_index": F.exp(F.zeroifnull(drift)) * 100, "month": month_label("month")}
     )
+
+
+def _with_usual_price(purchases: DataFrame) -> DataFrame:
+    """Add the median log price of the category. A grid of tenths bounds the values to be kept."""
+    median = F.median(F.floor(F.log("unit_price_inr") * 10)) / 10
+    usual = purchases.groupBy("cat_id").agg(median.alias("usual_log_price"))
+    return lookup(purchases, usual, "cat_id")

@@ -10,6 +10,7 @@ from siteledger import Policy, Targets, derive_ledger
 from siteledger.operators import (
     commitments,
     extracts,
+    inventory,
     kpis,
     orders,
     pricing,
@@ -171,6 +172,55 @@ def test_the_price_index_ignores_a_shift_to_a_dearer_vendor(ledger_of):
     assert [row.price_index for row in index.collect()] == pytest.approx([100, 100, 110])
 
 
+def test_keying_errors_are_counted_and_do_not_move_the_price_index(ledger_of):
+    steady = [(month, by, 10, 100) for month in (1, 2, 3) for by in ("V1", "V2")]
+    slips = [(2, "V1", 5000, 1000), (2, "V3", 10, 100), (3, "V3", 900, 300)]
+    rows = [
+        order(f"PO{at}", order_date=f"2025-0{month}-05", vendor_id=by)
+        | {"quantity": units, "unit_price_inr": price}
+        for at, (month, by, units, price) in enumerate(steady + slips)
+    ]
+    index = sourcing.category_price_index(ledger_of(**master_data(), raw_orders=rows))
+    assert by_key(index, "month", "price_index", "screened_orders", "screened_vendors") == {
+        "2025-01": (100, 0, 0),
+        "2025-02": (100, 1, 0),
+        "2025-03": (100, 0, 1),
+    }
+
+
+def test_the_price_index_of_the_large_sample_stays_plausible(spark, data_dir):
+    index = sourcing.category_price_index(derive_ledger(spark, str(data_dir / "sf0.1")))
+    assert all(90 < row.price_index < 115 for row in index.collect())
+
+
+def test_reorder_points_count_all_stock_however_long_ago_it_came(ledger_of):
+    rows = [
+        order("old", order_date="2025-03-21", actual_date="2025-03-31"),
+        order("new", order_date="2025-04-10", actual_date="2025-04-20"),
+        order("only old", project_id="P2"),
+        order("no lead time", cat_id="C2", order_date=None),
+    ]
+    counts = [count(1, "old", 10_000), count(2, "new", 95, 90), count(3, "only old", 63, 60)]
+    ledger = ledger_of(
+        projects=[project("P1"), project("P2")],
+        material_categories=[category("C1"), category("C2")],
+        raw_orders=rows,
+        stock_counts=[*counts, count(4, "no lead time")],
+    )
+    assert sorted(replenishment.reorder_points(ledger).collect()) == [
+        ("P1", "C1", 4, 10, 40, 10_005, False),
+        ("P1", "C2", 1, None, None, 10, None),
+        ("P2", "C1", 2, 10, 20, 3, True),
+    ]
+
+
+def test_reorder_points_cover_every_pair_with_its_whole_balance(spark, sample_dir):
+    ledger, balances = derive_ledger(spark, sample_dir), ("project_id", "cat_id", "balance_qty")
+    flows = inventory.inventory_flow_summary(ledger).select(*balances).dropna()
+    points = replenishment.reorder_points(ledger).select(*balances)
+    assert sorted(points.collect()) == sorted(flows.collect())
+
+
 def test_kpis_follow_the_targets_and_stated_values_of_the_policy(spark, inputs_of):
     rows = [order("A"), order("B", actual_date=None, amended=1)]
     folder = inputs_of(**master_data(), raw_orders=rows)
