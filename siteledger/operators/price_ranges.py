@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import rules
-from siteledger.functions.columns import month_label, month_start, named, quotient
+from siteledger.functions.columns import PRICE, month_label, month_start, named, quotient
 from siteledger.ledger import Ledger
 from siteledger.operators.derive import distinct_quotes
 from siteledger.operators.labels import with_category
@@ -76,12 +76,16 @@ def approx_price_quartiles(
 ) -> DataFrame:
     """Price quartiles per category, by month and for ``all`` time, from fixed-size sketches.
 
-    Each quartile is a quoted price whose rank is off by at most ``rank_error`` of the group.
+    Each quartile is a quoted price whose rank is off by about ``rank_error`` of the group at most.
+    The KLL sketch holds whole paise, since a double cannot tell all prices apart.
     """
     priced = distinct_quotes(raw_quotes.filter("quoted_price_inr IS NOT NULL"))
     quotes = known(known(priced, vendors, "vendor_id"), categories, "cat_id")
     price = F.col("quoted_price_inr")
-    estimates = F.percentile_approx(price, list(QUARTILES.values()), round(1 / rank_error))
+    # With k entries per level, 99 in 100 ranks are within 3 / k.
+    sketch = F.kll_sketch_agg_bigint((price * 100).cast("bigint"), round(3 / rank_error))
+    paise = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUARTILES.values())))
+    estimates = F.transform(paise, lambda each: (each.cast("decimal(18,0)") / 100).cast(PRICE))
     sketched = (
         quotes.withColumn("month", month_start(F.to_date("quoted_at")))
         .groupingSets([["cat_id", "month"], ["cat_id"]], "cat_id", "month")

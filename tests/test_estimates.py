@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 
 from siteledger import derive_ledger
 from siteledger.operators import projects, queries
-from tests.building import benchmark, category, quote
+from tests.building import benchmark, category, master_data, quote
 from tests.comparing import assert_same_rows, by_key, fetch
 
 INPUTS = ["sample_dir", "awkward_dir", "empty_dir"]
@@ -42,6 +43,13 @@ def test_quartile_estimates_are_quoted_prices_of_nearly_the_right_rank(shuffling
             assert sum(price <= estimate for price in prices) >= (share - 0.01) * size
 
 
+@pytest.mark.parametrize("price", ["99999999999999.99", "9999999999999999.99", "-0.01"])
+def test_quartiles_of_a_lone_extreme_price_are_that_price(spark, inputs_of, price):
+    folder = inputs_of(**master_data(), raw_quotes=[quote("Q", price)])
+    rows = queries.approx_price_quartiles(spark, folder).collect()
+    assert {value for row in rows for value in row[3:]} == {Decimal(price)}
+
+
 def test_active_vendor_estimates_are_close(spark, input_dir):
     exact = fetch(
         input_dir,
