@@ -1,6 +1,6 @@
 """Procurement, vendor and inventory analytics on Apache Spark."""
 
-from siteledger.ledger import DerivedLedger, Ledger, derive_ledger
+from siteledger.ledger import DerivedLedger, Ledger, derive_ledger, load_tables, open_ledger
 from siteledger.policy import Policy, Targets, Weights
 from siteledger.session import build_session
 from siteledger.sources.schemas import STORE_SCHEMAS
@@ -16,5 +16,7 @@ __all__ = [
     "Weights",
     "build_session",
     "derive_ledger",
+    "load_tables",
+    "open_ledger",
     "read_inputs",
 ]

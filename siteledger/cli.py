@@ -8,9 +8,11 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger.ledger import load_tables
 from siteledger.models import demand, fair_price, order_outcomes, punctuality, segments
 from siteledger.operators import queries
 from siteledger.plans import (
@@ -37,7 +39,9 @@ MODEL_MODULES = (order_outcomes, fair_price, demand, segments, punctuality)
 CONVERTERS = {
     "date": date.fromisoformat,
     "int": int,
+    "int | None": int,
     "float": float,
+    "Decimal": Decimal,
     "Collection[int]": lambda text: [int(item) for item in text.split(",")],
     "Mapping[str, Any]": json.loads,
     "str": str,
@@ -67,7 +71,10 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=description.splitlines()[0], description=description
         )
         command.set_defaults(function=function)
-        command.add_argument("input_dir", help="the folder that holds the input tables")
+        command.add_argument("input_dir", help="a folder of input tables, or a built store")
+        command.add_argument(
+            "--from-store", action="store_true", help="refuse a folder without a complete store"
+        )
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             if parameter.annotation in CONVERTERS:
                 command.add_argument(
@@ -86,7 +93,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("siteledger").setLevel(logging.INFO)
 
-    result = function(SparkSession.getActiveSession() or build_session(), **options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.pop("from_store"):
+        load_tables(spark, options["input_dir"])
+    result = function(spark, **options)
     if save_to:
         result = write_table(result, save_to)
     result.show(rows, truncate=40)

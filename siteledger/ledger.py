@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 from threading import Lock
 
@@ -12,6 +14,7 @@ from siteledger.operators.relational import lookup
 from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.schemas import STORE_SCHEMAS
 from siteledger.sources.scratch import materialize
+from siteledger.sources.store_folder import StoreFolder
 from siteledger.sources.tables import TableFolder, read_inputs
 
 LEDGER_INPUTS = (
@@ -29,7 +32,7 @@ RECEIPT_ID_PREFIX = "INV"
 
 
 class Ledger:
-    """The seven tables, taken from the attributes of ``tables``, and five working views of them.
+    """The seven tables, taken from the attributes of ``tables``, and six working views of them.
 
     Reports ask for the narrowest view that serves them. Over stored tables that makes no
     difference, but a ``DerivedLedger`` can then leave out the work behind the other columns.
@@ -89,12 +92,25 @@ class Ledger:
         """Inventory without its unit and its receipt numbers, which take a global sort."""
         return self.inventory.drop("inv_id", "unit")
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """Goods receipts as they were delivered, without anything that a count says of them."""
+        return self.stock.select("po_id", "cat_id", "project_id", "grn_date", "received_qty")
+
     @cached_property
     def vendor_business(self) -> DataFrame:
         """Scorecards with ``po_count``, ``on_time_pos`` and ``spend_inr``, null without orders."""
         totals = derive.vendor_order_totals(self.orders)
         return self.vendor_scorecards.join(totals, "vendor_id", "left")
 
+    def for_reports(self) -> Ledger:
+        """This ledger, readied for a run of many reports. Stored tables need no readying."""
+        return self
+
+    def for_extracts(self) -> Ledger:
+        """This ledger, readied for extracts, which read whole rows and some of them twice."""
+        return self
+
 
 class DerivedLedger(Ledger):
     """A ledger worked out on demand. Here ``tables`` holds the raw facts and master data."""
@@ -124,15 +140,18 @@ class DerivedLedger(Ledger):
     def vendor_quotes(self) -> DataFrame:
         return self._screened_quotes("inner")
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return derive.goods_receipts(self.tables.raw_orders, self.policy)
+
     @cached_property
     def stock(self) -> DataFrame:
-        return self._counted(derive.goods_receipts(self.tables.raw_orders, self.policy))
+        return self._counted(self.receipts)
 
     @cached_property
     def inventory(self) -> DataFrame:
         """The one table whose first use runs a job: numbering sorts the receipts."""
-        receipts = derive.goods_receipts(self.tables.raw_orders, self.policy)
-        numbered = derive.assign_ids(receipts, "inv_id", ["po_id"], RECEIPT_ID_PREFIX)
+        numbered = derive.assign_ids(self.receipts, "inv_id", ["po_id"], RECEIPT_ID_PREFIX)
         stock = derive.with_unit(self._counted(numbered), self.material_categories)
         return stock.select(*STORE_SCHEMAS["inventory"])
 
@@ -146,6 +165,15 @@ class DerivedLedger(Ledger):
     def vendor_scorecards(self) -> DataFrame:
         return self.vendor_business.select(*STORE_SCHEMAS["vendor_scorecards"])
 
+    def for_reports(self) -> Ledger:
+        # All reports are to see the same state of the input files.
+        self.tables.open_now(LEDGER_INPUTS)
+        return PinnedLedger(self, whole_rows=False)
+
+    def for_extracts(self) -> Ledger:
+        self.tables.open_now(LEDGER_INPUTS)
+        return PinnedLedger(self, whole_rows=True)
+
     def _screened_quotes(self, vendor_join: str) -> DataFrame:
         benchmarks = self.tables.price_benchmarks
         quotes = derive.quote_compliance(self.quotes, self.vendors, vendor_join)
@@ -158,16 +186,17 @@ class DerivedLedger(Ledger):
 
 
 class PinnedLedger(Ledger):
-    """Another ledger, readied for a run of many reports: whatever takes a shuffle is computed once.
+    """Another ledger, of which whatever takes a shuffle is computed once.
 
     Each costly view is written to scratch on first use, so reports may be built from many threads.
-    Quotations leave out their payment terms, which are long and which no report reads.
+    Without ``whole_rows`` it spares what only extracts read: payment terms and receipt numbers.
     """
 
-    def __init__(self, ledger: Ledger) -> None:
+    def __init__(self, ledger: Ledger, whole_rows: bool) -> None:
         super().__init__(ledger, ledger.policy)
+        self.whole_rows = whole_rows
         self._pinned: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in ("vendor_quotations", "stock", "vendor_business")}
+        self._locks = {name: Lock() for name in ("quotations", "inventory", "stock", "business")}
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -175,24 +204,29 @@ class PinnedLedger(Ledger):
 
     @cached_property
     def vendor_quotations(self) -> DataFrame:
-        return self._pin("vendor_quotations")
+        unread = [] if self.whole_rows else ["payment_terms"]
+        return self._pin("quotations", lambda: self.tables.vendor_quotations.drop(*unread))
+
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return self._pin("inventory", lambda: self.tables.inventory)
 
     @cached_property
     def stock(self) -> DataFrame:
-        return self._pin("stock")
+        return super().stock if self.whole_rows else self._pin("stock", lambda: self.tables.stock)
 
     @cached_property
     def vendor_business(self) -> DataFrame:
-        return self._pin("vendor_business")
+        return self._pin("business", lambda: self.tables.vendor_business)
 
     @cached_property
     def vendor_scorecards(self) -> DataFrame:
         return self.vendor_business.select(*STORE_SCHEMAS["vendor_scorecards"])
 
-    def _pin(self, name: str) -> DataFrame:
+    def _pin(self, name: str, view: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._pinned:
-                self._pinned[name] = materialize(getattr(self.tables, name).drop("payment_terms"))
+                self._pinned[name] = materialize(view())
             return self._pinned[name]
 
 
@@ -203,9 +237,13 @@ def derive_ledger(
     return DerivedLedger(read_inputs(spark, input_dir), policy)
 
 
-def pin_ledger(
-    spark: SparkSession, input_dir: str, policy: Policy = DEFAULT_POLICY
-) -> PinnedLedger:
-    """The ledger for a run of many reports, all of which see the same state of the input files."""
-    inputs = read_inputs(spark, input_dir).open_now(LEDGER_INPUTS)
-    return PinnedLedger(DerivedLedger(inputs, policy))
+def load_tables(spark: SparkSession, store_dir: str, policy: Policy = DEFAULT_POLICY) -> Ledger:
+    """The ledger over a complete store, as of the date that the store was built for."""
+    tables, as_of = StoreFolder(spark, store_dir).published()
+    return Ledger(tables, replace(policy, as_of=as_of))
+
+
+def open_ledger(spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> Ledger:
+    """The ledger over a folder that holds either a store or raw inputs."""
+    read = load_tables if StoreFolder(spark, folder).exists() else derive_ledger
+    return read(spark, folder, policy)

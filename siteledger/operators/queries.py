@@ -1,13 +1,14 @@
-"""Every operator as a query over a folder of raw inputs, under the default policy.
+"""Every operator as a query over a folder, under the default policy.
 
-For other parameters, another policy or a stored ledger, call the operator itself.
+The folder holds raw inputs or a store. Queries that call ``read_inputs`` or ``derive_ledger`` need
+something that a store does not keep. For other parameters or another policy, call the operator.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.ledger import RECEIPT_ID_PREFIX, derive_ledger
+from siteledger.ledger import RECEIPT_ID_PREFIX, derive_ledger, open_ledger
 from siteledger.operators import (
     commitments,
     derive,
@@ -33,22 +34,22 @@ from siteledger.sources.tables import read_inputs
 
 def build_purchase_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every order with its promised date, on-time flag, unit, value and status."""
-    return derive_ledger(spark, input_dir).purchase_orders
+    return open_ledger(spark, input_dir).purchase_orders
 
 
 def build_vendor_quotations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every quote once, with its tax compliance, saving against the benchmark and selection."""
-    return derive_ledger(spark, input_dir).vendor_quotations
+    return open_ledger(spark, input_dir).vendor_quotations
 
 
 def build_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """Numbered goods receipts, reconciled with stock counts, with days of cover and alerts."""
-    return derive_ledger(spark, input_dir).inventory
+    return open_ledger(spark, input_dir).inventory
 
 
 def build_vendor_scorecards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every vendor's delivery record, weighted composite score and tier."""
-    return derive_ledger(spark, input_dir).vendor_scorecards
+    return open_ledger(spark, input_dir).vendor_scorecards
 
 
 # Single derivation steps, for tracing how a figure came about
@@ -62,7 +63,7 @@ def po_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def po_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order's unit and exact value."""
-    valued = derive_ledger(spark, input_dir).purchase_orders
+    valued = open_ledger(spark, input_dir).purchase_orders
     return valued.select("po_id", "unit", "total_value_inr")
 
 
@@ -76,7 +77,7 @@ def quote_benchmark_saving(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quote_selection(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each quote is tax compliant, and close enough to the target price to be selected."""
-    quotations = derive_ledger(spark, input_dir).vendor_quotations
+    quotations = open_ledger(spark, input_dir).vendor_quotations
     return quotations.select("quote_id", "gst_compliant", "selected")
 
 
@@ -105,20 +106,20 @@ def days_of_cover(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def vendor_delivery_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's number of orders, on-time rate and delivery score."""
-    scorecards = derive_ledger(spark, input_dir).vendor_scorecards
+    scorecards = open_ledger(spark, input_dir).vendor_scorecards
     return scorecards.select("vendor_id", "total_pos", "on_time_rate", "delivery_score")
 
 
 def vendor_composite_score(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's composite score beside the terms that go into it."""
     terms = ("price_score", "delivery_score", "quality_score", "responsiveness", "gstin_verified")
-    scorecards = derive_ledger(spark, input_dir).vendor_scorecards
+    scorecards = open_ledger(spark, input_dir).vendor_scorecards
     return scorecards.select("vendor_id", *terms, "composite_score")
 
 
 def vendor_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tier that each vendor's composite score earns."""
-    scorecards = derive_ledger(spark, input_dir).vendor_scorecards
+    scorecards = open_ledger(spark, input_dir).vendor_scorecards
     return scorecards.select("vendor_id", "composite_score", "status")
 
 
@@ -127,27 +128,27 @@ def vendor_tier(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def on_time_overall(spark: SparkSession, input_dir: str) -> DataFrame:
     """The on-time delivery rate over all orders."""
-    return orders.on_time_overall(derive_ledger(spark, input_dir))
+    return orders.on_time_overall(open_ledger(spark, input_dir))
 
 
 def on_time_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each material category's on-time rate beside its target."""
-    return orders.on_time_by_category(derive_ledger(spark, input_dir))
+    return orders.on_time_by_category(open_ledger(spark, input_dir))
 
 
 def on_time_by_project(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which projects get their materials on time."""
-    return orders.on_time_by_project(derive_ledger(spark, input_dir))
+    return orders.on_time_by_project(open_ledger(spark, input_dir))
 
 
 def lead_time_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """Promised against actual lead times per material category."""
-    return orders.lead_time_by_category(derive_ledger(spark, input_dir))
+    return orders.lead_time_by_category(open_ledger(spark, input_dir))
 
 
 def monthly_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number and value of the orders raised each month."""
-    return orders.monthly_activity(derive_ledger(spark, input_dir))
+    return orders.monthly_activity(open_ledger(spark, input_dir))
 
 
 def monthly_activity_lakhs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def monthly_activity_lakhs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def po_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Punctuality, three-way match, amendments, lead time and spend in one row."""
-    return orders.po_summary(derive_ledger(spark, input_dir))
+    return orders.po_summary(open_ledger(spark, input_dir))
 
 
 def po_summary_lakhs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -174,37 +175,37 @@ def po_summary_lakhs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def po_status_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order count and value, split into open and closed."""
-    return orders.po_status_breakdown(derive_ledger(spark, input_dir))
+    return orders.po_status_breakdown(open_ledger(spark, input_dir))
 
 
 def top_pos(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten orders of highest value."""
-    return orders.top_pos(derive_ledger(spark, input_dir))
+    return orders.top_pos(open_ledger(spark, input_dir))
 
 
 def amendments_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """In which categories orders get amended, and how large those orders are."""
-    return orders.amendments_by_category(derive_ledger(spark, input_dir))
+    return orders.amendments_by_category(open_ledger(spark, input_dir))
 
 
 def delay_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delivery delay by order date and delivery status."""
-    return orders.delay_timeline(derive_ledger(spark, input_dir))
+    return orders.delay_timeline(open_ledger(spark, input_dir))
 
 
 def overdue_order_ageing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's open orders by how long they are overdue."""
-    return commitments.overdue_order_ageing(derive_ledger(spark, input_dir))
+    return commitments.overdue_order_ageing(open_ledger(spark, input_dir))
 
 
 def delivery_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """The chance that an order has arrived within so many days, allowing for open orders."""
-    return commitments.delivery_curve(derive_ledger(spark, input_dir))
+    return commitments.delivery_curve(open_ledger(spark, input_dir))
 
 
 def daily_open_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The orders that were open or overdue on each day, per category."""
-    return commitments.daily_open_commitments(derive_ledger(spark, input_dir))
+    return commitments.daily_open_commitments(open_ledger(spark, input_dir))
 
 
 # Prices
@@ -212,32 +213,32 @@ def daily_open_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_spread(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each category's range of quotes, and what its cheapest selected quote saves."""
-    return pricing.price_spread(derive_ledger(spark, input_dir))
+    return pricing.price_spread(open_ledger(spark, input_dir))
 
 
 def saving_bands(spark: SparkSession, input_dir: str) -> DataFrame:
     """The categories with a strong saving, and the mean saving across categories."""
-    return pricing.saving_bands(derive_ledger(spark, input_dir))
+    return pricing.saving_bands(open_ledger(spark, input_dir))
 
 
 def mean_category_saving(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean saving across categories, as a single figure."""
-    return pricing.mean_category_saving(derive_ledger(spark, input_dir))
+    return pricing.mean_category_saving(open_ledger(spark, input_dir))
 
 
 def vendor_quote_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's quotes and selections per category, with mean price and quality."""
-    return pricing.vendor_quote_stats(derive_ledger(spark, input_dir))
+    return pricing.vendor_quote_stats(open_ledger(spark, input_dir))
 
 
 def vendor_quote_saving(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each vendor's quotes lie below the benchmark midpoint on average."""
-    return pricing.vendor_quote_saving(derive_ledger(spark, input_dir))
+    return pricing.vendor_quote_saving(open_ledger(spark, input_dir))
 
 
 def benchmark_saving(spark: SparkSession, input_dir: str) -> DataFrame:
     """Actual spend per category against the same quantities at the mean quoted price."""
-    return pricing.benchmark_saving(derive_ledger(spark, input_dir))
+    return pricing.benchmark_saving(open_ledger(spark, input_dir))
 
 
 def order_price_vs_last_quote(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def order_price_vs_last_quote(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact box-plot figures of quoted prices per category and selection status."""
-    return price_ranges.price_distribution(derive_ledger(spark, input_dir))
+    return price_ranges.price_distribution(open_ledger(spark, input_dir))
 
 
 def approx_price_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def quote_frontier(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def inventory_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often booked stock equals what was received, and the number of alerts."""
-    return inventory.inventory_accuracy(derive_ledger(spark, input_dir))
+    return inventory.inventory_accuracy(open_ledger(spark, input_dir))
 
 
 def inventory_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -291,33 +292,33 @@ def inventory_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def inventory_accuracy_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stock accuracy and alerts per category."""
-    return inventory.inventory_accuracy_by_category(derive_ledger(spark, input_dir))
+    return inventory.inventory_accuracy_by_category(open_ledger(spark, input_dir))
 
 
 def accuracy_bands(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each category's traffic light for stock accuracy."""
-    rated = inventory.inventory_accuracy_by_category.unsorted(derive_ledger(spark, input_dir))
+    rated = inventory.inventory_accuracy_by_category.unsorted(open_ledger(spark, input_dir))
     return rated.select("cat_id", "material_category", "accuracy_pct", "band")
 
 
 def inventory_flow_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Received, issued and remaining stock per project and category."""
-    return inventory.inventory_flow_summary(derive_ledger(spark, input_dir))
+    return inventory.inventory_flow_summary(open_ledger(spark, input_dir))
 
 
 def replenishment_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The receipts whose stock is about to run out."""
-    return inventory.replenishment_alerts(derive_ledger(spark, input_dir))
+    return inventory.replenishment_alerts(open_ledger(spark, input_dir))
 
 
 def project_stock_flow(spark: SparkSession, input_dir: str) -> DataFrame:
     """Received, issued and balance totals per project."""
-    return inventory.project_stock_flow(derive_ledger(spark, input_dir))
+    return inventory.project_stock_flow(open_ledger(spark, input_dir))
 
 
 def stock_health_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Receipts in each stock health band, per project and category."""
-    return inventory.stock_health_matrix(derive_ledger(spark, input_dir))
+    return inventory.stock_health_matrix(open_ledger(spark, input_dir))
 
 
 def reorder_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -328,22 +329,22 @@ def reorder_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def reorder_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stock level at which each project should reorder, given how long deliveries take."""
-    return replenishment.reorder_points(derive_ledger(spark, input_dir))
+    return replenishment.reorder_points(open_ledger(spark, input_dir))
 
 
 def stock_transfer_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Transfers from projects with surplus to short ones in the same state."""
-    return replenishment.stock_transfer_plan(derive_ledger(spark, input_dir))
+    return replenishment.stock_transfer_plan(open_ledger(spark, input_dir))
 
 
 def project_health_board(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each project's spend, punctuality and stock position, with the targets it misses."""
-    return projects.project_health_board(derive_ledger(spark, input_dir))
+    return projects.project_health_board(open_ledger(spark, input_dir))
 
 
 def stock_audit_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     """A repeatable random sample of every project's receipts, for a physical audit."""
-    return projects.stock_audit_sample(derive_ledger(spark, input_dir))
+    return projects.stock_audit_sample(open_ledger(spark, input_dir))
 
 
 # Vendors
@@ -351,7 +352,7 @@ def stock_audit_sample(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def vendor_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """All vendors by composite score, with the scores behind it."""
-    return vendors.vendor_scorecard(derive_ledger(spark, input_dir))
+    return vendors.vendor_scorecard(open_ledger(spark, input_dir))
 
 
 def vendor_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -363,32 +364,32 @@ def vendor_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def vendors_under_review(spark: SparkSession, input_dir: str) -> DataFrame:
     """The vendors flagged for review, weakest first."""
-    return vendors.vendors_under_review(derive_ledger(spark, input_dir))
+    return vendors.vendors_under_review(open_ledger(spark, input_dir))
 
 
 def best_vendor_per_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """The top-scoring vendors of each category, ties included."""
-    return vendors.best_vendor_per_category(derive_ledger(spark, input_dir))
+    return vendors.best_vendor_per_category(open_ledger(spark, input_dir))
 
 
 def vendor_score_vs_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's score beside the money spent with it."""
-    return vendors.vendor_score_vs_spend(derive_ledger(spark, input_dir))
+    return vendors.vendor_score_vs_spend(open_ledger(spark, input_dir))
 
 
 def vendor_tier_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The number of vendors in each tier."""
-    return vendors.vendor_tier_counts(derive_ledger(spark, input_dir))
+    return vendors.vendor_tier_counts(open_ledger(spark, input_dir))
 
 
 def vendor_score_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delivery, quality and price scores per vendor, for a heat map."""
-    return vendors.vendor_score_matrix(derive_ledger(spark, input_dir))
+    return vendors.vendor_score_matrix(open_ledger(spark, input_dir))
 
 
 def scorecard_reweighting(spark: SparkSession, input_dir: str) -> DataFrame:
     """How scores, tiers and ranks move under other scorecard weights."""
-    return vendors.scorecard_reweighting(derive_ledger(spark, input_dir))
+    return vendors.scorecard_reweighting(open_ledger(spark, input_dir))
 
 
 def vendor_tier_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -399,17 +400,17 @@ def vendor_tier_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def vendor_rolling_on_time(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every order, how punctual its vendor had been in the 90 days before."""
-    return vendor_history.vendor_rolling_on_time(derive_ledger(spark, input_dir))
+    return vendor_history.vendor_rolling_on_time(open_ledger(spark, input_dir))
 
 
 def vendor_lead_time_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's typical and worst-case lead time per category."""
-    return vendor_history.vendor_lead_time_percentiles(derive_ledger(spark, input_dir))
+    return vendor_history.vendor_lead_time_percentiles(open_ledger(spark, input_dir))
 
 
 def vendor_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The vendor registrations that belong to one firm, with the firm's true spend."""
-    return identity.vendor_identity_groups(derive_ledger(spark, input_dir))
+    return identity.vendor_identity_groups(open_ledger(spark, input_dir))
 
 
 # Spend
@@ -417,32 +418,32 @@ def vendor_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def spend_by_vendor_tier(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each category's spend goes to each vendor tier."""
-    return spend.spend_by_vendor_tier(derive_ledger(spark, input_dir))
+    return spend.spend_by_vendor_tier(open_ledger(spark, input_dir))
 
 
 def vendor_spend_abc(spark: SparkSession, input_dir: str) -> DataFrame:
     """All vendors ranked by spend and classed A, B or C."""
-    return spend.vendor_spend_abc(derive_ledger(spark, input_dir))
+    return spend.vendor_spend_abc(open_ledger(spark, input_dir))
 
 
 def supplier_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each category's spend depends on a few vendors."""
-    return sourcing.supplier_concentration(derive_ledger(spark, input_dir))
+    return sourcing.supplier_concentration(open_ledger(spark, input_dir))
 
 
 def category_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """A monthly index of the prices paid per category, free of shifts between vendors."""
-    return sourcing.category_price_index(derive_ledger(spark, input_dir))
+    return sourcing.category_price_index(open_ledger(spark, input_dir))
 
 
 def split_order_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Runs of small orders to one vendor that together reach the high-value threshold."""
-    return spend.split_order_runs(derive_ledger(spark, input_dir))
+    return spend.split_order_runs(open_ledger(spark, input_dir))
 
 
 def approx_active_vendors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated numbers of active vendors and projects per category and period."""
-    return spend.approx_active_vendors(derive_ledger(spark, input_dir))
+    return spend.approx_active_vendors(open_ledger(spark, input_dir))
 
 
 # Executive KPIs
@@ -450,14 +451,14 @@ def approx_active_vendors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Six headline KPIs against their targets, as display text."""
-    return kpis.executive_kpis(derive_ledger(spark, input_dir))
+    return kpis.executive_kpis(open_ledger(spark, input_dir))
 
 
 def kpi_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """Seven live KPIs beside their targets and published figures."""
-    return kpis.kpi_comparison(derive_ledger(spark, input_dir))
+    return kpis.kpi_comparison(open_ledger(spark, input_dir))
 
 
 def po_kpis_vs_target(spark: SparkSession, input_dir: str) -> DataFrame:
     """The on-time, match and amendment rates beside their targets."""
-    return kpis.po_kpis_vs_target(derive_ledger(spark, input_dir))
+    return kpis.po_kpis_vs_target(open_ledger(spark, input_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
-from siteledger.ledger import Ledger, pin_ledger
+from siteledger.ledger import Ledger, open_ledger
 from siteledger.operators import inventory, kpis, orders, pricing, vendors
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import literal_table, measured, write_table
@@ -53,8 +53,8 @@ def run_analysis_script(
     output_dir: str | None = None,
     sections: Collection[int] = SECTIONS,
 ) -> DataFrame:
-    """Run the chosen sections over raw inputs, and return each statement's number of rows."""
-    ledger = pin_ledger(spark, input_dir)
+    """Run the chosen sections over raw inputs or a store, and return each statement's row count."""
+    ledger = open_ledger(spark, input_dir).for_reports()
     return write_analysis(ledger, output_dir or fresh_folder(spark, "analysis"), sections)
 
 

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.ledger import Ledger, derive_ledger
+from siteledger.ledger import Ledger, derive_ledger, load_tables
 from siteledger.operators.changes import LOADED, line_outcomes, merge_changes, winning_changes
 from siteledger.operators.kpis import kpi_summary
 from siteledger.plans.order_book import QUARANTINE_SCHEMA
-from siteledger.plans.store import load_tables, rebuild_store
+from siteledger.plans.store import rebuild_store
 from siteledger.policy import CLOSING_DATE, REPORTING_DATE, Policy
 from siteledger.sources.schemas import ORDER_COLUMNS
 from siteledger.sources.scratch import fresh_folder, materialize

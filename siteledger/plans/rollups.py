@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import month_label, month_start
-from siteledger.ledger import DerivedLedger, derive_ledger
+from siteledger.ledger import DerivedLedger, open_ledger
 from siteledger.operators.changes import merge_changes, winning_changes
 from siteledger.operators.extracts import monthly_trend
 from siteledger.operators.spend import spend_cube
 from siteledger.sources.files import exists, read_status, write_status
 from siteledger.sources.scratch import fresh_folder, materialize
-from siteledger.sources.tables import TableFolder, measured, read_inputs, write_table
+from siteledger.sources.tables import TableFolder, measured, read_inputs, write_no_rows, write_table
 
 # Spark's folder name for a null partition value, which here is the month of undated orders.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -22,7 +22,7 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 def spend_drilldown(spark: SparkSession, input_dir: str, table_dir: str | None = None) -> DataFrame:
     """Store spend and punctuality for every combination of month, state and category."""
-    cube = spend_cube(derive_ledger(spark, input_dir))
+    cube = spend_cube(open_ledger(spark, input_dir))
     return write_table(cube, table_dir or fresh_folder(spark, "drilldown"))
 
 
@@ -86,11 +86,11 @@ def _ordered_in(months: Collection[str]) -> Column:
 
 
 def _replace_months(trend: DataFrame, trend_dir: str, months: Collection[str]) -> None:
-    """Overwrite just these months' folders. One that has no rows any more is left holding none."""
+    """Overwrite just these months' folders. One that has no rows any more keeps no data file."""
     rows, seen = measured(trend, months=F.collect_set(_folder(F.col("year_month"))))
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(trend_dir, mode="overwrite", partitionBy="year_month")
     for month in set(months) - set(seen.get["months"]):
         folder = f"{trend_dir}/year_month={month}"
         if exists(trend.sparkSession, folder):
-            trend.drop("year_month").limit(0).write.parquet(folder, mode="overwrite")
+            write_no_rows(trend.sparkSession, folder)

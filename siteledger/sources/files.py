@@ -7,8 +7,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from siteledger.concurrency import run_each
-
 
 class Footprint(NamedTuple):
     """Enough about a file or folder to notice that it has changed."""
@@ -42,17 +40,14 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
 
 
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give freshly written pieces the extension that other tools recognise them by."""
+    """Give a few freshly written files the extension that other tools recognise them by."""
     file_system, location = locate(spark, folder)
-
-    def rename(path: str) -> None:
-        (_, source), (_, target) = locate(spark, path), locate(spark, path.removesuffix(old) + new)
-        if not file_system.rename(source, target):
+    for entry in file_system.listStatus(location):
+        path = entry.getPath().toString()
+        _, target = locate(spark, path.removesuffix(old) + new)
+        if path.endswith(old) and not file_system.rename(entry.getPath(), target):
             raise OSError(f"could not rename {path}")
 
-    paths = [entry.getPath().toString() for entry in file_system.listStatus(location)]
-    run_each(spark, rename, [path for path in paths if path.endswith(old)])
-
 
 def read_status(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The record last written by ``write_status``, or None if there is none."""
@@ -75,7 +70,7 @@ def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(json.dumps(record, default=str).encode())
     finally:
         stream.close()
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from posixpath import normpath
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ from siteledger.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has made for scratch tables. No others are ever removed.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
@@ -47,10 +51,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = write_table(frame, own_folder)
     file_system, location = locate(frame.sparkSession, own_folder)
     file_system.deleteOnExit(location)
+    _OWN_FOLDERS[stored] = own_folder
     return stored
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and keep its partitions, and so its sort order, as they are."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def discard(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it again."""
+    file_system, location = locate(stored.sparkSession, _OWN_FOLDERS.pop(stored))
+    file_system.delete(location, True)

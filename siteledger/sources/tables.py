@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import named
+from siteledger.sources.files import footprint
 from siteledger.sources.schemas import INPUT_SCHEMAS, Schema, ddl
 
 # CSV as RFC 4180 has it. With a null marker that text never holds, only an empty field is null and
@@ -46,6 +47,10 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
+    def state_of(self, name: str) -> str:
+        """A text that changes whenever the table's files do."""
+        return json.dumps([self.path(name), *footprint(self.spark, self.path(name))])
+
     def open_now(self, names: Iterable[str]) -> TableFolder:
         """List these tables' files at once. Files that arrive later stay out of every result."""
         for name in names:
@@ -72,6 +77,12 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def write_no_rows(spark: SparkSession, path: str) -> None:
+    """Replace the output at ``path``, whatever its format, by one without rows or data files."""
+    # A partitioned write has a file only for each value that occurs.
+    spark.range(0).withColumn("part", F.lit(0)).write.parquet(path, "overwrite", partitionBy="part")
+
+
 def measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the frame compute aggregates on the side, saving a second pass."""
     observation = Observation()

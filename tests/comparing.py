@@ -75,7 +75,7 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
 def csv_records(folder: str | Path) -> list[dict[str, str]]:
     """The records in a folder of CSV pieces, in order, as Python's own reader sees them."""
     records = []
-    for piece in sorted(Path(folder).glob("*.csv")):
+    for piece in sorted(Path(folder).glob("part-*")):
         with piece.open(encoding="utf-8", newline="") as text:
             records.extend(csv.DictReader(text, strict=True))
     return records
