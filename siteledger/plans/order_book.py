@@ -10,7 +10,7 @@ from siteledger.operators.changes import LOADED, line_outcomes, version_history,
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
 from siteledger.sources.scratch import fresh_folder, materialize
-from siteledger.sources.tables import read_inputs, write_table
+from siteledger.sources.tables import TableFolder, read_inputs, write_table
 
 BOOK_SCHEMA = {
     **ORDER_COLUMNS,
@@ -23,28 +23,48 @@ QUARANTINE_SCHEMA = {**INPUT_SCHEMAS["order_file_lines"], "outcome": "string"}
 
 
 class OrderBook:
-    """The orders stored in a folder, which is started from ``raw_orders`` if it holds none yet.
+    """The orders stored in a folder, which opening it brings in step with ``raw_orders``.
 
     Every row remembers the change that last set it, and a deleted order stays as a tombstone. A
     repeated or outdated change is thus recognised and ignored, however late it comes.
     """
 
-    def __init__(self, book_dir: str, raw_orders: DataFrame) -> None:
-        spark = raw_orders.sparkSession
+    def __init__(self, book_dir: str, inputs: TableFolder) -> None:
+        spark = inputs.spark
         self.table = KeyedTable(spark, f"{book_dir}/orders", BOOK_SCHEMA, ["po_id"])
         self.quarantine = KeyedTable(
             spark, f"{book_dir}/quarantine", QUARANTINE_SCHEMA, ["line_id"]
         )
+        self.source = inputs.state_of("raw_orders")
+        raw = _first_versions(inputs.raw_orders, source_line_id="NULL")
         if not self.table.exists():
-            self.table.replace(_first_versions(raw_orders, source_line_id="NULL"))
+            self.table.replace(raw, source=self.source)
+        elif not self.table.reflects(self.source):
+            self.table.upsert(self._out_of_step(raw), source=self.source)
+
+    def _out_of_step(self, raw: DataFrame) -> DataFrame:
+        """The rows that would be different had the book been started from these raw orders.
+
+        A raw order outranks a line of a site file, and any change outranks both. An order that has
+        left ``raw_orders`` stays in the book until a change deletes it.
+        """
+        stored = self.table.read().select("po_id", F.struct(*BOOK_SCHEMA).alias("stored"))
+        amended = F.col("stored").withField("source_line_id", F.lit(None).cast("bigint"))
+        due = F.when(F.col("stored.last_change_id").isNotNull(), amended)
+        return (
+            raw.join(stored, "po_id", "left")
+            .withColumn("due", due.otherwise(F.struct(*BOOK_SCHEMA)))
+            .filter("due IS DISTINCT FROM stored")
+            .select("due.*")
+        )
 
     def orders(self) -> DataFrame:
         return self.table.read().filter("NOT deleted").select(*ORDER_COLUMNS, "last_change_id")
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """The rows that ``changes`` would set, each with the row it replaces as ``before``."""
-        winners = winning_changes(changes)
-        stored = self.table.read(keys_of=winners).select("po_id", F.struct("*").alias("before"))
+        winners, keys = winning_changes(changes), changes.select("po_id").distinct()
+        stored = self.table.read(keys_of=keys).select("po_id", F.struct("*").alias("before"))
         is_newer = """before.last_change_id IS NULL
             OR (changed_at, change_id) > (before.last_changed_at, before.last_change_id)"""
         return (
@@ -81,7 +101,7 @@ def _first_versions(orders: DataFrame, source_line_id: str) -> DataFrame:
 def load_order_files(spark: SparkSession, input_dir: str, book_dir: str | None = None) -> DataFrame:
     """Load site offices' order files into the book, and return what became of each line."""
     inputs = read_inputs(spark, input_dir)
-    book = OrderBook(book_dir or fresh_folder(spark, "order-book"), inputs.raw_orders)
+    book = OrderBook(book_dir or fresh_folder(spark, "order-book"), inputs)
     loaded = [f"if(outcome = '{LOADED}', {name}, NULL) AS {name}" for name in ORDER_COLUMNS]
     return book.load(inputs.order_file_lines).selectExpr("line_id", "file_name", "outcome", *loaded)
 
@@ -91,7 +111,7 @@ def merge_order_changes(
 ) -> DataFrame:
     """Apply the change feed to the book and return its orders. Doing so twice changes nothing."""
     inputs = read_inputs(spark, input_dir)
-    book = OrderBook(book_dir or fresh_folder(spark, "order-book"), inputs.raw_orders)
+    book = OrderBook(book_dir or fresh_folder(spark, "order-book"), inputs)
     book.apply(inputs.order_changes)
     return book.orders()
 

@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.sources.files import read_status, write_status
+from siteledger.sources.files import read_json, read_status, write_json, write_status
 from siteledger.sources.schemas import Schema
-from siteledger.sources.tables import literal_table, read_table
+from siteledger.sources.tables import literal_rows, literal_table, measured, read_table
+
+_MARKS = {"_removed": "boolean", "_serial": "bigint"}
+
+
+class _Layer(NamedTuple):
+    folder: int
+    rows: int
+    # Whether each of its files holds one range of keys.
+    clustered: bool
 
 
 class _Version(NamedTuple):
-    copy: str
-    patches: int
+    # Oldest first. A row hides those with its key in the layers before.
+    layers: list[_Layer]
+    serial: int
     batch_id: int
+    source: str | None
 
 
 class KeyedTable:
-    """A table whose upserts cost what they change, not what it holds.
+    """A table whose upserts and lookups cost what they touch, not what it holds.
+
+    Rows are stored in key order, and a lookup opens only the files that its keys can be in. An
+    upsert is written as a patch that is laid over them on reading. After ``max_patches`` the
+    patches are merged, together with any earlier rows that are not many more than theirs, so a row
+    is rewritten only a logarithmic number of times.
 
-    An upsert is written as a patch beside the rows and laid over them on reading. After
-    ``max_patches`` the table is rewritten into its spare copy. A write takes effect only when the
-    status file names it, so a job that stops halfway leaves the table as it was. There must be one
-    writer at a time, and keys must not be null.
+    A write takes effect only when the status file names it, so a job that stops halfway leaves the
+    table as it was. There must be one writer at a time, and keys must not be null.
     """
 
     def __init__(
@@ -34,72 +49,131 @@ class KeyedTable:
         path: str,
         schema: Schema,
         key: Sequence[str],
-        max_patches: int = 30,
+        max_patches: int = 8,
+        rows_per_file: int = 1_000_000,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.max_patches = max_patches
-        status = read_status(spark, f"{path}/_version")
-        self._version = _Version(**status) if status else None
+        self.rows_per_file = rows_per_file
+        self._version = _Version([], serial=0, batch_id=-1, source=None)
+        if status := read_status(spark, f"{path}/_version"):
+            if "layers" not in status:
+                raise ValueError(f"{path} was written by version 0.1; start it in a new folder")
+            self._version = _Version(**status | {"layers": [_Layer(*x) for x in status["layers"]]})
 
     def exists(self) -> bool:
-        return self._version is not None
+        return bool(self._version.layers)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it may be after a restart."""
-        return self.exists() and batch_id <= self._version.batch_id
+        return batch_id <= self._version.batch_id
+
+    def reflects(self, source: str) -> bool:
+        """Whether this is the state of its input that the table was last brought in step with."""
+        return source == self._version.source
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The stored rows, or only those whose key occurs in ``keys_of``."""
         if not self.exists():
             return literal_table(self.spark, [], self.schema)
-
-        def scan(paths: list[str], schema: Schema) -> DataFrame:
-            rows = read_table(self.spark, paths, schema)
-            return rows if keys_of is None else rows.join(keys_of, self.key, "left_semi")
-
-        rows = scan([f"{self.path}/{self._version.copy}"], self.schema)
-        if not self._version.patches:
-            return rows
-        patches = scan(
-            [self._patch_path(number) for number in range(self._version.patches)],
-            {**self.schema, "_removed": "boolean", "_patch": "int"},
-        )
-        unpatched = rows.join(patches, self.key, "left_anti")
-        if self._version.patches > 1:
-            newest = F.max_by(F.struct("*"), "_patch").alias("row")
-            patches = patches.groupBy(self.key).agg(newest).select("row.*")
-        return patches.filter("NOT _removed").select(*self.schema).unionByName(unpatched)
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        oldest, *later = self._version.layers
+        rows = self._scan([oldest], keys_of)
+        if later:
+            patches = self._scan(later, keys_of)
+            unpatched = rows.join(patches, self.key, "left_anti")
+            rows = (self._newest(patches) if later[1:] else patches).unionByName(unpatched)
+        return rows.filter("NOT _removed").select(*self.schema)
+
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, source: str | None = None
+    ) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        spare = "b" if self.exists() and self._version.copy == "a" else "a"
-        rows.select(*self.schema).write.parquet(f"{self.path}/{spare}", mode="overwrite")
-        self._publish(spare, 0, batch_id)
+        self._publish([self._write_clustered(self._marked(rows, F.lit(False)))], batch_id, source)
 
     def upsert(
-        self, rows: DataFrame, remove_if: Column | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        remove_if: Column | None = None,
+        batch_id: int | None = None,
+        source: str | None = None,
     ) -> None:
         """Store ``rows``, one per key; where ``remove_if`` holds, remove the key instead."""
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        if not self.exists():
-            self.replace(rows.filter(~removed), batch_id)
-            return
-        number = self._version.patches
-        patch = rows.select(*self.schema, removed.alias("_removed"), F.lit(number).alias("_patch"))
-        patch.write.parquet(self._patch_path(number), mode="overwrite")
-        self._publish(self._version.copy, number + 1, batch_id)
-        if self._version.patches > self.max_patches:
-            self.replace(self.read())
-
-    def _patch_path(self, number: int) -> str:
-        return f"{self.path}/{self._version.copy}/_patches/{number}"
-
-    def _publish(self, copy: str, patches: int, batch_id: int | None) -> None:
-        if batch_id is None:
-            batch_id = self._version.batch_id if self.exists() else -1
-        version = _Version(copy, patches, batch_id)
+        patch = self._write(self._marked(rows, removed))
+        self._publish([*self._version.layers, patch], batch_id, source)
+        if sum(not layer.clustered for layer in self._version.layers) > self.max_patches:
+            self._merge_patches()
+
+    def _merge_patches(self) -> None:
+        kept = [layer for layer in self._version.layers if layer.clustered]
+        merged = self._version.layers[len(kept) :]
+        while kept and kept[-1].rows <= 2 * sum(layer.rows for layer in merged):
+            merged.append(kept.pop())
+        rows = self._newest(self._scan(merged))
+        self._publish([*kept, self._write_clustered(rows if kept else rows.filter("NOT _removed"))])
+
+    def _marked(self, rows: DataFrame, removed: Column) -> DataFrame:
+        serial = F.lit(self._version.serial).cast("bigint")
+        return rows.select(*self.schema, removed.alias("_removed"), serial.alias("_serial"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("*"), "_serial").alias("row")
+        return rows.groupBy(self.key).agg(newest).select("row.*")
+
+    def _scan(self, layers: Sequence[_Layer], keys_of: DataFrame | None = None) -> DataFrame:
+        paths = []
+        for layer in layers:
+            can_skip = layer.clustered and keys_of is not None
+            paths += self._files_for(layer, keys_of) if can_skip else [self._folder(layer.folder)]
+        rows = read_table(self.spark, paths, {**self.schema, **_MARKS})
+        return rows if keys_of is None else rows.join(keys_of, self.key, "left_semi")
+
+    def _files_for(self, layer: _Layer, keys_of: DataFrame) -> list[str]:
+        """The files in whose ranges the keys fall, by a binary search of the files' first keys."""
+        folder = self._folder(layer.folder)
+        first_keys = read_json(self.spark, f"{folder}/_first_keys.json")
+        files = [f"{folder}/{name}" for name in first_keys]
+        starts = literal_rows(first_keys.values(), {name: self.schema[name] for name in self.key})
+        strides = [1 << bit for bit in range(len(files).bit_length(), -1, -1)]
+
+        def advance(at: Column, stride: Column) -> Column:
+            is_reached = F.get(starts, at + stride) <= F.struct(*self.key)
+            return F.when(is_reached, at + stride).otherwise(at)
+
+        wanted = keys_of.select(F.aggregate(F.lit(strides), F.lit(-1), advance)).distinct()
+        return [files[at] for (at,) in wanted.collect() if at >= 0]
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        in_use = {layer.folder for layer in self._version.layers}
+        spare = next(number for number in count() if number not in in_use)
+        rows, seen = measured(rows, rows=F.count("*"))
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.parquet(self._folder(spare), mode="overwrite")
+        return _Layer(spare, seen.get["rows"], clustered=False)
+
+    def _write_clustered(self, rows: DataFrame) -> _Layer:
+        layer = self._write(rows.orderBy(*self.key))
+        first_keys = (
+            self._scan([layer])
+            .groupBy(F.col("_metadata.file_name"))
+            .agg(F.min(F.struct(*self.key)).alias("first_key"))
+            .collect()
+        )
+        in_order = dict(sorted(first_keys, key=lambda row: row.first_key))
+        write_json(self.spark, f"{self._folder(layer.folder)}/_first_keys.json", in_order)
+        return layer._replace(clustered=True)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number}"
+
+    def _publish(
+        self, layers: list[_Layer], batch_id: int | None = None, source: str | None = None
+    ) -> None:
+        last = self._version
+        batch_id = last.batch_id if batch_id is None else batch_id
+        version = _Version(layers, last.serial + 1, batch_id, source or last.source)
         write_status(self.spark, f"{self.path}/_version", version._asdict())
         self._version = version

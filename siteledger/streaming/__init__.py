@@ -4,4 +4,7 @@ Every entry point takes ``(spark, input_dir, work_dir)``, works off the files th
 several batches, and returns its stored table. Calling it again with the same ``work_dir`` resumes
 after a stop, or takes in the files that have arrived since. No job sets a watermark, because late
 rows have to correct earlier figures.
+
+A batch takes at most ``batch_bytes`` of each feed. Jobs with streaming state spread it over
+``state_partitions``, which the first run fixes; where state grows, the default follows the feed.
 """

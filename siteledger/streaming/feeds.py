@@ -5,19 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siteledger.sources.files import footprint, is_file, read_status, write_status
 from siteledger.sources.schemas import ddl
-from siteledger.sources.tables import TableFolder, read_table
+from siteledger.sources.tables import TableFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A backlog is worked off in about this many batches. More of them make a stop cheaper, but each one
-# scans the tables that it looks its keys up in.
-BATCHES = 3
+# The most input that one batch takes from a feed, unless a single file is larger.
+BATCH_BYTES = 16 << 30
+# Even a small backlog is worked off in this many batches, so that a stop loses only part of it.
+MIN_BATCHES = 3
+
+# State partitions cannot be added later, so each starts with this little input, and room to grow.
+FEED_BYTES_PER_STATE_PARTITION = 256 << 20
+
+_STARTING = Lock()
 
 # Where state grows with the data it belongs on disk, not on the executors' heaps.
 LARGE_STATE_SETTINGS = {
@@ -31,7 +38,11 @@ LARGE_STATE_SETTINGS = {
 
 
 def read_feed(
-    inputs: TableFolder, name: str, columns: Sequence[str], work_dir: str, batches: int = BATCHES
+    inputs: TableFolder,
+    name: str,
+    columns: Sequence[str],
+    work_dir: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Some columns of an input table, as a stream read with the table's declared schema.
 
@@ -41,14 +52,20 @@ def read_feed(
     spark, schema, source = inputs.spark, inputs.schemas[name], inputs.path(name)
     if is_file(spark, source):
         pieces = f"{work_dir}/pieces/{name}"
-        _cut_once(getattr(inputs, name).select(*columns), source, pieces, batches)
+        count = max(MIN_BATCHES, ceil(footprint(spark, source).size / batch_bytes))
+        _cut_once(getattr(inputs, name).select(*columns), source, pieces, count)
         source = pieces
-    files = len(read_table(spark, source, schema).inputFiles())
-    files_per_batch = max(1, files // batches)
-    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
+    limit = min(batch_bytes, footprint(spark, source).size // MIN_BATCHES + 1)
+    reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", limit)
     return reader.parquet(source).select(*columns)
 
 
+def state_partitions_for(inputs: TableFolder, name: str) -> int:
+    """Partitions for state that grows with a feed: by the feed's size, and at least one per core."""
+    by_size = ceil(footprint(inputs.spark, inputs.path(name)).size / FEED_BYTES_PER_STATE_PARTITION)
+    return max(by_size, inputs.spark.sparkContext.defaultParallelism)
+
+
 def _cut_once(table: DataFrame, source: str, pieces: str, count: int) -> None:
     """Cut a file into pieces in the order of its rows, unless an earlier run already has."""
     spark, status_path = table.sparkSession, f"{pieces}/_cut_from"
@@ -71,12 +88,17 @@ def run_feed(stream: DataFrame, work_dir: str, apply_batch: BatchHandler) -> Non
 
 
 def run_aggregate(
-    stream: DataFrame, work_dir: str, apply_batch: BatchHandler, large_state: bool = False
+    stream: DataFrame,
+    work_dir: str,
+    apply_batch: BatchHandler,
+    state_partitions: int,
+    large_state: bool = False,
 ) -> None:
     """Like ``run_feed``, for a streaming aggregate: a batch holds the groups that it has updated.
 
     They are handed over as a written table. Reading them twice then doesn't update the state twice,
     and joins are planned adaptively, which Spark switches off inside a stateful stream.
+    The number of ``state_partitions`` is fixed by the first run in ``work_dir``.
     """
     spark, staging = stream.sparkSession, f"{work_dir}/batch"
 
@@ -84,9 +106,8 @@ def run_aggregate(
         batch.write.parquet(staging, mode="overwrite")
         apply_batch(spark.read.schema(batch.schema).parquet(staging), batch_id)
 
-    # Every state partition costs a commit per batch, so the default is one for each core.
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, settings | LARGE_STATE_SETTINGS if large_state else settings):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    with _settings(spark, partitions, defaults=LARGE_STATE_SETTINGS if large_state else {}):
         query = _writer(stream, work_dir, stage_and_apply).outputMode("update").start()
     _drain(query)
 
@@ -104,13 +125,19 @@ def _drain(query: StreamingQuery) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, while a starting stream takes its copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _settings(
+    spark: SparkSession, required: Mapping[str, str], defaults: Mapping[str, str]
+) -> Iterator[None]:
+    """Change the session's settings for as long as a starting stream takes to copy them."""
+    with _STARTING:
+        earlier = {name: spark.conf.get(name, None) for name in (*required, *defaults)}
+        for name, value in earlier.items():
+            spark.conf.set(name, required.get(name) or value or defaults[name])
+        try:
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

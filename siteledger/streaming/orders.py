@@ -15,7 +15,7 @@ from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import ORDER_COLUMNS
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import read_inputs, write_table
-from siteledger.streaming.feeds import BATCHES, read_feed, run_aggregate, run_feed
+from siteledger.streaming.feeds import BATCH_BYTES, read_feed, run_aggregate, run_feed
 
 # An order keyed in more than this many days after its date is a late entry.
 ENTRY_GRACE_DAYS = 7
@@ -42,7 +42,8 @@ def stream_weekly_order_kpis(
     spark: SparkSession,
     input_dir: str,
     work_dir: str | None = None,
-    batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int = 4,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Track order volume and value per week and category. A late entry corrects its own week."""
@@ -54,7 +55,7 @@ def stream_weekly_order_kpis(
     days_to_enter = F.datediff(F.to_date("entered_at"), "order_date")
     columns = ("cat_id", "order_date", "quantity", "unit_price_inr", "entered_at")
     figures = (
-        read_feed(inputs, "raw_orders", columns, work_dir, batches)
+        read_feed(inputs, "raw_orders", columns, work_dir, batch_bytes)
         .filter("order_date IS NOT NULL")
         .groupBy(monday, "cat_id")
         .agg(
@@ -68,24 +69,26 @@ def stream_weekly_order_kpis(
     def store(changed_weeks: DataFrame, _: int) -> None:
         weekly.upsert(known(changed_weeks, inputs.material_categories, "cat_id"))
 
-    run_aggregate(figures, work_dir, store)
+    run_aggregate(figures, work_dir, store, state_partitions)
     return weekly.read()
 
 
 def stream_order_book(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the order book current from the change feed, and return each vendor's delivery figures.
 
-    The figures are never recomputed from the book. A changed order takes back what its stored
-    version contributed and adds what its new one does.
+    The figures are computed from the whole book only when ``raw_orders`` has changed. In a batch, a
+    changed order takes back what its stored version contributed and adds what its new one does.
     """
     work_dir = work_dir or fresh_folder(spark, "order-stream")
     inputs = read_inputs(spark, input_dir)
-    book = OrderBook(f"{work_dir}/book", inputs.raw_orders)
+    book = OrderBook(f"{work_dir}/book", inputs)
     figures = KeyedTable(spark, f"{work_dir}/vendor_figures", VENDOR_FIGURES_SCHEMA, ["vendor_id"])
-    if not figures.exists():
-        figures.replace(_per_vendor(_contributions(book.orders(), 1)))
+    if not figures.reflects(book.source):
+        # No batch counts as applied, so that one which had not reached the book is added again.
+        totals = _per_vendor(_contributions(book.orders(), 1))
+        figures.replace(totals, batch_id=-1, source=book.source)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         pending = write_table(book.pending(changes), f"{work_dir}/pending")
@@ -100,7 +103,7 @@ def stream_order_book(
         book.table.upsert(pending)
 
     columns = (*CHANGE_ORDER, "change_type", *ORDER_COLUMNS)
-    run_feed(read_feed(inputs, "order_changes", columns, work_dir, batches), work_dir, apply)
+    run_feed(read_feed(inputs, "order_changes", columns, work_dir, batch_bytes), work_dir, apply)
     return figures.read()
 
 

@@ -12,7 +12,7 @@ from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import read_inputs
-from siteledger.streaming.feeds import BATCHES, read_feed, run_aggregate
+from siteledger.streaming.feeds import BATCH_BYTES, read_feed, run_aggregate, state_partitions_for
 
 BOARD_TOTALS = {
     "quote_count": "bigint",
@@ -32,7 +32,8 @@ def stream_quote_board(
     spark: SparkSession,
     input_dir: str,
     work_dir: str | None = None,
-    batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Screen quotes against the benchmarks, and keep each category's best offer of the month."""
@@ -52,11 +53,12 @@ def stream_quote_board(
             .groupBy(*board.key)
             .agg(*(F.sum(name).alias(name) for name in BOARD_TOTALS), F.min("best").alias("best"))
         )
-        board.replace(merged, batch_id)
+        board.upsert(merged, batch_id=batch_id)
 
     columns = ("quote_id", "cat_id", "vendor_id", "quoted_price_inr", "gst_declared", "quoted_at")
-    copies = read_feed(inputs, "raw_quotes", columns, work_dir, batches)
-    run_aggregate(first_sightings(copies), work_dir, add, large_state=True)
+    copies = read_feed(inputs, "raw_quotes", columns, work_dir, batch_bytes)
+    partitions = state_partitions or state_partitions_for(inputs, "raw_quotes")
+    run_aggregate(first_sightings(copies), work_dir, add, partitions, large_state=True)
     return board.read().select(
         "cat_id",
         month_label("month").alias("month"),

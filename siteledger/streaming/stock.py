@@ -13,15 +13,20 @@ from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import INPUT_SCHEMAS
 from siteledger.sources.scratch import fresh_folder
 from siteledger.sources.tables import read_inputs, write_table
-from siteledger.streaming.feeds import BATCHES, read_feed, run_aggregate, run_feed
+from siteledger.streaming.feeds import (
+    BATCH_BYTES,
+    read_feed,
+    run_aggregate,
+    run_feed,
+    state_partitions_for,
+)
 
 # A receipt has to be counted within this many days of its delivery.
 COUNT_WITHIN_DAYS = 7
 
+RECEIPT_SCHEMA = {"po_id": "string", "project_id": "string", "cat_id": "string"}
 ALERT_SCHEMA = {
-    "po_id": "string",
-    "project_id": "string",
-    "cat_id": "string",
+    **RECEIPT_SCHEMA,
     "count_id": "bigint",
     "counted_at": "timestamp_ntz",
     "balance_qty": "int",
@@ -46,25 +51,33 @@ def stream_replenishment_alerts(
     spark: SparkSession,
     input_dir: str,
     work_dir: str | None = None,
-    batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+    state_partitions: int | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Raise, update and withdraw replenishment alerts as stock counts arrive.
 
     The stream's state holds each order's latest count, so an older one that comes late is ignored.
+    The receipts are stored by order, so a batch looks up its own and doesn't read all orders.
     """
     work_dir = work_dir or fresh_folder(spark, "stock-alerts")
     inputs = read_inputs(spark, input_dir)
-    receipts = goods_receipts(inputs.raw_orders, policy)
     alerts = KeyedTable(spark, f"{work_dir}/alerts", ALERT_SCHEMA, ["po_id"])
+    receipts = KeyedTable(spark, f"{work_dir}/receipts", RECEIPT_SCHEMA, ["po_id"])
+    source = f"{inputs.state_of('raw_orders')} as of {policy.as_of}"
+    if not receipts.reflects(source):
+        receipts.replace(goods_receipts(inputs.raw_orders, policy), source=source)
 
     def reassess(counts: DataFrame, _: int) -> None:
-        stock = counts.join(receipts, "po_id").withColumn("balance_qty", rules.stock_balance())
+        counted = counts.join(receipts.read(keys_of=counts), "po_id")
+        stock = counted.withColumn("balance_qty", rules.stock_balance())
         no_alert = ~F.col("replenish_alert").eqNullSafe(1)
         alerts.upsert(days_of_cover(stock, policy), remove_if=no_alert)
 
-    counts = read_feed(inputs, "stock_counts", [*INPUT_SCHEMAS["stock_counts"]], work_dir, batches)
-    run_aggregate(latest_counts(counts), work_dir, reassess, large_state=True)
+    columns = list(INPUT_SCHEMAS["stock_counts"])
+    counts = read_feed(inputs, "stock_counts", columns, work_dir, batch_bytes)
+    partitions = state_partitions or state_partitions_for(inputs, "stock_counts")
+    run_aggregate(latest_counts(counts), work_dir, reassess, partitions, large_state=True)
     return alerts.read()
 
 
@@ -72,7 +85,7 @@ def stream_uncounted_receipts(
     spark: SparkSession,
     input_dir: str,
     work_dir: str | None = None,
-    batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Match the streams of deliveries and counts, and list the receipts not counted within a week.
@@ -103,12 +116,15 @@ def stream_uncounted_receipts(
             lambda: sightings.upsert(folded),
         )
 
+    def feed(name: str, *columns: str) -> DataFrame:
+        return read_feed(inputs, name, columns, work_dir, batch_bytes)
+
     receipts = (
-        read_feed(inputs, "raw_orders", ["po_id", "project_id", "actual_date"], work_dir, batches)
+        feed("raw_orders", "po_id", "project_id", "actual_date")
         .filter(rules.delivered_by(policy.as_of))
         .withColumnRenamed("actual_date", "grn_date")
     )
-    counts = read_feed(inputs, "stock_counts", ["po_id", "counted_at"], work_dir, batches).dropna()
+    counts = feed("stock_counts", "po_id", "counted_at").dropna()
     run_feed(receipts.unionByName(counts, allowMissingColumns=True), work_dir, match)
     return uncounted.read()
 

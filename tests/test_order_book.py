@@ -10,7 +10,7 @@ from siteledger import read_inputs
 from siteledger.plans.order_book import OrderBook, load_order_files, merge_order_changes
 from siteledger.sources.schemas import ORDER_COLUMNS
 from tests.building import change, file_lines, order
-from tests.comparing import assert_matches_definition, by_key
+from tests.comparing import assert_matches_definition, assert_same_rows, by_key
 
 
 def line(po_id, **fields):
@@ -88,7 +88,7 @@ def test_loading_again_adds_nothing_and_later_files_add_to_the_book(spark, input
 
     assert load(first) == load(first) == {1: "loaded", 2: "malformed"}
     assert load(later) == {3: "duplicate", 4: "loaded"}
-    book = OrderBook(str(tmp_path), read_inputs(spark, first).raw_orders)
+    book = OrderBook(str(tmp_path), read_inputs(spark, first))
     assert by_key(book.orders(), "po_id", "quantity") == {"known": 10, "A": 10, "B": 10}
     assert by_key(book.quarantine.read(), "line_id", "file_name", "line_text", "outcome") == {
         2: ("site.csv", "cut", "malformed"),
@@ -110,3 +110,23 @@ def test_outdated_changes_in_a_later_feed_are_ignored(spark, inputs_of, tmp_path
         change(6, "C", quantity=6),
         change(7, "new", quantity=None),
     ) == {"A": (1, 1), "C": (6, 6), "D": (10, None), "new": (None, 7)}
+
+
+def test_a_reused_book_follows_raw_orders_like_a_fresh_one(spark, inputs_of, tmp_path):
+    feeds = {
+        "order_file_lines": file_lines(line("filed"), line("amended"), line("only filed")),
+        "order_changes": [change(1, "amended", quantity=1), change(2, "cancelled", "delete")],
+    }
+    grown = ("A", "B", "filed", "amended", "cancelled")
+    before = inputs_of(raw_orders=[order("A")], **feeds)
+    after = inputs_of(raw_orders=[order(name, quantity=7) for name in grown], **feeds)
+
+    def take_in(folder, book):
+        jobs = (load_order_files, merge_order_changes)
+        return [job(spark, folder, f"{tmp_path}/{book}").collect() for job in jobs]
+
+    take_in(before, "reused")
+    (outcomes, merged), (fresh_outcomes, fresh) = take_in(after, "reused"), take_in(after, "fresh")
+    assert [row.outcome for row in sorted(outcomes)] == ["duplicate", "duplicate", "loaded"]
+    assert_same_rows(outcomes, fresh_outcomes)
+    assert_same_rows(merged, fresh)

@@ -63,7 +63,13 @@ def test_an_empty_extract_is_skipped_but_leaves_no_stale_rows(spark, tmp_path):
     assert not path.exists()
     write_csv(spark.range(3), str(path))
     assert write_csv(spark.range(0), str(path)) == 0
-    assert csv_records(path) == []
+    assert not list(path.rglob("*part-*"))
+
+
+def test_pieces_keep_the_names_that_they_were_written_under(spark, tmp_path):
+    write_csv(spark.range(0, 6, 1, 3), str(tmp_path))
+    assert [piece.suffix for piece in tmp_path.glob("part-*")] == [".txt"] * 3
+    assert csv_records(tmp_path) == [{"id": str(at)} for at in range(6)]
 
 
 def test_a_torn_status_write_leaves_the_previous_record(spark, tmp_path):
@@ -108,6 +114,40 @@ def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path, write):
     assert reopened.has_batch(0) and not reopened.has_batch(1)
 
 
+@pytest.fixture
+def large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_patches=1, rows_per_file=500)
+    table.replace(spark.range(20_000).selectExpr("concat('k', id) AS key", "int(id) AS value"))
+    return table
+
+
+def test_a_lookup_opens_only_the_files_that_its_keys_can_be_in(spark, large_table):
+    keys = [[key] for key in ("a", "k0", "k12345", "k12346", "k9999", "🏭")]
+    found = large_table.read(keys_of=literal_table(spark, keys, {"key": "string"}))
+    assert by_key(found, "key", "value") == {f"k{at}": at for at in (0, 12345, 12346, 9999)}
+    assert len(found.inputFiles()) == 3
+    assert len(large_table.read().inputFiles()) >= 40
+    assert large_table.read(keys_of=large_table.read()).count() == 20_000
+
+
+def test_merging_small_patches_leaves_the_bulk_of_a_table_unwritten(spark, large_table):
+    bulk = set(large_table.read().inputFiles())
+    for changes in ({"k1": None}, {"k2": -2}, {"new": 7}, {"k2": -3}):
+        large_table.upsert(literal_table(spark, changes.items(), PAIRS), F.isnull("value"))
+    assert bulk < set(large_table.read().inputFiles())
+    keys = literal_table(spark, [["k1"], ["k2"], ["k3"], ["new"]], {"key": "string"})
+    assert by_key(large_table.read(keys), "key", "value") == {"k2": -3, "k3": 3, "new": 7}
+
+
+def test_only_a_scratch_table_can_be_discarded(spark, empty_dir):
+    stored = scratch.materialize(spark.range(1))
+    written = stored.inputFiles()
+    scratch.discard(stored)
+    assert written and not any(files.exists(spark, path) for path in written)
+    with pytest.raises(KeyError):
+        scratch.discard(read_inputs(spark, empty_dir).projects)
+
+
 class FakeContext:
     def __init__(self, master, folder=None):
         self.master, self.folder = master, folder

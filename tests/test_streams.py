@@ -63,6 +63,24 @@ def test_a_single_file_is_read_in_several_batches_and_must_not_change(spark, inp
         run()
 
 
+def test_a_batch_takes_no_more_bytes_than_it_may(spark, tmp_path):
+    feed_dir, sizes = tmp_path / "raw_orders.parquet", []
+    for at in range(12):
+        write_rows(feed_dir / f"{at}.parquet", "raw_orders", [order("A")])
+    limit = int(2.5 * (feed_dir / "0.parquet").stat().st_size)
+    inputs, work_dir = read_inputs(spark, str(tmp_path)), f"{tmp_path}/work"
+    feed = read_feed(inputs, "raw_orders", ["po_id"], work_dir, batch_bytes=limit)
+    run_feed(feed, work_dir, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2] * 6
+
+
+def test_state_has_the_partitions_asked_for_whatever_the_session_says(spark, inputs_of, tmp_path):
+    folder = inputs_of(**master_data(), raw_quotes=[quote("A")])
+    stream_quote_board(spark, folder, str(tmp_path), state_partitions=3)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     """Set up a job with static tables. Each call of the result lands new files and runs the job."""
@@ -136,3 +154,10 @@ def test_a_late_older_change_does_not_revive_a_deleted_order(arrivals):
         order_changes=[change(2, "A", changed_at="2025-05-11"), change(3, "B", vendor_id="V3")]
     )
     assert by_key(figures, "vendor_id", "total_pos", "spend_inr") == {"V3": (1, 1000)}
+
+
+def test_vendor_figures_take_in_orders_that_were_added_to_the_raw_table(arrivals):
+    arrive = arrivals(stream_order_book, {"order_changes", "raw_orders"})
+    arrive(raw_orders=[order("A")], order_changes=[change(1, "C", quantity=1)])
+    figures = arrive(raw_orders=[order("B"), order("C")], order_changes=[change(2, "A", "delete")])
+    assert by_key(figures, "vendor_id", "total_pos", "spend_inr") == {"V1": (2, 1100)}
