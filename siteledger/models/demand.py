@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siteledger.functions.columns import clamp, month_label, quotient, sum_or_zero
+from siteledger.functions.columns import month_label, quotient, sum_or_zero
 from siteledger.models.regression import report_metrics
-from siteledger.sources.scratch import fresh_folder
+from siteledger.operators.relational import known
+from siteledger.sources.scratch import fresh_folder, materialize
 from siteledger.sources.tables import measured, read_inputs, write_table
 
 FORECAST_FROM = date(2025, 2, 1)
@@ -24,6 +26,7 @@ def category_demand_forecast(
     output_dir: str | None = None,
     first_month: date = FORECAST_FROM,
     months: int = 3,
+    max_growth: float = 2.0,
 ) -> DataFrame:
     """Forecast each category's monthly demand, and report its error beside a flat baseline's."""
     output_dir = output_dir or fresh_folder(spark, "demand-forecast")
@@ -32,8 +35,9 @@ def category_demand_forecast(
     def error_of(estimate: str) -> Column:
         return F.sum(F.abs(F.col(estimate) - F.col("actual_qty")))
 
+    orders, categories = inputs.raw_orders, inputs.material_categories
     forecast, seen = measured(
-        forecast_demand(inputs.raw_orders, inputs.material_categories, first_month, months),
+        forecast_demand(orders, categories, first_month, months, max_growth),
         forecast_absolute_error=error_of("forecast_qty"),
         baseline_absolute_error=error_of("baseline_qty"),
     )
@@ -43,33 +47,46 @@ def category_demand_forecast(
 
 
 def forecast_demand(
-    orders: DataFrame, categories: DataFrame, first_month: date, months: int
+    orders: DataFrame, categories: DataFrame, first_month: date, months: int, max_growth: float
 ) -> DataFrame:
-    """Last year's demand, times the growth over the year before, times the month's share of a year.
+    """Last year's demand, times the yearly growth, times the month's share of a year.
 
-    Growth and seasons are measured in orders, which unlike quantities add up across categories, so
-    that small categories can borrow the pattern of all. The baseline is last year's monthly mean.
+    Growth and seasons come from all earlier years. They are measured in orders, which unlike
+    quantities add up across categories, so that small categories can borrow the pattern of all.
+    Demand is taken to grow or shrink by a factor of at most ``max_growth`` a year. The baseline is
+    last year's monthly mean.
     """
     if not 1 <= months <= 12:
         raise ValueError("the forecast reaches from 1 to 12 months ahead")
+    monthly = materialize(known(_monthly_demand(orders, first_month), categories, "cat_id"))
+    growth, years_observed = _market_trend(monthly, max_growth)
+
+    def total(amount: str, years: Column) -> Column:
+        return sum_or_zero(F.when(years, F.col(amount)))
+
+    year = F.col("year")
+    by_step = monthly.groupBy("cat_id", "step").agg(
+        total("quantity", year == 0).alias("actual_qty"),
+        total("quantity", year == -1).alias("recent_qty"),
+        (total("orders", year < 0) / F.lit(years_observed)[F.col("step")]).alias("usual_orders"),
+    )
+    calendar = categories.selectExpr("cat_id", "explode(sequence(0, 11)) AS step")
+
     # These windows see twelve rows per category.
     category, month, overall = (Window.partitionBy(*keys) for keys in (["cat_id"], ["step"], []))
 
-    def recent_orders(window: WindowSpec) -> Column:
-        return F.sum("recent_orders").over(window)
+    def usual_orders(window: WindowSpec) -> Column:
+        return F.sum("usual_orders").over(window)
 
-    comparable = F.when(F.col("market_had_orders"), F.col("recent_orders"))
-    growth = quotient(F.sum(comparable).over(overall), F.sum("older_orders").over(overall))
-    common_share = F.zeroifnull(quotient(recent_orders(month), recent_orders(overall)))
-    share = (F.col("recent_orders") + SEASON_SHRINKAGE_ORDERS * common_share) / (
-        recent_orders(category) + SEASON_SHRINKAGE_ORDERS
+    common_share = F.zeroifnull(quotient(usual_orders(month), usual_orders(overall)))
+    share = (F.col("usual_orders") + SEASON_SHRINKAGE_ORDERS * common_share) / (
+        usual_orders(category) + SEASON_SHRINKAGE_ORDERS
     )
     last_year = F.sum("recent_qty").over(category)
-    next_year = last_year * F.coalesce(clamp(growth, 0.5, 2.0), F.lit(1.0))
     return (
-        _year_by_month(orders, categories, first_month)
-        .withColumn("market_had_orders", F.sum("older_orders").over(month) > 0)
-        .withColumns({"baseline_qty": last_year / 12, "forecast_qty": next_year * share})
+        calendar.join(by_step, ["cat_id", "step"], "left")
+        .fillna(0)
+        .withColumns({"baseline_qty": last_year / 12, "forecast_qty": last_year * growth * share})
         .filter(F.col("step") < months)
         .select(
             "cat_id",
@@ -81,22 +98,33 @@ def forecast_demand(
     )
 
 
-def _year_by_month(orders: DataFrame, categories: DataFrame, first_month: date) -> DataFrame:
-    """Twelve rows per category: the month ``step`` ahead, and that month one and two years back."""
+def _monthly_demand(orders: DataFrame, first_month: date) -> DataFrame:
+    """Orders and quantity per category, ``year`` and ``step``, both counted from the first month."""
     origin = first_month.year * 12 + first_month.month
     ahead = F.year("order_date") * 12 + F.month("order_date") - origin
-    year = F.col("year")
-    demand = (
-        orders.filter("quantity > 0")
-        .filter(F.col("order_date") >= date(first_month.year - 2, first_month.month, 1))
-        .withColumns({"year": F.floor(ahead / 12), "step": F.pmod(ahead, 12)})
-        .groupBy("cat_id", "step")
-        .agg(
-            sum_or_zero(F.when(year == 0, F.col("quantity"))).alias("actual_qty"),
-            sum_or_zero(F.when(year == -1, F.col("quantity"))).alias("recent_qty"),
-            F.count_if(year == -1).alias("recent_orders"),
-            F.count_if(year == -2).alias("older_orders"),
-        )
+    return (
+        orders.filter("quantity > 0 AND order_date IS NOT NULL")
+        .groupBy("cat_id", F.floor(ahead / 12).alias("year"), F.pmod(ahead, 12).alias("step"))
+        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("quantity"))
     )
-    calendar = categories.selectExpr("cat_id", "explode(sequence(0, 11)) AS step")
-    return calendar.join(demand, ["cat_id", "step"], "left").fillna(0)
+
+
+def _market_trend(monthly: DataFrame, max_growth: float) -> tuple[float, list[float]]:
+    """The yearly growth in orders, and how many years like the last each month's history is worth.
+
+    A month without any order is taken to be unrecorded. The calendar bounds what is collected.
+    """
+    history = monthly.filter("year < 0").groupBy("year", "step").sum("orders").collect()
+    orders = {(year, step): count for year, step, count in sorted(history)}
+    pairs = [(count, orders.get((year + 1, step))) for (year, step), count in orders.items()]
+    earlier, later = (sum(pair[side] for pair in pairs if pair[1]) for side in (0, 1))
+    growth = min(max(later / earlier, 1 / max_growth), max_growth) if earlier else 1.0
+
+    # Had demand been shrinking, a stray date long ago would stand for a huge year. So a month is
+    # never worth more than its own orders could make it.
+    worth = [0.0] * 12
+    busiest = max(orders.values(), default=1)
+    for (year, step), count in orders.items():
+        by_trend = exp(min((year + 1) * log(growth), log(12 * count / busiest)))
+        worth[step] += 1 if year == -1 else by_trend
+    return growth, [years or 1.0 for years in worth]

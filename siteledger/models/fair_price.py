@@ -25,9 +25,6 @@ MARKUP = Design(
     shrinkage=2,
 )
 
-# In training, wild prices are pulled in to this markup so that they don't set the standard.
-MAX_LEARNED_MARKUP = 0.35
-
 
 def fair_quote_price(
     spark: SparkSession,
@@ -35,8 +32,15 @@ def fair_quote_price(
     model_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
     overpriced_above: float = 1.25,
+    max_learned_markup: float = 0.35,
+    max_expected_markup: float = 1.0,
 ) -> DataFrame:
-    """Learn prices from the quotes before ``cutoff``, and flag later ones that ask far more."""
+    """Learn prices from the quotes before ``cutoff``, and flag later ones that ask far more.
+
+    A markup is the logarithm of a price over its category's median. Training pulls wild prices in
+    to ``max_learned_markup``, either way, so that they don't set the standard, and no quote is
+    expected to lie further out than ``max_expected_markup``.
+    """
     model_dir = model_dir or fresh_folder(spark, "fair-price-model")
     inputs = read_inputs(spark, input_dir)
     price, earlier = F.col("quoted_price_inr"), F.col("quoted_on") < cutoff
@@ -52,10 +56,11 @@ def fair_quote_price(
             "years_on": clamp(F.datediff("quoted_on", F.lit(cutoff)) / 365, -10.0, 10.0),
         }
     )
-    markup = clamp(F.log(quotient(price, "usual_price")), -MAX_LEARNED_MARKUP, MAX_LEARNED_MARKUP)
+    markup = clamp(F.log(quotient(price, "usual_price")), -max_learned_markup, max_learned_markup)
     train(described.filter(earlier).withColumn("markup", markup), MARKUP, model_dir)
 
-    expected = F.col("usual_price") * F.exp(clamp(F.col("prediction"), -1.0, 1.0))
+    expected_markup = clamp(F.col("prediction"), -max_expected_markup, max_expected_markup)
+    expected = F.col("usual_price") * F.exp(expected_markup)
     assessed = predict(described.filter(~earlier), MARKUP, model_dir).select(
         "quote_id",
         "cat_id",

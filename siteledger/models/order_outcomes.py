@@ -43,9 +43,6 @@ MATCH_FAILURE = Design(
     shrinkage=40,
 )
 
-# In training, one mistyped year should not outweigh thousands of ordinary delays.
-MAX_LEARNED_DELAY_DAYS = 90
-
 
 def late_delivery_risk(
     spark: SparkSession,
@@ -70,8 +67,13 @@ def lead_time_prediction(
     input_dir: str,
     model_dir: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
+    max_learned_delay_days: int = 90,
 ) -> DataFrame:
-    """Each new order's real lead time, as the vendor's promise plus the delay to be expected."""
+    """Each new order's real lead time, as the vendor's promise plus the delay to be expected.
+
+    Training counts a delay as at most ``max_learned_delay_days``, either way, so that one mistyped
+    year does not outweigh thousands of ordinary delays.
+    """
     model_dir = model_dir or fresh_folder(spark, "lead-time-model")
     inputs = read_inputs(spark, input_dir)
     promised, actual = F.col("promised_lead_days"), F.col("actual_lead_days")
@@ -80,7 +82,7 @@ def lead_time_prediction(
         _with_site(_order_features(inputs), inputs)
         .filter(promised.isNotNull())
         .withColumn("actual_lead_days", F.when(rules.lead_days() >= 0, rules.lead_days()))
-        .withColumn("delay", clamp(delay, -MAX_LEARNED_DELAY_DAYS, MAX_LEARNED_DELAY_DAYS))
+        .withColumn("delay", clamp(delay, -max_learned_delay_days, max_learned_delay_days))
     )
     train(orders.filter(F.col("actual_date") < cutoff), DELAY, model_dir)
 

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import quotient
-from siteledger.ledger import Ledger, derive_ledger
+from siteledger.ledger import Ledger, open_ledger
 from siteledger.operators.labels import with_project, with_vendor
 from siteledger.operators.relational import lookup
-from siteledger.sources.scratch import materialize
+from siteledger.sources.scratch import discard, materialize
 from siteledger.sources.tables import measured
 
 
 def adjusted_on_time_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vendor's and project's on-time rate, raw and adjusted for whom it works with."""
-    return adjust_on_time_rates(derive_ledger(spark, input_dir))
+    return adjust_on_time_rates(open_ledger(spark, input_dir))
 
 
 def adjust_on_time_rates(
@@ -81,7 +81,8 @@ def _project_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Data
         .join(_absorbed(pairs, pairs, F.col("surplus"), penalty), "project_id")
         .selectExpr("project_id", "weight", "0D AS effect", "surplus - absorbed AS residual")
     )
-    state = materialize(state).withColumn("direction", F.expr("residual / weight"))
+    stored = materialize(state)
+    state = stored.withColumn("direction", F.expr("residual / weight"))
     products = {
         "largest_residual": F.expr("coalesce(max(abs(residual)), 0)"),
         "residual_norm": F.expr("sum(residual * residual / weight)"),
@@ -97,6 +98,8 @@ def _project_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Data
         )
         probed, seen = measured(probed, **products)
         state, found = materialize(probed), seen.get
+        discard(stored)
+        stored = state
         if found["largest_residual"] <= tolerance * penalty:
             return state.select("project_id", "effect")
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.concurrency import run_each
-from siteledger.ledger import derive_ledger
-from siteledger.operators.relational import lookup
+from siteledger.ledger import open_ledger
 from siteledger.sources.scratch import fresh_folder, materialize
 from siteledger.sources.tables import write_table
 
@@ -27,7 +26,7 @@ def vendor_segments(
     seed: int = 0,
 ) -> DataFrame:
     """Give every fully scored vendor a segment, and write each segment's centre and size."""
-    scorecards = derive_ledger(spark, input_dir).vendor_scorecards
+    scorecards = open_ledger(spark, input_dir).vendor_scorecards
     segmented = segment_vendors(scorecards, segments, seed)
     centres = segmented.groupBy("segment").agg(
         *(F.avg(score).alias(score) for score in SCORES), F.count("*").alias("vendors")
@@ -44,11 +43,9 @@ def segment_vendors(scorecards: DataFrame, segments: int = 4, seed: int = 0) ->
     """
     scored = materialize(scorecards.select("vendor_id", *SCORES).dropna())
     points = materialize(scored.groupBy(*SCORES).count())
-    if points.count() <= segments:
-        # With so few points there is nothing to fit, and MLlib fails on a single one.
-        own_segment = F.row_number().over(Window.orderBy(*SCORES)) - 1
-        labelled = lookup(scored, points.withColumn("segment", own_segment), *SCORES)
-        return labelled.select(*scored.columns, "segment")
+    if points.count() <= 1:
+        # MLlib cannot fit a single point, or none.
+        return scored.withColumn("segment", F.lit(0))
 
     features = array_to_vector(F.array(*SCORES))
     points = points.withColumn("features", features)

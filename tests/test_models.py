@@ -110,6 +110,15 @@ def test_the_demand_forecast_beats_the_flat_baseline(spark, large_dir, tmp_path)
     assert reported(tmp_path) == pytest.approx(errors)
 
 
+def test_the_forecast_takes_its_seasons_from_all_earlier_years(spark, inputs_of):
+    steady = [f"{2021 + month // 12}-{month % 12 + 1:02d}-10" for month in range(1, 49)] * 5
+    days = steady + ["2021-03-10"] * 40
+    rows = [order(f"PO{at}", order_date=day) for at, day in enumerate(days)]
+    forecast = category_demand_forecast(spark, inputs_of(**master_data(), raw_orders=rows))
+    by_month = by_key(forecast, "month", "forecast_qty")
+    assert by_month["2025-03"] > 2 * by_month["2025-02"] == pytest.approx(2 * by_month["2025-04"])
+
+
 def placed_later(row):
     return (row["order_date"] or date.min) >= CUTOFF
 
