@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.operators.relational import lookup
-from siteledger.sources.scratch import materialize
+from siteledger.operators.relational import lookup, salted_lookup
+from siteledger.sources.scratch import discard, materialize
 from siteledger.sources.tables import measured
 
 
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     while True:
         rewired, seen = measured(_small_star(_large_star(links)), moves=F.count_if("moved"))
-        links = materialize(rewired.drop("moved"))
+        earlier, links = links, materialize(rewired.drop("moved"))
+        discard(earlier)
         if seen.get["moves"] == 0:
             return links
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that node's own lowest neighbour."""
     onward = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return lookup(links, onward, "low", how="left").selectExpr(
+    return salted_lookup(links, onward, "low", spread_by="high", how="left").selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 

@@ -9,7 +9,7 @@ from siteledger.functions.columns import sum_or_zero
 from siteledger.ledger import Ledger
 from siteledger.operators.derive import vendor_order_totals
 from siteledger.operators.graphs import connected_components
-from siteledger.operators.relational import lookup
+from siteledger.operators.relational import salted_lookup
 
 # A usable tax id, once lower-cased. Placeholders such as "APPLIED FOR" don't match.
 TAX_ID = r"\A[a-z0-9]{15}\z"
@@ -32,7 +32,8 @@ def vendor_identity_groups(ledger: Ledger) -> DataFrame:
         .agg(F.min("vendor_id").alias("low"), F.count("*").alias("holders"))
         .filter("holders > 1")
     )
-    links = lookup(holders, shared, "trait").selectExpr("vendor_id AS high", "low")
+    tied = salted_lookup(holders, shared, "trait", spread_by="vendor_id")
+    links = tied.selectExpr("vendor_id AS high", "low")
     firms = connected_components(links.filter("high > low")).toDF("vendor_id", "group_id")
 
     members = (
@@ -45,7 +46,7 @@ def vendor_identity_groups(ledger: Ledger) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), sum_or_zero("spend_inr").alias("group_spend_inr"))
     )
-    return lookup(members, totals, "group_id").select(
+    return salted_lookup(members, totals, "group_id", spread_by="vendor_id").select(
         "vendor_id", "group_id", "group_size", "group_spend_inr"
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+SALTS = 4096
 
 Report = Callable[..., DataFrame]
 
@@ -28,6 +29,20 @@ def lookup(facts: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -
     return joined.drop("_key_hash")
 
 
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` that spreads each key's rows by another column, without relying on Spark to.
+
+    Adaptive execution judges skew by bytes, and overlooks a hot key whose rows compress well. Here
+    a row of the table is repeated only for the salts that occur with its key, so never more often
+    than the facts are. The price is one more aggregate of the facts.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    repeated = salted.select(key, "_salt").distinct().join(table, key)
+    return lookup(salted, repeated, key, "_salt", how=how).drop("_salt")
+
+
 def known(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` exists in a master data table."""
     return lookup(facts, table.select(key), key, how="left_semi")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
 from siteledger.operators import extracts, queries, relational
-from tests.building import count, order, write_rows
+from siteledger.plans import export
+from tests.building import count, master_data, order, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
 
@@ -21,6 +25,7 @@ def planner(spark):
     session.conf.set("spark.sql.shuffle.partitions", "50")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     return session
 
 
@@ -33,6 +38,65 @@ def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(planner):
     assert "skew=true" in executed_plan(counted)
 
 
+@pytest.fixture
+def written_frames(monkeypatch):
+    """Every DataFrame that is written during the test."""
+    frames, original = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        frames.append(frame)
+        original(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
+def test_the_order_extract_splits_a_vendor_with_a_third_of_the_orders(planner, inputs_of):
+    vendors = [vendor(f"V{at}") for at in range(2000)]
+    ledger = derive_ledger(planner, inputs_of(**master_data() | {"vendor_master": vendors}))
+    rows = [order(f"PO{at}", vendor_id=f"V{at % 2000 if at % 3 else 0}") for at in range(30_000)]
+    raw_orders = derive_ledger(planner, inputs_of(raw_orders=rows)).tables.raw_orders
+    ledger.tables.raw_orders = raw_orders.repartition(8)
+    extract = extracts.procurement_status(ledger)
+    assert len(extract.collect()) == 30_000
+    assert re.search(r"skew=true\) \[vendor_id", executed_plan(extract))
+
+
+def test_identity_groups_split_a_firm_with_a_third_of_the_registrations(planner, tmp_path):
+    for part in range(8):
+        numbers = range(part, 30_000, 8)
+        rows = [vendor(f"V{at}", name=f"Firm {at if at % 3 else 0}") for at in numbers]
+        write_rows(tmp_path / "vendor_master.parquet" / f"{part}.parquet", "vendor_master", rows)
+    write_rows(tmp_path / "raw_orders.parquet", "raw_orders", [])
+    groups = queries.vendor_identity_groups(planner, str(tmp_path))
+    rows = groups.selectExpr("group_size", "spark_partition_id() AS task").collect()
+    assert Counter(row.group_size for row in rows) == {1: 20_000, 10_000: 10_000}
+    assert max(Counter(row.task for row in rows).values()) < 3000
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (export.export_dashboard_extracts, ["raw_quotes", "stock_counts"]),
+        (export.extract_price_benchmarking, ["raw_quotes"]),
+        (export.extract_procurement_status, ["raw_orders"]),
+    ],
+)
+def test_extracts_scan_their_facts_once_and_keep_no_sorted_copy(
+    planner, awkward_dir, written_frames, job, tables
+):
+    job(planner, awkward_dir)
+    plans = "".join(map(executed_plan, written_frames))
+    assert [plans.count(f"{table}.parquet") for table in tables] == [1] * len(tables)
+    assert "ExistingRDD" not in plans
+
+
+def test_the_top_orders_are_one_lazy_plan(planner, sample_dir):
+    top = queries.top_pos(planner, sample_dir)
+    assert executed_plan(top).count("TakeOrderedAndProject") == 1
+    assert "raw_orders.parquet" in {Path(path).name for path in top.inputFiles()}
+
+
 def test_an_aggregate_is_broadcast_only_while_its_bound_is_small(planner, monkeypatch):
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 10)
     for rows, is_broadcast in [(10, True), (11, False)]:
