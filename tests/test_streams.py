@@ -21,28 +21,28 @@ from tests.comparing import assert_matches_definition, by_key
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "write"),
+    ("job", "table"),
     [
-        (stream_weekly_order_kpis, "weekly", "upsert"),
-        (stream_quote_board, "board", "replace"),
-        (stream_replenishment_alerts, "alerts", "upsert"),
-        (stream_uncounted_receipts, "uncounted", "upsert"),
-        (stream_uncounted_receipts, "sightings", "upsert"),
-        (stream_order_book, "vendor_figures", "upsert"),
-        (stream_order_book, "orders", "upsert"),
+        (stream_weekly_order_kpis, "weekly"),
+        (stream_quote_board, "board"),
+        (stream_replenishment_alerts, "alerts"),
+        (stream_uncounted_receipts, "uncounted"),
+        (stream_uncounted_receipts, "sightings"),
+        (stream_order_book, "vendor_figures"),
+        (stream_order_book, "orders"),
     ],
 )
 def test_a_stop_after_a_write_loses_and_doubles_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, job, table, write
+    spark, awkward_dir, tmp_path, monkeypatch, job, table
 ):
-    original, writes = getattr(KeyedTable, write), counter(1)
+    original, writes = KeyedTable.upsert, counter(1)
 
     def write_then_stop(self, *args, **kwargs):
         original(self, *args, **kwargs)
         if self.path.endswith(table) and next(writes) == 2:
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(KeyedTable, write, write_then_stop)
+    monkeypatch.setattr(KeyedTable, "upsert", write_then_stop)
     with pytest.raises(StreamingQueryException, match="stopped"):
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job.__name__, awkward_dir)
