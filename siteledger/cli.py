@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from siteledger.plans import (
     close,
     export,
     order_book,
+    payables,
     refresh,
     report,
     rollups,
@@ -31,9 +33,11 @@ from siteledger.session import build_session
 from siteledger.sources.tables import write_table
 from siteledger.streaming import orders, quotes, stock
 
-JOB_MODULES = (refresh, store, analysis, report, export, close, order_book, rollups, checks, adhoc)
+JOB_MODULES = (refresh, store, analysis, report, export, close, order_book, rollups, adhoc)
+AUDIT_MODULES = (checks, payables)
 STREAM_MODULES = (orders, quotes, stock)
 MODEL_MODULES = (order_outcomes, fair_price, demand, segments, punctuality)
+MODULES = (*JOB_MODULES, *AUDIT_MODULES, *STREAM_MODULES, *MODEL_MODULES, queries)
 
 # How an option's text becomes a value, by the annotation of the parameter that it sets.
 CONVERTERS = {
@@ -49,10 +53,10 @@ CONVERTERS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that turn ``(spark, input_dir, ...)`` into a DataFrame, by name."""
     found = {}
-    for module in (*JOB_MODULES, *STREAM_MODULES, *MODEL_MODULES, queries):
+    for module in modules:
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__:
                 signature = inspect.signature(member)
@@ -62,10 +66,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("siteledger", description="Procurement analytics on Spark.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("siteledger", description="Run a query or job on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function)
         command = subcommands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -87,8 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     function, save_to, rows = (options.pop(name) for name in ("function", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("siteledger").setLevel(logging.INFO)

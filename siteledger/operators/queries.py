@@ -24,6 +24,7 @@ from siteledger.operators import (
     replenishment,
     sourcing,
     spend,
+    valuation,
     vendor_history,
     vendors,
 )
@@ -321,6 +322,11 @@ def stock_health_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return inventory.stock_health_matrix(open_ledger(spark, input_dir))
 
 
+def stock_valuation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The value of the stock on hand, and how much of it is surplus, old or miscounted."""
+    return valuation.stock_valuation(open_ledger(spark, input_dir))
+
+
 def reorder_proposals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Proposed orders for the stock that is running out, with vendor and cost."""
     ledger = derive_ledger(spark, input_dir)

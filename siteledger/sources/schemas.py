@@ -80,6 +80,17 @@ INPUT_SCHEMAS: Mapping[str, Schema] = {
         "reason": "string",
     },
     "order_file_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
+    "vendor_invoices": {
+        "invoice_id": "bigint",
+        "po_id": "string",
+        "vendor_id": "string",
+        "invoice_no": "string",
+        "invoice_date": "date",
+        "due_date": "date",
+        "billed_qty": "int",
+        "billed_price_inr": PRICE,
+        "paid_date": "date",
+    },
 }
 
 STORE_SCHEMAS: Mapping[str, Schema] = {

@@ -56,6 +56,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "stock_counts": draw.with_copies([draw.count(at, draw.hot(orders)) for at in range(1500)]),
         "order_changes": draw.with_copies([draw.change(at, draw.hot(po_ids)) for at in range(150)]),
         "order_file_lines": file_lines(",".join(ORDER_COLUMNS), None, "", *lines),
+        "vendor_invoices": draw.with_copies([draw.bill(at, draw.hot(orders)) for at in range(900)]),
     }
 
 
@@ -163,6 +164,21 @@ class _Draw(random.Random):
         changed_at = self.moment(self.choice([date(2024, 1, 1), date(2025, 5, 20)]))
         return {"change_id": change_id, "changed_at": changed_at, "change_type": kind, **content}
 
+    def bill(self, invoice_id, order):
+        dated = self.choice(ORDER_DAYS) + timedelta(days=self.choice([0, 0, 11, 45, 46]))
+        number = "".join(self.choices("a1A2é-3", k=self.choice([0, 2, 4, 5, 6])))
+        return {
+            "invoice_id": invoice_id,
+            "po_id": self.maybe([order["po_id"]] * 20 + ["unknown"]),
+            "vendor_id": self.maybe([order["vendor_id"]] * 9 + ["V2"]),
+            "invoice_no": self.maybe([number]),
+            "invoice_date": self.maybe([dated]),
+            "due_date": self.maybe([dated + timedelta(n) for n in (-40, 0, 1, 30)]),
+            "billed_qty": self.maybe([order["quantity"]] * 5 + [-10, 10]),
+            "billed_price_inr": self.maybe([order["unit_price_inr"]] * 3 + PRICES[3:6]),
+            "paid_date": self.maybe([None, *(dated + timedelta(n) for n in (-3, 0, 1, 31, 70))]),
+        }
+
     def line(self, order):
         fields = ["" if value is None else str(value) for value in order.values()]
         if self.random() < 0.4:

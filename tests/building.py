@@ -121,6 +121,17 @@ def change(change_id, po_id, change_type="update", changed_at="2025-05-12 10:00"
     return {"change_id": change_id, "changed_at": changed_at, "change_type": change_type, **content}
 
 
+def invoice(invoice_id, po_id="A", **fields) -> dict:
+    usual = {
+        "vendor_id": "V1",
+        "invoice_date": "2025-01-21",
+        "due_date": "2025-02-20",
+        "billed_qty": 10,
+        "billed_price_inr": 100,
+    }
+    return {"invoice_id": invoice_id, "po_id": po_id, **usual, **fields}
+
+
 def file_lines(*texts: str | None, first_id: int = 1) -> list[dict]:
     return [
         {"line_id": line_id, "file_name": "site.csv", "line_text": text}

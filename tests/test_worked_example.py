@@ -131,6 +131,10 @@ EXPECTED = {
         ("P1", "C1", "Site", "Cable", 1, 0, 0, 1),
         ("P2", "C1", "Yard", "Cable", 0, 1, 0, 0),
     ],
+    "stock_valuation": [
+        ("P1", "C1", 2, 0, 3380, 3080, 220, (300 * 102 + 3080 * 56) / 3380),
+        ("P2", "C1", 1, 0, 700, 0, 0, 69),
+    ],
     "reorder_proposals": [("P1", "C1", 1, 25, 5, 20, "V2", 2000)],
     "project_health_board": [
         ("P1", "Site", 3, 1, 9800, 196, 100 / 3, 100 / 3, 50, 1, 3),
