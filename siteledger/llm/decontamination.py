@@ -36,6 +36,9 @@ UNITS = """
 # A template is a list of numbers: these for the slots, and a hash for each ordinary word.
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 
+# The Bloom filter of the benchmark's windows has at most 2 ** this many words of 64 bits.
+FILTER_WORD_BITS = 21
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -58,7 +61,7 @@ def flag_contamination(
     """Add ``contaminated``, and the number of different items found as ``n_items``.
 
     ``benchmark`` has ``item_id`` and ``text``. For a contaminated document, ``item_id`` is the item
-    with the greatest ``coverage``, and ``reparameterised`` tells that it occurs only with changed
+    with the greatest ``coverage``, and ``reparameterised`` tells that its fullest match has changed
     values. In a tie an unchanged item comes first, then the lowest id. For others, these are null.
 
     Punctuation and spacing are ignored, and an item is also found in all upper or all lower case.
@@ -113,7 +116,8 @@ def _items_found(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> D
     item = ["item", "item_id", "n_tokens"]
     # Each of these groups has at most one distinct row per window of the item.
     alignments = (
-        windows.join(index, "window")
+        _possibly_in(windows, index)
+        .join(index, "window")
         .groupBy("key", *item, (F.col("place") - F.col("start")).alias("shift"))
         .agg(
             _union(F.expr("sequence(start, start + width - 1)")).alias("covered"),
@@ -137,6 +141,18 @@ def _items_found(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> D
     )
 
 
+def _possibly_in(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the index, which has a fixed limit to its size.
+
+    Where the index is too large to broadcast, only these few are shuffled to meet it.
+    """
+    word = F.shiftrightunsigned("window", 64 - FILTER_WORD_BITS).alias("word")
+    bits = F.expr(" | ".join(f"(1L << int((window >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = index.groupBy(word).agg(F.bit_or(bits).alias("bits_set"))
+    probed = windows.withColumn("word", word).join(F.broadcast(words), "word")
+    return probed.filter(F.col("bits_set").bitwiseAND(bits) == bits).select(windows.columns)
+
+
 def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     """The windows of every distinct item, with the values in their slots.
 
