@@ -7,7 +7,7 @@ URL schemes and cue words. Only there does a parser work out the boundaries and
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -22,6 +22,8 @@ class Detector(NamedTuple):
     # In lower case; they are found in any case.
     anchors: Sequence[str]
     parse: Callable[[str, int, int, int], parsers.Match | None]
+    # Finds values inside a match that failed its check. They are reported as ``embedded_<kind>``.
+    salvage: Callable[[str, parsers.Match], Iterator[tuple[int, int]]] | None = None
 
 
 class Span(NamedTuple):
@@ -33,8 +35,10 @@ class Span(NamedTuple):
 DETECTORS = {
     "email": Detector(["@"], parsers.email),
     "ip": Detector([f".{digit}" for digit in string.digits], parsers.ip_address),
-    "card": Detector(string.digits, parsers.card_number),
-    "phone": Detector([f"+{digit}" for digit in string.digits], parsers.phone_number),
+    "card": Detector(string.digits, parsers.card_number, parsers.cards_within),
+    "phone": Detector(
+        [f"+{digit}" for digit in string.digits], parsers.phone_number, parsers.phone_within
+    ),
     "account": Detector(
         ["account", "account no", "account number", "acct", "a/c", "a/c no", "ssn"],
         parsers.account_number,
@@ -65,17 +69,19 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         found: dict[str, list[Span]] = {kind: [] for kind in self.detectors}
+        embedded: list[Span] = []
         used = dict.fromkeys(self.detectors, 0)
         # Lowering only A-Z keeps every character in its place.
         for last, (kind, length) in self.automaton.iter(text.encode().lower().decode()):
-            start = last + 1 - length
-            if start < used[kind]:
-                continue
-            if match := self.detectors[kind].parse(text, start, last + 1, used[kind]):
+            start, detector = last + 1 - length, self.detectors[kind]
+            if start >= used[kind] and (match := detector.parse(text, start, last + 1, used[kind])):
                 used[kind] = match.end
                 if match.valid:
                     found[kind].append(Span(kind, match.start, match.end))
-        return [span for spans in found.values() for span in spans]
+                elif detector.salvage:
+                    ranges = detector.salvage(text, match)
+                    embedded += (Span(f"embedded_{kind}", *each) for each in ranges)
+        return [span for spans in found.values() for span in spans] + sorted(embedded)
 
     def redact(self, text: str) -> str:
         parts, done = [], 0
@@ -90,8 +96,8 @@ def find_personal_data(docs: DataFrame, kinds: Collection[str] = DETECTORS) -> D
     """Add ``pii_spans``: the ``kind``, ``start`` and ``end`` of all personal data in each text.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by kind, as in
-    ``DETECTORS``, and then by start. Those of one kind are leftmost and never overlap; a match that
-    fails its check is dropped whole. Spans of different kinds may overlap.
+    ``DETECTORS`` with the embedded ones last, and then by start. Those of one kind are leftmost and
+    never overlap; spans of different kinds may.
 
     A null or empty text has no spans, and time is linear in the length of a long one. Repeated rows
     get equal spans, and an empty table gives no rows.

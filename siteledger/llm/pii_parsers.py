@@ -1,13 +1,13 @@
 """Local parsers that expand an anchor in a text into a span of personal data, and validate it.
 
 Each takes the text, the anchor's range and the position up to which earlier matches of its kind
-have used the text. It reads outwards from the anchor, and never tries a second reading.
+have used the text. It reads outwards from the anchor, and never backtracks.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 DIGITS = frozenset(string.digits)
@@ -20,6 +20,8 @@ PHONE = DIGITS | PHONE_PUNCTUATION
 USER_INFO = MAILBOX | frozenset("~!$&*,;=:")
 SECRET = ALPHANUMERIC | frozenset("_+/=-!@#$%^&*")
 IBAN = frozenset(string.ascii_uppercase) | DIGITS
+# The lengths of the groups in which card numbers are printed.
+CARD_LAYOUTS = [(4, 4, 4, 4), (4, 6, 5), *((length,) for length in range(13, 20))]
 # What may stand between a cue such as "password" and its value.
 CUE_GAP = frozenset(" \t:=#.\"'")
 
@@ -62,6 +64,31 @@ def phone_number(text: str, plus: int, after: int, _used: int) -> Match | None:
     return Match(plus, end, 9 <= len(_digits(text[plus:end])) <= 15) if end >= after + 2 else None
 
 
+def cards_within(text: str, failed: Match) -> Iterator[tuple[int, int]]:
+    """The card numbers in a usual layout that ran together with other digits, such as a date."""
+    groups = list(_digit_groups(text, failed))
+    lengths, free_from = [end - start for start, end in groups], 0
+    for at, (start, _) in enumerate(groups):
+        for layout in CARD_LAYOUTS:
+            if start >= free_from and tuple(lengths[at : at + len(layout)]) == layout:
+                _, end = groups[at + len(layout) - 1]
+                # Payment cards begin with a digit from 3 to 6, which rules out lists of years.
+                if text[start] in "3456" and _passes_luhn(_digits(text[start:end])):
+                    yield start, end
+                    free_from = end
+
+
+def phone_within(text: str, failed: Match) -> Iterator[tuple[int, int]]:
+    """The longest phone number at the start of a run that has too many digits to be one."""
+    count, last_end = 0, None
+    for start, end in _digit_groups(text, failed):
+        count += end - start
+        if 9 <= count <= 15:
+            last_end = end
+    if last_end:
+        yield failed.start, last_end
+
+
 def url_credentials(text: str, _scheme: int, start: int, _used: int) -> Match | None:
     """After a scheme's ``://``: the ``user:password`` before an at-sign."""
     end = _run_end(text, start, USER_INFO)
@@ -157,6 +184,15 @@ def _phone_end(text: str, start: int) -> int:
     return _run_start(text, _run_end(text, start, PHONE), PHONE_PUNCTUATION, start)
 
 
+def _digit_groups(text: str, match: Match) -> Iterator[tuple[int, int]]:
+    position = match.start
+    while position < match.end:
+        end = _run_end(text, position, DIGITS)
+        if end > position:
+            yield position, end
+        position = end + 1
+
+
 def _digits(text: str) -> str:
     return "".join(filter(DIGITS.__contains__, text))
 

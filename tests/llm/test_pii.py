@@ -50,7 +50,7 @@ def test_anchor_expansion_finds_exactly_what_the_patterns_do():
     for _ in range(20_000):
         text = "".join(draw.choices(draw.sample(scraps, 6), k=draw.randint(0, 25)))
         expected = spans_by_pattern(text)
-        assert scanner.spans(text) == expected
+        assert [span for span in scanner.spans(text) if span.kind in PATTERNS] == expected
         kinds.update(kind for kind, *_ in expected)
     assert kinds == set(PATTERNS)
 
@@ -72,6 +72,8 @@ def test_sample_documents_get_the_counts_and_digest_of_their_base_spans(spark, s
         ("at 192.0.2.1, not 192.0.2.256", "at [IP], not 192.0.2.256"),
         ("4111-1111-1111-1111; 4111111111111112", "[CARD]; 4111111111111112"),
         ("call +1 (555) 555-0100.", "call [PHONE]."),
+        ("4111 1111 1111 1111 12/29", "[EMBEDDED_CARD] 12/29"),
+        ("+1 555 555-0100 4111111111111111", "[EMBEDDED_PHONE] [EMBEDDED_CARD]"),
         ("TEL: (555) 555-0100, hotel 5555550100", "TEL: [TELEPHONE], hotel 5555550100"),
         ("ftp://ann:hunter2@host/ http://host/", "ftp://[CREDENTIALS]@host/ http://host/"),
         ("Account No. 12 345 678; account 42", "Account No. [ACCOUNT]; account 42"),
