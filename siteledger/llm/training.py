@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.operators.relational import lookup
+from siteledger.llm.frames import join_side
 from siteledger.sources.scratch import materialize
 
 
@@ -25,15 +25,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
     All labels get equal room, and what a rare one leaves over goes to the others. A hash of the id
     decides within a label, so the sample does not depend on how the tables are partitioned.
-    Null labels and labels without a document are ignored, and repeated rows count once.
+    Null labels and labels without a document are ignored, and a repeated row is sampled once.
+    Nothing but the sample itself is shuffled.
     """
-    known = labels.select("doc_id", "label").dropna().distinct()
+    known = labels.select("doc_id", "label").dropna()
     populations = known.groupBy("label").agg(F.count("*").alias("population"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double")
     chosen = (
-        lookup(known, populations, "label")
+        known.join(join_side(populations, row_bytes=64), "label")
         .orderBy(draw * F.col("population"), "doc_id", "label")
         .limit(max_rows)
+        .distinct()
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return materialize(texts.groupBy(*chosen.columns).agg(F.max("text").alias("text")))

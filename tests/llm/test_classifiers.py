@@ -75,8 +75,9 @@ def test_held_out_labels_and_sources_have_no_influence(spark, data_dir, corpus_o
 def test_the_sample_is_bounded_and_keeps_a_rare_label(spark, docs_of):
     labels = labels_of(spark, [1] * 10 + [0] * 980 + [None] * 10)
     docs = docs_of(["text"] * 1000)
-    sample = labelled_sample(docs.union(docs), labels.union(labels), max_rows=50).collect()
+    sample = labelled_sample(docs.union(docs), labels, max_rows=50).collect()
     assert Counter((row.label, row.population) for row in sample) == {(1, 10): 10, (0, 980): 40}
+    assert labelled_sample(docs, labels.union(labels), max_rows=5000).count() == 990
 
 
 def test_subwords_are_the_ngrams_of_each_word_however_the_text_is_blocked(monkeypatch):
