@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import clamp
-from siteledger.llm.frames import broadcast_if_small, join_side
-from siteledger.sources.scratch import materialize
+from siteledger.llm.frames import broadcast_if_small, counted, join_side
+from siteledger.sources.scratch import discard, materialize
 from siteledger.sources.tables import measured
 
 # Neighbouring histogram bins differ by 3% in squared distance.
@@ -38,20 +38,20 @@ def minimum_covariance_determinant(
     and ends when no group's log determinant changes by more than ``tolerance``.
     """
     row_bytes = 8 * (dims * dims + dims) + 96
-    estimates = join_side(_starts(points, dims), row_bytes)
+    stored, n_estimates = counted(_starts(points, dims))
     for _ in range(max_steps):
+        estimates = broadcast_if_small(stored, n_estimates * row_bytes)
         stepped, seen = measured(
             _concentrate(points.join(estimates, "key"), dims, support),
-            rows=F.count("*"),
             change=F.max(F.abs(F.col("earlier") - F.col("log_det"))),
         )
-        estimates = materialize(stepped.drop("earlier"))
-        estimates = broadcast_if_small(estimates, seen.get["rows"] * row_bytes)
+        earlier, stored = stored, materialize(stepped.drop("earlier"))
+        discard(earlier)
         if (seen.get["change"] or 0) <= tolerance:
             break
 
     outcome = F.struct("log_det", "start", "n", "center", "precision")
-    best = estimates.groupBy("key").agg(F.min(outcome).alias("best")).select("key", "best.*")
+    best = stored.groupBy("key").agg(F.min(outcome).alias("best")).select("key", "best.*")
     # The central points of a normal population have a smaller covariance than all, by this factor.
     shrinkage = _chi_square_cdf(chi_square_quantile(support, dims), dims + 2) / support
     near = squared_distance(dims) * shrinkage <= chi_square_quantile(REWEIGHTED_SHARE, dims)
