@@ -45,7 +45,9 @@ def on_time_by_category(ledger: Ledger) -> DataFrame:
 def on_time_by_project(ledger: Ledger) -> DataFrame:
     """Which projects get their materials on time."""
     rates = ledger.orders.groupBy("project_id").agg(*_punctuality())
-    return with_project(rates, ledger, project_name="name", state="state").select(
+    # Both sides have one row per project, so a plain join can keep the aggregate's partitions.
+    sites = ledger.projects.selectExpr("project_id", "name AS project_name", "state")
+    return rates.join(sites, "project_id").select(
         "project_id", "project_name", "state", "total_pos", "on_time_pos", "on_time_rate_pct"
     )
 
