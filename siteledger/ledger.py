@@ -103,6 +103,10 @@ class Ledger:
         totals = derive.vendor_order_totals(self.orders)
         return self.vendor_scorecards.join(totals, "vendor_id", "left")
 
+    def opened_now(self) -> Ledger:
+        """This ledger, with all that is built from it seeing the same state of the input files."""
+        return self
+
     def for_reports(self) -> Ledger:
         """This ledger, readied for a run of many reports. Stored tables need no readying."""
         return self
@@ -165,13 +169,14 @@ class DerivedLedger(Ledger):
     def vendor_scorecards(self) -> DataFrame:
         return self.vendor_business.select(*STORE_SCHEMAS["vendor_scorecards"])
 
-    def for_reports(self) -> Ledger:
-        # All reports are to see the same state of the input files.
+    def opened_now(self) -> Ledger:
         self.tables.open_now(LEDGER_INPUTS)
+        return self
+
+    def for_reports(self) -> Ledger:
         return PinnedLedger(self, whole_rows=False)
 
     def for_extracts(self) -> Ledger:
-        self.tables.open_now(LEDGER_INPUTS)
         return PinnedLedger(self, whole_rows=True)
 
     def _screened_quotes(self, vendor_join: str) -> DataFrame:

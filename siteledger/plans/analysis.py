@@ -54,7 +54,7 @@ def run_analysis_script(
     sections: Collection[int] = SECTIONS,
 ) -> DataFrame:
     """Run the chosen sections over raw inputs or a store, and return each statement's row count."""
-    ledger = open_ledger(spark, input_dir).for_reports()
+    ledger = open_ledger(spark, input_dir).opened_now().for_reports()
     return write_analysis(ledger, output_dir or fresh_folder(spark, "analysis"), sections)
 
 
