@@ -99,7 +99,7 @@ def forecast_demand(
 
 
 def _monthly_demand(orders: DataFrame, first_month: date) -> DataFrame:
-    """Orders and quantity per category, ``year`` and ``step``, both counted from the first month."""
+    """Orders and quantity per category, ``year`` and ``step``, counted from the first month."""
     origin = first_month.year * 12 + first_month.month
     ahead = F.year("order_date") * 12 + F.month("order_date") - origin
     return (

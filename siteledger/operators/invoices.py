@@ -125,11 +125,12 @@ def _earliest_near_bill(bills: DataFrame, max_days_apart: int) -> DataFrame:
     patterned = lookup(dated, several, *alike, how="left_semi").select(
         *alike, "day", "bill", F.explode(F.expr(patterns)).alias("pattern")
     )
-    period = Window.partitionBy(*alike, "pattern").orderBy("day")
+    by_day = Window.partitionBy(*alike, "pattern").orderBy("day")
+    period = by_day.rangeBetween(-max_days_apart, max_days_apart)
     earliest = (
         patterned.groupBy(*alike, "pattern", "day")
         .agg(F.min("bill").alias("near"))
-        .withColumn("near", F.min("near").over(period.rangeBetween(-max_days_apart, max_days_apart)))
+        .withColumn("near", F.min("near").over(period))
     )
     nearby = lookup(patterned, earliest, *alike, "pattern", "day")
     return nearby.groupBy("bill").agg(F.min("near").alias("near"))
@@ -145,6 +146,7 @@ def payables(invoices: DataFrame, vendors: DataFrame, closing_month: date) -> Da
     dated, due, paid = F.col("invoice_date"), F.col("due_date"), F.col("paid_date")
     settled_in = F.when(paid.isNotNull(), month_start(F.greatest(paid, dated)))
     overdue_from = F.when(due.isNotNull(), month_start(F.greatest(F.date_add(due, 1), dated)))
+    settled_in_time = (settled_in <= overdue_from).eqNullSafe(True)
     movements = (
         invoices.filter(month_start(dated) <= closing)
         .select(
@@ -153,7 +155,7 @@ def payables(invoices: DataFrame, vendors: DataFrame, closing_month: date) -> Da
             F.when(paid > due, F.datediff(paid, due)).alias("days_late"),
             month_start(dated).alias("billed_in"),
             settled_in.alias("settled_in"),
-            F.when(~(settled_in <= overdue_from).eqNullSafe(True), overdue_from).alias("overdue_in"),
+            F.when(~settled_in_time, overdue_from).alias("overdue_in"),
         )
         .selectExpr("*", "explode(array_distinct(array(billed_in, overdue_in, settled_in))) month")
         .filter(F.col("month") <= closing)

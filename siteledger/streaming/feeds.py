@@ -61,7 +61,7 @@ def read_feed(
 
 
 def state_partitions_for(inputs: TableFolder, name: str) -> int:
-    """Partitions for state that grows with a feed: by the feed's size, and at least one per core."""
+    """Partitions for state that grows with a feed: by its size, and at least one per core."""
     by_size = ceil(footprint(inputs.spark, inputs.path(name)).size / FEED_BYTES_PER_STATE_PARTITION)
     return max(by_size, inputs.spark.sparkContext.defaultParallelism)
 

@@ -1,4 +1,4 @@
-"""A company small enough to do by hand: every expected row here was worked out on paper.
+"""A company small enough to do by hand: every expected row follows from this table.
 
     order  project vendor cat  placed  promised  delivered  value   match  count: booked, issued
     A      P1      V1     C1   Jan 10  Jan 20    Jan 18      6,000  Pass   60, 57  -> cover  2
@@ -24,6 +24,7 @@ from tests.building import (
     category,
     change,
     count,
+    master_data,
     order,
     project,
     quote,
@@ -31,7 +32,7 @@ from tests.building import (
     vendor,
     write_inputs,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, by_key
 
 FEBRUARY = {"order_date": "2025-02-10"}
 OPEN = {"actual_date": None, "three_way_match": None}
@@ -237,3 +238,51 @@ def test_every_grain_of_the_drilldown_adds_up_to_the_hand_worked_totals(spark, c
     assert ("-S-", None, "North", None, 3, 1, 9800, 1) in rows
     grains = {row.grain for row in rows}
     assert [sum(row.spend_inr for row in rows if row.grain == g) for g in grains] == [11_000] * 8
+
+
+def test_the_kpi_summary_of_a_known_half_year(spark, inputs_of):
+    """Of 49 orders 44 are on time, 48 pass, 4 are amended, 48 are counted right and 29 run low."""
+    rows = [
+        order(f"PO{at}", vendor_id=None, amended=int(at < 4))
+        | ({"actual_date": "2025-01-21"} if at < 5 else {})
+        | ({"three_way_match": "Fail"} if at == 0 else {})
+        for at in range(49)
+    ]
+    marks = [10.0] * 19 + [6.0] * 2 + [0.0]
+    folder = inputs_of(
+        raw_orders=rows,
+        stock_counts=[count(at, f"PO{at}", 10 + (at == 0), 9 * (at < 29)) for at in range(49)],
+        vendor_master=[vendor(f"V{at}") for at in range(22)],
+        vendor_ratings=[rating(f"V{at}", prior_delivery_score=m) for at, m in enumerate(marks)],
+    )
+    summary = commands()["extract_kpi_summary"](spark, folder)
+    assert summary.select("achieved", "status").collect() == [
+        (89.8, "Missed"),
+        (None, "Missed"),
+        (49, "Exceeded"),
+        (98.0, "Exceeded"),
+        (98.0, "Exceeded"),
+        (29, "Review"),
+        (0.49, "Informational"),
+        (8.2, "Met"),
+        (86.4, "Exceeded"),
+        (100, "Exceeded"),
+    ]
+
+
+def test_the_price_extract_of_a_known_market(spark, inputs_of):
+    """Eleven quotes total 83,819.76, against a market range of 5,800 to 8,500."""
+    prices = ["8429.98", "6412.18", "6254.49", "7843.11", *["7840"] * 7]
+    market = benchmark(high=8500, low=5800, selected_price=6200)
+    folder = inputs_of(
+        **master_data() | {"price_benchmarks": [market]},
+        raw_quotes=[quote(f"Q{at}", price) for at, price in enumerate(prices)],
+    )
+    extract = commands()["extract_price_benchmarking"](spark, folder)
+    found = by_key(extract, "quote_id", "saving_vs_avg_pct", "selected", "vs_avg_pct")
+    assert [found[f"Q{at}"] for at in range(3)] == [
+        (-17.9, 0, -10.6),
+        (10.32, 0, 15.9),
+        (12.52, 1, 17.9),
+    ]
+    assert extract.first().avg_price_for_category == pytest.approx(7619.978181818181, rel=1e-15)
