@@ -17,7 +17,7 @@ from siteledger.llm.frames import attach, indices, join_on, join_side, whole_tex
 from siteledger.sources.tables import literal_rows
 
 _UNSPACED_SCRIPTS = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
-# A word, a number, a sign that is a unit, or a character of a script that is written without spaces.
+# A word, a number, a sign that is a unit, or a character of a script written without spaces.
 TOKEN = (
     rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]]]++"
     rf"|[0-9]++(?:[.,][0-9]++)*+|[$%€£¥₹{_UNSPACED_SCRIPTS}]"
@@ -67,7 +67,7 @@ def flag_contamination(
     Punctuation and spacing are ignored, and an item is also found in all upper or all lower case.
     A verdict rests on the whole text alone, so ids may be null or repeat. Null and empty texts are
     clean. Items with equal tokens count once, and null or empty ones match nothing. Either table
-    may be empty.
+    may be empty. Other columns stay, unless a result has their name.
     """
     preference = F.struct(-F.col("coverage"), "reparameterised", "item_id", "coverage")
     findings = (

@@ -23,6 +23,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``whole_text`` for Python, which cannot take the invalid UTF-8 that Spark lets pass."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 
@@ -91,6 +96,6 @@ def per_text(function: Callable[[str], Any], result_type: str) -> Column:
 
     @F.arrow_udf(spark_type)
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py() or "") for text in texts], arrow_type)
+        return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
-    return of_texts("text")
+    return of_texts(decodable_text())

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from siteledger.llm.frames import decodable_text
 from siteledger.llm.jaccard.shingles import occurs_once, run_starts, shingle_set
 
 SHINGLES_PER_BATCH = 1 << 20
@@ -53,7 +54,7 @@ def unique_shingle_counts(texts: DataFrame, width: int, total_shingles: int) ->
         "shared_keys array<int>"
     )
     return (
-        texts.select("id", "text")
+        texts.select("id", decodable_text())
         .mapInArrow(send, sent)
         .groupBy("sector")
         .applyInArrow(count, "sector bigint, ids array<bigint>, counts array<int>")
@@ -69,7 +70,7 @@ def _bounded_batches(
     for batch in batches:
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
             ids.append(doc_id)
-            sets.append(shingle_set(text.as_py() or "", width))
+            sets.append(shingle_set(text.as_py(), width))
             held += len(sets[-1]) + 16
             if held >= SHINGLES_PER_BATCH:
                 yield ids, sets

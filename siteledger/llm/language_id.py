@@ -73,6 +73,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     A text is ambiguous if its language leads the next by less than ``min_lead``; a tie goes to the
     first in alphabetical order. A text that is null or has no letter is ``und`` and ambiguous, with
     score 0. Repeated rows get equal results, and an empty table gives no rows.
+    Other columns stay, unless a result has their name.
     """
     result_type = "struct<lang_pred: string, score: double, ambiguous: boolean>"
     return with_fields(docs, per_text(lambda text: model.identify(text, min_lead), result_type))

@@ -53,6 +53,7 @@ def pack_pieces(
     Pieces of equal length are placed in their input order, repeated rows each by itself. A length
     that is null or outside 1 to ``capacity`` gets no sequence and no offset. An empty table gives
     no rows. Drop ``token_ids`` first if only the plan is wanted, and nothing large is shuffled.
+    Other columns stay, unless a result has their name.
     """
     # Storing the numbered rows makes a retried task see the same pool.
     stored, n_pieces = counted(

@@ -100,7 +100,7 @@ def find_personal_data(docs: DataFrame, kinds: Collection[str] = DETECTORS) -> D
     never overlap; spans of different kinds may.
 
     A null or empty text has no spans, and time is linear in the length of a long one. Repeated rows
-    get equal spans, and an empty table gives no rows.
+    get equal spans, and an empty table gives no rows. Other columns stay.
     """
     result_type = "array<struct<kind: string, start: int, end: int>>"
     return docs.withColumn("pii_spans", per_text(Scanner(kinds).spans, result_type))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.additive_model import AdditiveModel, fit_additive_model
-from siteledger.llm.frames import per_text
+from siteledger.llm.frames import decodable_text, per_text
 from siteledger.llm.training import collect_examples, labelled_sample
 
 # Kinds of ASCII characters whose share of a text's bytes is a feature.
@@ -85,12 +85,12 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``quality_score``, the chance that a document is good, from its whole text alone.
 
     A null text scores as an empty one, and a text longer than any in training as the longest.
-    Repeated rows get equal scores, and an empty table gives no rows.
+    Repeated rows get equal scores, and an empty table gives no rows. Other columns stay.
     """
 
     @F.arrow_udf("double")
     def chance(texts: pa.Array) -> pa.Array:
-        features = np.array([text_features(text.as_py() or "") for text in texts])
+        features = np.array([text_features(text.as_py()) for text in texts])
         return pa.array(model.predict(features.reshape(-1, len(TextFeatures._fields))))
 
-    return docs.withColumn("quality_score", chance("text"))
+    return docs.withColumn("quality_score", chance(decodable_text()))

@@ -32,6 +32,7 @@ def apply_quality_rules(
     A source with under ``min_group_rows`` such texts in a language says too little about itself,
     and is judged by that language as a whole. A null language or source is a group like any other.
     Repeated rows each count and are judged alike, and an empty table gives no rows.
+    Other columns stay, unless a result has their name.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     coordinates = _coordinates()

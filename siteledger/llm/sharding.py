@@ -87,6 +87,7 @@ def shard_documents(
     Slots follow the id, so copies of a text spread over all shards. A row without an id is placed
     by its text, and repeated rows take successive positions. A null text weighs as an empty one.
     A document is never split, however long. An empty table gives no rows and an even map.
+    Other columns stay, unless a result has their name.
     """
     if not 0 < n_shards <= n_slots:
         raise ValueError("there must be at least one shard, and a slot for every shard")

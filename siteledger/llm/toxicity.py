@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.frames import per_text
+from siteledger.llm.frames import decodable_text, per_text
 from siteledger.llm.subwords import subword_buckets
 from siteledger.llm.training import collect_examples, labelled_sample, sigmoid, softmax
 from siteledger.sources.scratch import materialize
@@ -88,6 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without any known n-gram, such as a null or empty one, scores 0. The score follows the
     density of abuse, not the length. Repeated rows score alike, and an empty table gives no rows.
+    Other columns stay.
     """
     return docs.withColumn("toxicity_score", per_text(model.score, "double"))
 
@@ -135,14 +136,14 @@ def _document_counts(sample: DataFrame) -> DataFrame:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
             for text, is_toxic in zip(*batch.columns, strict=True):
-                present = reduce(np.union1d, _buckets(text.as_py() or ""))
+                present = reduce(np.union1d, _buckets(text.as_py()))
                 # An indexed increment counts an index once, however often it is given.
                 counts[int(is_toxic.as_py())][present] += 1
         buckets = np.flatnonzero(counts.any(axis=0))
         columns = [buckets, counts[0][buckets], counts[1][buckets]]
         yield pa.record_batch(columns, ["bucket", "harmless", "toxic"])
 
-    partial = sample.select("text", (F.col("label") == 1).alias("is_toxic")).mapInArrow(
+    partial = sample.select(decodable_text(), (F.col("label") == 1).alias("is_toxic")).mapInArrow(
         count, "bucket bigint, harmless int, toxic int"
     )
     sums = (F.sum(name).alias(name) for name in ("harmless", "toxic"))

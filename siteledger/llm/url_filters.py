@@ -33,6 +33,7 @@ def judge_urls(
     Repeated rows are judged alike. However long a URL is, it is expanded only to the depths and
     lengths that some rule has. A rule's null path is empty; a rule without a host, or with neither
     verdict, is ignored. Either table may be empty.
+    Other columns stay, unless a result has their name.
     """
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be one of {VERDICTS}, and prefix_bytes 1 to 7")

@@ -100,3 +100,9 @@ def test_the_join_gives_each_id_one_row_and_links_no_empty_text(docs):
     assert all(
         row.component_id == row.doc_id for row in rows if row.doc_id is None or not row.n_shingles
     )
+
+
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'FF20') || 'a@b.example' AS text")
+    assert find_personal_data(docs).select("pii_spans").first() == ([("email", 2, 13)],)

@@ -118,4 +118,5 @@ def test_documents_can_be_read_back_from_sequences_packed_in_many_pools(docs_of,
 
 def test_a_length_that_fits_no_sequence_is_left_unplaced(spark):
     pieces = literal_table(spark, [[None], [0], [4], [5]], {"length": "bigint"})
-    assert by_key(pack_pieces(pieces, 4), "length", "offset") == {None: None, 0: None, 4: 0, 5: None}
+    offsets = by_key(pack_pieces(pieces, 4), "length", "offset")
+    assert offsets == {None: None, 0: None, 4: 0, 5: None}
