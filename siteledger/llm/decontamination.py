@@ -9,6 +9,7 @@ and different names are still different.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ class Criteria:
 
     # Tokens in a window. A shorter item is one window.
     window: int = 8
-    # A window with fewer ordinary words, such as a row of numbers, identifies nothing.
+    # A window with fewer ordinary words, such as a row of numbers, matches only as it is spelled,
+    # and only if it has full length.
     min_words: int = 3
     # Matching windows must cover this many of the item's tokens, or this share of them.
     enough_tokens: int = 13
@@ -64,7 +66,7 @@ def flag_contamination(
     with the greatest ``coverage``, and ``reparameterised`` tells that its fullest match has changed
     values. In a tie an unchanged item comes first, then the lowest id. For others, these are null.
 
-    Punctuation and spacing are ignored, and an item is also found in all upper or all lower case.
+    Punctuation and spacing are ignored, and an item is also found in upper, lower or title case.
     A verdict rests on the whole text alone, so ids may be null or repeat. Null and empty texts are
     clean. Items with equal tokens count once, and null or empty ones match nothing. Either table
     may be empty. Other columns stay, unless a result has their name.
@@ -103,7 +105,10 @@ def _items_found(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> D
     texts = docs.select(_text_key().alias("key"), _tokens().alias("tokens"))
     templates = texts.select("*", F.explode(F.array(_template(with_names=True))).alias("template"))
     windows = _windows(templates.select("*", F.inline(widths))).select(
-        "key", "window", F.col("start").alias("place"), _in_window("tokens").alias("found")
+        "key",
+        F.coalesce(_template_hash(criteria), _spelling_hash()).alias("window"),
+        F.col("start").alias("place"),
+        _in_window("tokens").alias("found"),
     )
     substitutions = F.transform(
         "slots",
@@ -178,10 +183,12 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
             ),
         ),
     )
+    is_full = F.col("width") == criteria.window
+    hashes = F.array(_template_hash(criteria), F.when(is_full, _spelling_hash()))
     return (
         _windows(items.withColumn("template", F.explode(readings)))
         .withColumn("slots", F.array_compact(described))
-        .filter(F.col("width") - F.size("slots") >= criteria.min_words)
+        .withColumn("window", F.explode(F.array_compact(hashes)))
         .select("window", "item", "item_id", "n_tokens", "start", "width", "slots")
         .distinct()
     )
@@ -208,10 +215,20 @@ def _template(with_names: bool) -> Column:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """A row for every ``start`` of a window of ``width`` tokens, with its hash as ``window``."""
+    """A row for every ``start`` of a window of ``width`` tokens."""
     starts = indices(F.size("template") - F.col("width") + 1)
-    each = templates.withColumn("start", F.explode(starts))
-    return each.withColumn("window", F.xxhash64(_in_window("template")))
+    return templates.withColumn("start", F.explode(starts))
+
+
+def _template_hash(criteria: Criteria) -> Column:
+    """The hash of a window's template; null if that has too few words to identify anything."""
+    window = _in_window("template")
+    words = reduce(F.array_remove, (NUMBER_SLOT, UNIT_SLOT, NAME_SLOT), window)
+    return F.when(F.size(words) >= criteria.min_words, F.xxhash64(window))
+
+
+def _spelling_hash() -> Column:
+    return _word_hash(F.array_join(_in_window("tokens"), " "))
 
 
 def _in_window(array: str) -> Column:

@@ -28,17 +28,19 @@ CASES = {
     f"{prose(2, 40_000)} {ORIGINAL}": (0, False),
     ORIGINAL.upper().replace(" ", "!!\n"): (0, False),
     ORIGINAL.lower(): (0, False),
+    ORIGINAL.title(): (0, False),
     ORIGINAL.replace("so how", "so then how"): (0, False),
     CHANGED: (0, True),
     f"{CHANGED} {ORIGINAL}": (0, False),
     "Quiz: Name the capital of Chile": (2, True),
     f"题目：{UNSPACED}答案": (3, False),
+    " ".join(map(str, range(50))): (4, False),
     # One name stands for two people, or four for two: not the same question.
     RACE.format("Eve", 3, "miles", "Eve", 5, "miles", "Finn", "Gus"): (None, None),
     RACE.format("Eve", 3, "miles", "Finn", 5, "hours", "Gus", "Hana"): (None, None),
     RACE.format("Alice", "Bob", 3, "miles", "Bob", 5, 7, "Bob"): (None, None),
     "Alice walks 3 miles every morning while Bob sleeps": (None, None),
-    " ".join(map(str, range(50))): (None, None),
+    " ".join(map(str, range(20, 70))): (None, None),
     prose(3): (None, None),
     "": (None, None),
     None: (None, None),
