@@ -17,17 +17,15 @@ from siteledger.sources.tables import measured
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A Python worker holds several copies of a batch, and keeps the memory of the largest it has seen.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def whole_text() -> Column:
     """A row's text, with null as empty."""
     return F.coalesce("text", F.lit(""))
 
 
-def decodable_text() -> Column:
-    """``whole_text`` for Python, which cannot take the invalid UTF-8 that Spark lets pass."""
-    return F.make_valid_utf8(whole_text()).alias("text")
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 
@@ -89,7 +87,18 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(name)).drop(name)
 
 
-def per_text(function: Callable[[str], Any], result_type: str) -> Column:
+def text_for_python(docs: DataFrame) -> Column:
+    """``whole_text`` without the invalid UTF-8 that Spark lets pass and Python cannot decode.
+
+    Unless the session has its own limit, it is also told to hand over rows in small batches.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
+def per_text(docs: DataFrame, function: Callable[[str], Any], result_type: str) -> Column:
     """``function`` of each row's whole text, with null as empty, computed over Arrow batches."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -98,4 +107,4 @@ def per_text(function: Callable[[str], Any], result_type: str) -> Column:
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
-    return of_texts(decodable_text())
+    return of_texts(text_for_python(docs))

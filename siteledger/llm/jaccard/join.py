@@ -97,9 +97,8 @@ class JaccardJoin:
 
     @cached_property
     def _profiles(self) -> DataFrame:
-        summary = per_text(
-            partial(size_and_digest, width=self.width), "struct<size: bigint, digest: binary>"
-        )
+        summarise = partial(size_and_digest, width=self.width)
+        summary = per_text(self._texts, summarise, "struct<size: bigint, digest: binary>")
         return materialize(self._texts.select("id", summary.alias("set")).select("id", "set.*"))
 
     @cached_property
@@ -126,8 +125,8 @@ class JaccardJoin:
         wanted = self._representatives.join(unique, "id", "left").filter(
             shared * self.threshold.denominator >= F.col("size") * self.threshold.numerator
         )
-        shingles = per_text(partial(shingle_set, width=self.width), "array<bigint>")
         texts = self._texts.join(join_side(wanted.select("id", "size"), 2 * _ID_BYTES), "id")
+        shingles = per_text(texts, partial(shingle_set, width=self.width), "array<bigint>")
         return materialize(texts.select("id", "size", shingles.alias("shingles")))
 
     @cached_property

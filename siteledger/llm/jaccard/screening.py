@@ -17,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from siteledger.llm.frames import decodable_text
+from siteledger.llm.frames import text_for_python
 from siteledger.llm.jaccard.shingles import occurs_once, run_starts, shingle_set
 
-SHINGLES_PER_BATCH = 1 << 20
-SHINGLES_PER_SECTOR = 1 << 22
+SHINGLES_PER_BATCH = 1 << 19
+SHINGLES_PER_SECTOR = 1 << 21
 
 
 def unique_shingle_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -54,7 +54,7 @@ def unique_shingle_counts(texts: DataFrame, width: int, total_shingles: int) ->
         "shared_keys array<int>"
     )
     return (
-        texts.select("id", decodable_text())
+        texts.select("id", text_for_python(texts))
         .mapInArrow(send, sent)
         .groupBy("sector")
         .applyInArrow(count, "sector bigint, ids array<bigint>, counts array<int>")

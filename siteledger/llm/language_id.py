@@ -59,8 +59,9 @@ def train_language_model(
     It uses the whole texts of at most ``max_rows`` documents, chosen by ``labelled_sample``.
     Without any, the model knows no language and calls every text undetermined.
     """
-    features = per_text(_profile, "struct<buckets: array<smallint>, values: array<float>>")
-    rows, names, _ = collect_examples(labelled_sample(docs, labels, max_rows), features)
+    sample = labelled_sample(docs, labels, max_rows)
+    profile_type = "struct<buckets: array<smallint>, values: array<float>>"
+    rows, names, _ = collect_examples(sample, _profile, profile_type)
     profiles = [(row["buckets"].values.to_numpy(), row["values"].values.to_numpy()) for row in rows]
     languages, classes = np.unique(np.array(names, dtype=object), return_inverse=True)
     code = codewords(len(languages))
@@ -76,7 +77,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     Other columns stay, unless a result has their name.
     """
     result_type = "struct<lang_pred: string, score: double, ambiguous: boolean>"
-    return with_fields(docs, per_text(lambda text: model.identify(text, min_lead), result_type))
+    identified = per_text(docs, lambda text: model.identify(text, min_lead), result_type)
+    return with_fields(docs, identified)
 
 
 def codewords(n_classes: int) -> np.ndarray:

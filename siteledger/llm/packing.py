@@ -38,7 +38,7 @@ def cut_into_pieces(
         return [(n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in bounds]
 
     # The plain generator would make Spark add a filter for empty lists, and so encode twice.
-    return docs.select("doc_id", F.inline_outer(per_text(pieces, _PIECES)))
+    return docs.select("doc_id", F.inline_outer(per_text(docs, pieces, _PIECES)))
 
 
 def pack_pieces(

@@ -103,7 +103,7 @@ def find_personal_data(docs: DataFrame, kinds: Collection[str] = DETECTORS) -> D
     get equal spans, and an empty table gives no rows. Other columns stay.
     """
     result_type = "array<struct<kind: string, start: int, end: int>>"
-    return docs.withColumn("pii_spans", per_text(Scanner(kinds).spans, result_type))
+    return docs.withColumn("pii_spans", per_text(docs, Scanner(kinds).spans, result_type))
 
 
 def redact_personal_data(docs: DataFrame, kinds: Collection[str] = DETECTORS) -> DataFrame:
@@ -112,5 +112,5 @@ def redact_personal_data(docs: DataFrame, kinds: Collection[str] = DETECTORS) ->
     Overlapping spans become one marker, named after the one that starts first, or else is longer.
     A null text stays null, and every row stays.
     """
-    redacted = per_text(Scanner(kinds).redact, "string")
+    redacted = per_text(docs, Scanner(kinds).redact, "string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.additive_model import AdditiveModel, fit_additive_model
-from siteledger.llm.frames import decodable_text, per_text
+from siteledger.llm.frames import text_for_python
 from siteledger.llm.training import collect_examples, labelled_sample
 
 # Kinds of ASCII characters whose share of a text's bytes is a feature.
@@ -76,7 +76,7 @@ def train_quality_model(
     Without any, the model scores every text 0.5.
     """
     sample = labelled_sample(docs, labels, max_rows)
-    rows, marks, weights = collect_examples(sample, per_text(text_features, "array<double>"))
+    rows, marks, weights = collect_examples(sample, text_features, "array<double>")
     features = rows.flatten().to_numpy().reshape(-1, len(TextFeatures._fields))
     return fit_additive_model(features, (np.array(marks) == 1).astype(float), weights)
 
@@ -93,4 +93,4 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
         features = np.array([text_features(text.as_py()) for text in texts])
         return pa.array(model.predict(features.reshape(-1, len(TextFeatures._fields))))
 
-    return docs.withColumn("quality_score", chance(decodable_text()))
+    return docs.withColumn("quality_score", chance(text_for_python(docs)))

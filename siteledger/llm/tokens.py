@@ -61,24 +61,21 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _settings(self) -> dict:
-        return json.loads(self.definition)
-
     @cached_property
     def _added_tokens(self) -> list[str]:
-        return [token["content"] for token in self._settings["added_tokens"]]
+        return [token["content"] for token in json.loads(self.definition)["added_tokens"]]
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding | None:
-        if not _is_plain_byte_level(self._settings):
+        settings = json.loads(self.definition)
+        if not _is_plain_byte_level(settings):
             return None
         # The vocabulary spells a printable byte as itself, and the others as U+0100 onwards.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         stand_ins = dict(enumerate(sorted(set(range(256)) - printable), start=0x100))
         ranks = {
             token.translate(stand_ins).encode("latin-1"): rank
-            for token, rank in self._settings["model"]["vocab"].items()
+            for token, rank in settings["model"]["vocab"].items()
             if token not in self._added_tokens
         }
         return tiktoken.Encoding(

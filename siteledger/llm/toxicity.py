@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.frames import decodable_text, per_text
+from siteledger.llm.frames import per_text, text_for_python
 from siteledger.llm.subwords import subword_buckets
 from siteledger.llm.training import collect_examples, labelled_sample, sigmoid, softmax
 from siteledger.sources.scratch import materialize
@@ -77,8 +77,8 @@ def train_toxicity_model(
         raise ValueError("vocabulary_size must be from 1 to 32767")
     sample = labelled_sample(docs, labels, max_rows)
     vocabulary, salience = _choose_vocabulary(sample, vocabulary_size)
-    bag = per_text(vocabulary.bag, "struct<rows: array<smallint>, shares: array<float>>")
-    rows, marks, weights = collect_examples(sample, bag)
+    bag_type = "struct<rows: array<smallint>, shares: array<float>>"
+    rows, marks, weights = collect_examples(sample, vocabulary.bag, bag_type)
     layers = _fit(_Bags.of(rows), np.array(marks) == 1, weights, salience, dims, steps)
     return ToxicityModel(vocabulary, *layers)
 
@@ -90,12 +90,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     density of abuse, not the length. Repeated rows score alike, and an empty table gives no rows.
     Other columns stay.
     """
-    return docs.withColumn("toxicity_score", per_text(model.score, "double"))
+    return docs.withColumn("toxicity_score", per_text(docs, model.score, "double"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` puts below the threshold, with all their columns."""
-    return docs.filter(per_text(model.score, "double") < threshold)
+    return docs.filter(per_text(docs, model.score, "double") < threshold)
 
 
 def _buckets(text: str) -> Iterator[np.ndarray]:
@@ -143,9 +143,8 @@ def _document_counts(sample: DataFrame) -> DataFrame:
         columns = [buckets, counts[0][buckets], counts[1][buckets]]
         yield pa.record_batch(columns, ["bucket", "harmless", "toxic"])
 
-    partial = sample.select(decodable_text(), (F.col("label") == 1).alias("is_toxic")).mapInArrow(
-        count, "bucket bigint, harmless int, toxic int"
-    )
+    texts = sample.select(text_for_python(sample), (F.col("label") == 1).alias("is_toxic"))
+    partial = texts.mapInArrow(count, "bucket bigint, harmless int, toxic int")
     sums = (F.sum(name).alias(name) for name in ("harmless", "toxic"))
     return materialize(partial.groupBy("bucket").agg(*sums))
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.frames import join_side
+from siteledger.llm.frames import join_side, per_text
 from siteledger.sources.scratch import materialize
 
 
@@ -41,12 +42,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return materialize(texts.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
 
 
-def collect_examples(sample: DataFrame, features: Column) -> tuple[pa.Array, list, np.ndarray]:
+def collect_examples(
+    sample: DataFrame, describe: Callable[[str], Any], feature_type: str
+) -> tuple[pa.Array, list, np.ndarray]:
     """The sample's features, labels and weights, in a fixed order.
 
-    The features are computed by the executors and must be of bounded width. The weights average 1,
+    The executors ``describe`` each text by features of bounded width. The weights average 1,
     and give each label back the share that it had before sampling.
     """
+    features = per_text(sample, describe, feature_type)
     rows = sample.select("doc_id", "label", "population", features.alias("features")).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     labels = rows["label"].to_pylist()
