@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,13 @@ from siteledger.sources.scratch import materialize
 SHORTEST_NGRAM, LONGEST_NGRAM, BUCKET_BITS = 3, 6, 22
 THRESHOLD = 0.3
 
+# In choosing the vocabulary, no text counts for more than a page of this many n-grams,
+PAGE_NGRAMS = 3000
+# and no n-gram for more than this many mentions in one text.
+MAX_MENTIONS = 3
+# Mentions are added up in whole parts, so that the sums do not depend on the order of the texts.
+_PARTS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -104,7 +110,7 @@ def _buckets(text: str) -> Iterator[np.ndarray]:
 
 def _choose_vocabulary(sample: DataFrame, size: int) -> tuple[Vocabulary, np.ndarray]:
     """The n-grams with the greatest G statistic for being in toxic texts, and their salience."""
-    counts = _document_counts(sample)
+    counts = _mention_counts(sample)
     toxic, harmless = F.col("toxic"), F.col("harmless")
     totals = counts.agg(F.sum(toxic), F.sum(harmless)).first()
     buckets, salience = np.empty(0, np.int64), np.empty(0)
@@ -123,29 +129,41 @@ def _choose_vocabulary(sample: DataFrame, size: int) -> tuple[Vocabulary, np.nda
             .toArrow()
         )
         buckets, evidence, log_odds = (column.to_numpy() for column in best.columns)
-        salience = evidence / evidence.max(initial=1) * log_odds**2
+        salience = evidence / evidence.max(initial=1) * log_odds
     row_of_bucket = np.full(1 << BUCKET_BITS, len(buckets), np.int16)
     row_of_bucket[buckets] = np.arange(len(buckets))
     return Vocabulary(row_of_bucket, len(buckets)), salience
 
 
-def _document_counts(sample: DataFrame) -> DataFrame:
-    """For each bucket, how many ``harmless`` and ``toxic`` texts of the sample have it."""
+def _mentions(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a whole text's n-grams, and how often it mentions each on a page.
+
+    Mere presence would say little, since a long text has nearly every n-gram somewhere.
+    """
+    buckets = counts = np.empty(0, np.int64)
+    for block in _buckets(text):
+        buckets, places = np.unique(np.append(buckets, block), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.ones(len(block))))
+    pages = max(counts.sum() / PAGE_NGRAMS, 1)
+    return buckets, np.minimum(counts / pages, MAX_MENTIONS)
+
+
+def _mention_counts(sample: DataFrame) -> DataFrame:
+    """For each bucket, its mentions in the ``harmless`` and the ``toxic`` texts of the sample."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
             for text, is_toxic in zip(*batch.columns, strict=True):
-                present = reduce(np.union1d, _buckets(text.as_py()))
-                # An indexed increment counts an index once, however often it is given.
-                counts[int(is_toxic.as_py())][present] += 1
+                present, mentions = _mentions(text.as_py())
+                counts[int(is_toxic.as_py())][present] += np.ceil(mentions * _PARTS).astype(int)
         buckets = np.flatnonzero(counts.any(axis=0))
         columns = [buckets, counts[0][buckets], counts[1][buckets]]
         yield pa.record_batch(columns, ["bucket", "harmless", "toxic"])
 
     texts = sample.select(text_for_python(sample), (F.col("label") == 1).alias("is_toxic"))
-    partial = texts.mapInArrow(count, "bucket bigint, harmless int, toxic int")
-    sums = (F.sum(name).alias(name) for name in ("harmless", "toxic"))
+    partial = texts.mapInArrow(count, "bucket bigint, harmless bigint, toxic bigint")
+    sums = ((F.sum(name) / _PARTS).alias(name) for name in ("harmless", "toxic"))
     return materialize(partial.groupBy("bucket").agg(*sums))
 
 

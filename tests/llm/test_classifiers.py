@@ -151,6 +151,18 @@ def test_unseen_misspellings_of_an_insult_are_caught(spark, docs_of):
     assert sorted(by_key(drop_toxic(unseen, model), "doc_id", "lang")) == [0, 1]
 
 
+def test_an_insult_is_learned_though_long_harmless_texts_quote_it(spark, docs_of):
+    # The insult is made up for the test.
+    abusive = [prose(seed) + " blockhead" * 3 for seed in range(30)]
+    quoting = [prose(100 + seed, 5000) + " blockhead" for seed in range(30)]
+    plain = [prose(200 + seed) for seed in range(30)]
+    labels = labels_of(spark, [1] * 30 + [0] * 60)
+    model = train_toxicity_model(docs_of(abusive + quoting + plain), labels)
+    unseen = [prose(900 + at) + " blockhead" * 3 * (at % 2) for at in range(40)]
+    kept = drop_toxic(docs_of([*unseen, prose(999, 5000) + " blockhead"]), model)
+    assert sorted(by_key(kept, "doc_id", "lang")) == list(range(0, 41, 2))
+
+
 @pytest.mark.parametrize("n_labelled", [0, 3])
 def test_models_without_examples_or_with_one_class_still_answer(spark, docs_of, n_labelled):
     docs, ones = docs_of(map(prose, range(3))), labels_of(spark, [1] * n_labelled)
