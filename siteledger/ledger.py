@@ -10,6 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.operators import derive
+from siteledger.operators.order_totals import GRAIN, roll_up, total_orders
 from siteledger.operators.relational import lookup
 from siteledger.policy import DEFAULT_POLICY, Policy
 from siteledger.sources.schemas import STORE_SCHEMAS
@@ -103,13 +104,17 @@ class Ledger:
         totals = derive.vendor_order_totals(self.orders)
         return self.vendor_scorecards.join(totals, "vendor_id", "left")
 
+    def order_totals(self, *keys: str) -> DataFrame:
+        """Counts and sums over the orders, by any keys of ``order_totals.GRAIN`` or by none."""
+        return total_orders(self.orders, keys)
+
     def opened_now(self) -> Ledger:
         """This ledger, with all that is built from it seeing the same state of the input files."""
         return self
 
     def for_reports(self) -> Ledger:
-        """This ledger, readied for a run of many reports. Stored tables need no readying."""
-        return self
+        """This ledger, readied for a run of many reports."""
+        return TotalledLedger(self)
 
     def for_extracts(self) -> Ledger:
         """This ledger, readied for extracts, which read whole rows and some of them twice."""
@@ -190,23 +195,41 @@ class DerivedLedger(Ledger):
         return derive.days_of_cover(reconciled, self.policy)
 
 
-class PinnedLedger(Ledger):
-    """Another ledger, of which whatever takes a shuffle is computed once.
+class TotalledLedger(Ledger):
+    """Another ledger, whose order totals all come from one scan of the orders.
 
-    Each costly view is written to scratch on first use, so reports may be built from many threads.
-    Without ``whole_rows`` it spares what only extracts read: payment terms and receipt numbers.
+    What is shared is written to scratch on first use, so reports may be built from many threads.
     """
 
-    def __init__(self, ledger: Ledger, whole_rows: bool) -> None:
+    def __init__(self, ledger: Ledger) -> None:
         super().__init__(ledger, ledger.policy)
-        self.whole_rows = whole_rows
         self._pinned: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in ("quotations", "inventory", "stock", "business")}
+        self._locks: dict[str, Lock] = {}
 
     @cached_property
     def orders(self) -> DataFrame:
         return self.tables.orders
 
+    def order_totals(self, *keys: str) -> DataFrame:
+        return roll_up(self._pin("totals", lambda: self.tables.order_totals(*GRAIN)), keys)
+
+    def _pin(self, name: str, view: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._pinned:
+                self._pinned[name] = materialize(view())
+            return self._pinned[name]
+
+
+class PinnedLedger(TotalledLedger):
+    """A derived ledger, of which whatever takes a shuffle is computed once.
+
+    Without ``whole_rows`` it spares what only extracts read: payment terms and receipt numbers.
+    """
+
+    def __init__(self, ledger: Ledger, whole_rows: bool) -> None:
+        super().__init__(ledger)
+        self.whole_rows = whole_rows
+
     @cached_property
     def vendor_quotations(self) -> DataFrame:
         unread = [] if self.whole_rows else ["payment_terms"]
@@ -228,12 +251,6 @@ class PinnedLedger(Ledger):
     def vendor_scorecards(self) -> DataFrame:
         return self.vendor_business.select(*STORE_SCHEMAS["vendor_scorecards"])
 
-    def _pin(self, name: str, view: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._pinned:
-                self._pinned[name] = materialize(view())
-            return self._pinned[name]
-
 
 def derive_ledger(
     spark: SparkSession, input_dir: str, policy: Policy = DEFAULT_POLICY

@@ -6,107 +6,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import rules
-from siteledger.functions.columns import VALUE, flag, is_set, month_label, month_start
-from siteledger.functions.rounding import lakhs, money_ratio, percent, rounded_mean
+from siteledger.functions.columns import VALUE, month_label
+from siteledger.functions.rounding import lakhs, money_ratio, percent, ratio
 from siteledger.ledger import Ledger
 from siteledger.operators.labels import with_category, with_project, with_vendor
 from siteledger.operators.relational import sorted_by
 
 
 def _punctuality() -> list[Column]:
-    total, on_time = F.count("*"), F.sum("on_time")
-    return [
-        total.alias("total_pos"),
-        on_time.alias("on_time_pos"),
-        percent(on_time, total).alias("on_time_rate_pct"),
-    ]
+    total, on_time = F.col("total_pos"), F.col("on_time_pos")
+    return [total, on_time, percent(on_time, total).alias("on_time_rate_pct")]
 
 
 def on_time_overall(ledger: Ledger) -> DataFrame:
     """The on-time delivery rate over all orders, open ones included."""
-    return ledger.orders.agg(*_punctuality())
+    return ledger.order_totals().select(*_punctuality())
 
 
 @sorted_by("-on_time_rate_pct", "cat_id")
 def on_time_by_category(ledger: Ledger) -> DataFrame:
     """Each material category's on-time rate beside its target."""
-    rates = ledger.orders.groupBy("cat_id").agg(*_punctuality())
-    return with_category(rates, ledger, material_category="name", target="on_time_pct").selectExpr(
+    totals = ledger.order_totals("cat_id")
+    return with_category(totals, ledger, material_category="name", target="on_time_pct").select(
         "cat_id",
         "material_category",
-        "total_pos",
-        "on_time_pos",
-        "on_time_rate_pct",
-        "target * 100 AS paper_target_pct",
+        *_punctuality(),
+        (F.col("target") * 100).alias("paper_target_pct"),
     )
 
 
 @sorted_by("-on_time_rate_pct", "project_id")
 def on_time_by_project(ledger: Ledger) -> DataFrame:
     """Which projects get their materials on time."""
-    rates = ledger.orders.groupBy("project_id").agg(*_punctuality())
+    totals = ledger.orders.groupBy("project_id").agg(
+        F.count("*").alias("total_pos"), F.sum("on_time").alias("on_time_pos")
+    )
     # Both sides have one row per project, so a plain join can keep the aggregate's partitions.
     sites = ledger.projects.selectExpr("project_id", "name AS project_name", "state")
-    return rates.join(sites, "project_id").select(
-        "project_id", "project_name", "state", "total_pos", "on_time_pos", "on_time_rate_pct"
+    return totals.join(sites, "project_id").select(
+        "project_id", "project_name", "state", *_punctuality()
     )
 
 
 @sorted_by("-avg_delay_days", "cat_id")
 def lead_time_by_category(ledger: Ledger) -> DataFrame:
     """Mean promised lead time, actual lead time and delay, each over the orders that have one."""
-    spans = {
-        "avg_promised_lead_days": F.datediff("promised_date", "order_date"),
-        "avg_actual_lead_days": rules.lead_days(),
-        "avg_delay_days": rules.delay_days(),
-    }
-    means = ledger.orders.groupBy("cat_id").agg(
-        *(rounded_mean(days, 1).alias(name) for name, days in spans.items())
+    return with_category(ledger.order_totals("cat_id"), ledger, material_category="name").select(
+        "cat_id",
+        "material_category",
+        ratio("promised_days", "promised_pos", 1).alias("avg_promised_lead_days"),
+        ratio("lead_days", "lead_pos", 1).alias("avg_actual_lead_days"),
+        ratio("delay_days", "delay_pos", 1).alias("avg_delay_days"),
     )
-    labelled = with_category(means, ledger, material_category="name")
-    return labelled.select("cat_id", "material_category", *spans)
 
 
 @sorted_by("month")
 def monthly_activity(ledger: Ledger) -> DataFrame:
     """Number and value of the orders raised each month. Undated orders form a null month."""
-    value = F.sum("total_value_inr")
-    return (
-        ledger.orders.groupBy(month_start("order_date").alias("month"))
-        .agg(
-            F.count("*").alias("pos_raised"),
-            value.alias("total_value_inr"),
-            lakhs(value).alias("value_lakhs"),
-        )
-        .withColumn("month", month_label("month"))
+    return ledger.order_totals("month").select(
+        month_label("month").alias("month"),
+        F.col("total_pos").alias("pos_raised"),
+        F.col("value_inr").alias("total_value_inr"),
+        lakhs("value_inr").alias("value_lakhs"),
     )
 
 
 def po_summary(ledger: Ledger) -> DataFrame:
     """Order management in one row. The match figures are null, not 0, if no order passes."""
-    total, spend = F.count("*"), F.sum("total_value_inr")
-    on_time = F.sum("on_time")
-    passed = F.sum(F.when(rules.match_passed(), 1))
-    amended = F.sum(flag(is_set("amended")))
-    return ledger.orders.agg(
-        total.alias("total_pos"),
-        on_time.alias("on_time_deliveries"),
-        percent(on_time, total).alias("on_time_pct"),
-        passed.alias("three_way_pass"),
-        percent(passed, total).alias("three_way_match_pct"),
-        amended.alias("amended_pos"),
-        percent(amended, total).alias("amended_pct"),
-        rounded_mean(rules.lead_days(), 1).alias("avg_lead_time_days"),
-        spend.alias("total_spend_inr"),
-        lakhs(spend).alias("total_value_lakhs"),
+    return ledger.order_totals().select(
+        "total_pos",
+        F.col("on_time_pos").alias("on_time_deliveries"),
+        percent("on_time_pos", "total_pos").alias("on_time_pct"),
+        F.col("matched_pos").alias("three_way_pass"),
+        percent("matched_pos", "total_pos").alias("three_way_match_pct"),
+        "amended_pos",
+        percent("amended_pos", "total_pos").alias("amended_pct"),
+        ratio("lead_days", "lead_pos", 1).alias("avg_lead_time_days"),
+        F.col("value_inr").alias("total_spend_inr"),
+        lakhs("value_inr").alias("total_value_lakhs"),
     )
 
 
 def po_status_breakdown(ledger: Ledger) -> DataFrame:
     """Order count and value, split into open and closed."""
-    return ledger.orders.groupBy("status").agg(
-        F.count("*").alias("count"), F.sum("total_value_inr").alias("value_inr")
-    )
+    return ledger.order_totals("status").selectExpr("status", "total_pos AS count", "value_inr")
 
 
 def top_pos(ledger: Ledger, n: int = 10) -> DataFrame:
@@ -133,14 +116,13 @@ def top_pos(ledger: Ledger, n: int = 10) -> DataFrame:
 @sorted_by("-amended_count", "cat_id")
 def amendments_by_category(ledger: Ledger) -> DataFrame:
     """In which categories orders get amended, and how large those orders are."""
-    mean_value = money_ratio(F.sum("total_value_inr"), F.count("total_value_inr"))
-    amended = (
-        ledger.orders.filter(is_set("amended"))
-        .groupBy("cat_id")
-        .agg(F.count("*").alias("amended_count"), mean_value.cast(VALUE).alias("avg_value_inr"))
+    amended = ledger.order_totals("cat_id", "is_amended").filter("is_amended")
+    return with_category(amended, ledger, category="name").select(
+        "cat_id",
+        "category",
+        F.col("total_pos").alias("amended_count"),
+        money_ratio("value_inr", "valued_pos").cast(VALUE).alias("avg_value_inr"),
     )
-    labelled = with_category(amended, ledger, category="name")
-    return labelled.select("cat_id", "category", "amended_count", "avg_value_inr")
 
 
 def delay_timeline(ledger: Ledger) -> DataFrame:

@@ -102,9 +102,7 @@ def benchmark_saving(ledger: Ledger) -> DataFrame:
 
     Nothing ties a quote to an order, so both are totalled per category before they meet.
     """
-    bought = ledger.orders.groupBy("cat_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("total_value_inr").alias("actual_spend_inr")
-    )
+    bought = ledger.order_totals("cat_id").withColumnRenamed("value_inr", "actual_spend_inr")
     quoted = ledger.quotes.groupBy("cat_id").agg(*_price_totals())
     compared = with_category(bought.join(quoted, "cat_id"), ledger, material_category="name")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
 from siteledger.operators import extracts, queries, relational
-from siteledger.plans import export
+from siteledger.plans import analysis, export, report
 from tests.building import count, master_data, order, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
@@ -91,6 +91,15 @@ def test_extracts_scan_their_facts_once_and_keep_no_sorted_copy(
     assert "ExistingRDD" not in plans
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"), [(report.kpi_report, 3), (analysis.run_analysis_script, 5)]
+)
+def test_a_run_of_reports_shares_its_order_totals(planner, awkward_dir, written_frames, job, scans):
+    """One scan each for totals, stock and vendors; the script adds projects and top orders."""
+    job(planner, awkward_dir)
+    assert "".join(map(executed_plan, written_frames)).count("raw_orders.parquet") == scans
+
+
 def test_the_top_orders_are_one_lazy_plan(planner, sample_dir):
     top = queries.top_pos(planner, sample_dir)
     assert executed_plan(top).count("TakeOrderedAndProject") == 1
@@ -127,9 +136,9 @@ def test_quote_reports_neither_read_the_terms_nor_sort_the_quotes(planner, sampl
     ],
 )
 def test_vendor_reports_scan_the_orders_once(planner, sample_dir, query):
-    report = query(planner, sample_dir)
-    report.collect()
-    assert executed_plan(report).count("raw_orders.parquet") == 1
+    result = query(planner, sample_dir)
+    result.collect()
+    assert executed_plan(result).count("raw_orders.parquet") == 1
 
 
 def test_the_price_extract_has_no_window_over_a_category(planner, sample_dir):
