@@ -45,9 +45,14 @@ DETECTORS = {
     ),
     "credentials": Detector(["://"], parsers.url_credentials),
     "iban": Detector(["iban"], parsers.iban),
+    "ipv6": Detector([f":{digit}" for digit in "0123456789abcdef"], parsers.ipv6_address),
+    "profile_url": Detector(["http://", "https://"], parsers.profile_url),
     "secret": Detector(
         ["password", "passwd", "secret", "token", "api_key", "api key", "apikey"], parsers.secret
     ),
+    "street": Detector(
+        [" street", " road", " avenue", " lane", " boulevard"], parsers.street_address
+    ),
     "telephone": Detector(
         ["tel", "telephone", "phone", "mobile", "fax"], parsers.local_phone_number
     ),

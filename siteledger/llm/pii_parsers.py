@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import string
 from collections.abc import Container, Iterator
+from ipaddress import AddressValueError, IPv6Address
+from itertools import pairwise
 from typing import NamedTuple
+from urllib.parse import parse_qs
 
 DIGITS = frozenset(string.digits)
 ALPHANUMERIC = frozenset(string.ascii_letters) | DIGITS
@@ -20,6 +23,13 @@ PHONE = DIGITS | PHONE_PUNCTUATION
 USER_INFO = MAILBOX | frozenset("~!$&*,;=:")
 SECRET = ALPHANUMERIC | frozenset("_+/=-!@#$%^&*")
 IBAN = frozenset(string.ascii_uppercase) | DIGITS
+COLON_GROUPS = ALPHANUMERIC | frozenset(":")
+SENTENCE_PUNCTUATION = frozenset(".,;:!?")
+URL = USER_INFO | frozenset("/?#@")
+# Path segments that a person's handle follows, and query keys whose value identifies a person.
+PROFILE_SEGMENTS = frozenset({"u", "user", "users", "profile", "profiles", "member", "members"})
+PERSONAL_KEYS = frozenset({"user", "username", "user_id", "uid", "email", "session", "session_id"})
+MAX_STREET_NAME_WORDS = 3
 # The lengths of the groups in which card numbers are printed.
 CARD_LAYOUTS = [(4, 4, 4, 4), (4, 6, 5), *((length,) for length in range(13, 20))]
 # What may stand between a cue such as "password" and its value.
@@ -51,6 +61,30 @@ def ip_address(text: str, dot: int, _after: int, used: int) -> Match | None:
     return Match(start, end, all(len(part) <= 3 and int(part or 0) <= 255 for part in numbers))
 
 
+def ipv6_address(text: str, colon: int, after: int, used: int) -> Match:
+    """From a colon before a hex digit: an address of three or more groups, less any ``label:``."""
+    start = _run_start(text, colon, COLON_GROUPS, used)
+    end = _run_start(text, _run_end(text, after, COLON_GROUPS), ":", after)
+    if not _is_ipv6(text[start:end]):
+        start = text.index(":", start) + 1
+    return Match(start, end, _is_ipv6(text[start:end]))
+
+
+def street_address(text: str, space: int, after: int, used: int) -> Match | None:
+    """From a word such as "Street": a capitalised name to the left, and then a house number."""
+    if text[space + 1].islower() or text[after : after + 1].isalnum():
+        return None
+    end = space
+    for name_words in range(MAX_STREET_NAME_WORDS + 1):
+        start = _run_start(text, end, ALPHANUMERIC, used)
+        if name_words and _is_house_number(text[start:end]):
+            return Match(start, after, True)
+        if not used < start < end or text[start].islower() or text[start - 1] != " ":
+            break
+        end = start - 1
+    return None
+
+
 def card_number(text: str, start: int, _after: int, _used: int) -> Match:
     """From a digit: digits with single spaces or hyphens, valid if 13 to 19 pass Luhn's check."""
     end = _grouped_digits_end(text, start)
@@ -96,6 +130,17 @@ def url_credentials(text: str, _scheme: int, start: int, _used: int) -> Match |
     return Match(start, end, True) if password and text.startswith("@", end) else None
 
 
+def profile_url(text: str, scheme: int, after: int, _used: int) -> Match:
+    """From a web scheme: the whole URL, valid if its path or its query names a person."""
+    end = _run_start(text, _run_end(text, after, URL), SENTENCE_PUNCTUATION, after)
+    location, _, query = text[after:end].lower().partition("#")[0].partition("?")
+    has_handle = any(
+        segment.lstrip("~@") and (segment[0] in "~@" or parent in PROFILE_SEGMENTS)
+        for parent, segment in pairwise(location.split("/"))
+    )
+    return Match(scheme, end, has_handle or not PERSONAL_KEYS.isdisjoint(parse_qs(query)))
+
+
 def local_phone_number(text: str, cue: int, after: int, _used: int) -> Match | None:
     """After a cue: a number of 7 to 15 digits that is written without a country code."""
     start = _value_start(text, cue, after)
@@ -197,6 +242,20 @@ def _digits(text: str) -> str:
     return "".join(filter(DIGITS.__contains__, text))
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return False
+    # Fewer groups are a local address, or program text such as the slice 1::2.
+    return sum(map(bool, value.split(":"))) >= 3
+
+
+def _is_house_number(word: str) -> bool:
+    number = word[:-1] if word[-1:].isalpha() else word
+    return number.isdigit() and len(number) <= 5
+
+
 def _passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0

@@ -88,7 +88,39 @@ def test_redaction_by_example(text, redacted):
     assert Scanner().redact(text) == redacted
 
 
-@pytest.mark.parametrize("scrap", ["1", "1.", "+1", "a@", "@a.", "token=", "iban ", "://", "tel "])
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        ("from 2001:DB8::8a2e:370:7334: refused", "from [IPV6]: refused"),
+        ("source:2001:db8:0:0:0:0:2:1, [2001:db8::1]:443", "source:[IPV6], [[IPV6]]:443"),
+        ("(https://example.org/users/ann).", "([PROFILE_URL])."),
+        ("HTTP://example.org/~ann/cv, https://example.org/@ann!", "[PROFILE_URL], [PROFILE_URL]!"),
+        ("https://example.org/stop?list=3&email=ann%40example.org#top", "[PROFILE_URL]"),
+        ("221B Example Street, then 350 5th Avenue", "[STREET], then [STREET]"),
+        ("🏭 at 7 OLD MILL POND ROAD.", "🏭 at [STREET]."),
+    ],
+)
+def test_network_web_and_street_addresses_are_masked_to_their_boundaries(text, redacted):
+    assert Scanner().redact(text) == redacted
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "at 12:30:45, rows[1::2], std::abs, ::1 and 2001:db8::1::2",
+        "https://example.org/users/ https://example.org/~ https://example.org/?user= https://",
+        "Example Street, 12 Example Streets, a 2 lane road, 3 cars on Example Road",
+        " Road, 12 Road, 123456 Example Lane, 1 One Two Three Four Avenue",
+    ],
+)
+def test_what_only_resembles_an_address_stays(text):
+    assert Scanner().spans(text) == []
+
+
+@pytest.mark.parametrize(
+    "scrap",
+    ["1", "1.", "+1", "a@", "@a.", "token=", "iban ", "://", "tel ", ":a", "http://", " Road"],
+)
 def test_a_long_run_of_anchors_is_scanned_to_its_end(scrap):
     assert Scanner().redact(scrap * 30_000 + "\na@b.example").endswith("\n[EMAIL]")
 
