@@ -24,6 +24,12 @@ TOKEN = (
     rf"|[0-9]++(?:[.,][0-9]++)*+|[$%€£¥₹{_UNSPACED_SCRIPTS}]"
 )
 NAME = r"^\p{Lu}\p{M}*+\p{Ll}"
+# Numbers that are spelled out. "One" is left an ordinary word, since it is so often a pronoun.
+NUMBER_WORDS = """
+    zero two three four five six seven eight nine ten
+    eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+    twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
 # Units of money, share, length, mass, volume, time and speed.
 UNITS = """
     $ € £ ¥ ₹ dollar dollars cent cents euro euros rupee rupees % percent
@@ -205,7 +211,7 @@ def _word_hash(token: Column) -> Column:
 
 def _template(with_names: bool) -> Column:
     def code(token: Column, lowered: Column) -> Column:
-        is_number = (token < ":") & (token >= "0")
+        is_number = ((token < ":") & (token >= "0")) | lowered.isin(NUMBER_WORDS)
         slot = F.when(is_number, NUMBER_SLOT).when(lowered.isin(UNITS), UNIT_SLOT)
         if with_names:
             slot = slot.when((token != lowered) & token.rlike(NAME), NAME_SLOT)

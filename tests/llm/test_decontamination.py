@@ -66,6 +66,21 @@ def test_items_are_found_with_consistent_values_only(
     }
 
 
+def test_spelled_numbers_fill_the_same_slots_as_digits(spark, corpus_of):
+    question = "She bakes {} cakes and sells {} slices from each, then eats {} slices herself."
+    values = [("four", "twelve", "two"), ("Nine", "thirty", "six"), (7, 15, 3), ("no", "thin", "a")]
+    texts = [question.format(*each) for each in values]
+    items = [{"item_id": 0, "text": texts[0]}]
+    corpus = read_corpus(spark, corpus_of(documents=documents(texts), benchmark=items))
+    flagged = flag_contamination(corpus.documents, corpus.benchmark)
+    assert by_key(flagged, "doc_id", "coverage", "reparameterised") == {
+        0: (1.0, False),
+        1: (1.0, True),
+        2: (1.0, True),
+        3: (None, None),
+    }
+
+
 def test_dropping_keeps_exactly_the_clean_rows(spark, folder):
     corpus = read_corpus(spark, folder)
     kept = drop_contaminated(corpus.documents, corpus.benchmark)
