@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.columns import is_set
 from siteledger.operators.derive import quote_compliance
 from siteledger.operators.relational import known, lookup
+from siteledger.operators.scans import running_max, scan_in_order
 from siteledger.sources.scratch import materialize
 
 TERMS = ("cat_id", "delivery_days", "quality_score")
@@ -18,7 +19,8 @@ def quote_frontier(raw_quotes: DataFrame, vendors: DataFrame, categories: DataFr
     """Compliant quotes that none in their category beats on price, delivery and quality together.
 
     Quotes are never compared in pairs. They are first reduced to the cheapest price for each
-    delivery time and quality mark, a grid that does not grow with the number of quotes.
+    delivery time and quality mark. These offers are swept by scans that span tasks, so a category
+    may have any number of them, however finely marks are given.
     """
 
     def compliant(quotes: DataFrame) -> DataFrame:
@@ -35,41 +37,51 @@ def quote_frontier(raw_quotes: DataFrame, vendors: DataFrame, categories: DataFr
 
 def _unbeaten_by_equally_fast(offers: DataFrame) -> DataFrame:
     """Keep the offers that are cheaper than all better ones with the same delivery time."""
-    better = (
-        Window.partitionBy("cat_id", "delivery_days")
-        .orderBy(F.desc("quality_score"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        offers.withColumn("rival_price", F.min("quoted_price_inr").over(better))
-        .filter("rival_price IS NULL OR quoted_price_inr < rival_price")
-        .select(*OFFER)
+    merit = F.struct(-F.col("quoted_price_inr"), "quality_score")
+    swept = scan_in_order(
+        _with_shortfall(offers), ["cat_id", "delivery_days"], ["shortfall"], best=running_max(merit)
     )
+    return swept.filter("best.quality_score = quality_score").select(*OFFER)
 
 
 def _unbeaten_by_faster(offers: DataFrame) -> DataFrame:
     """Keep the offers for which no faster one is at least as good and as cheap.
 
-    This is divide and conquer on delivery time, all levels at once. Write each time's rank in
-    binary: two ranks first differ at exactly one bit, where the faster has a 0 and the slower a 1.
-    So for every bit, offers that agree above it are swept in falling quality, and those with a 1
-    are checked against the lowest price so far among those with a 0.
+    This is divide and conquer on delivery time, all levels at once. Write in binary how many days
+    each offer lags behind its category's fastest: two lags first differ at exactly one bit, where
+    the faster has a 0 and the slower a 1. So for every bit, offers that agree above it are swept in
+    falling quality, and those with a 1 are checked against the cheapest so far with a 0.
     """
-    category = Window.partitionBy("cat_id")
+    offers = materialize(offers)
+    spans = offers.groupBy("cat_id").agg(
+        F.min("delivery_days").cast("bigint").alias("fastest"),
+        F.max("delivery_days").alias("slowest"),
+    )
     per_bit = (
-        offers.withColumn("speed_rank", F.dense_rank().over(category.orderBy("delivery_days")) - 1)
-        .withColumn("top_bit", F.length(F.bin(F.max("speed_rank").over(category))) - 1)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), "top_bit")))
-        .withColumn("slower", F.getbit("speed_rank", "bit") == 1)
+        lookup(offers, spans, "cat_id")
+        .selectExpr("*", "explode(sequence(0, length(bin(slowest - fastest)) - 1)) AS bit")
+        .selectExpr(
+            *OFFER,
+            "bit",
+            "shiftright(delivery_days - fastest, bit + 1) AS higher_bits",
+            "getbit(delivery_days - fastest, bit) = 1 AS slower",
+        )
+    )
+    cheapness = -F.col("quoted_price_inr")
+    swept = scan_in_order(
+        _with_shortfall(per_bit),
+        ["cat_id", "bit", "higher_bits"],
+        ["shortfall", "delivery_days"],
+        rival=running_max(F.when(~F.col("slower"), cheapness)),
     )
-    higher_bits = F.expr("shiftright(speed_rank, bit + 1)")
-    as_good = Window.partitionBy("cat_id", "bit", higher_bits).orderBy(F.desc("quality_score"))
-    price = F.col("quoted_price_inr")
-    rival_price = F.min(F.when(~F.col("slower"), price)).over(as_good)
     return (
-        per_bit.withColumn("beaten", F.col("slower") & (rival_price <= price))
-        .groupBy(*OFFER)
-        .agg(F.count_if("beaten").alias("defeats"))
+        swept.groupBy(*OFFER)
+        .agg(F.count_if(F.col("slower") & (F.col("rival") >= cheapness)).alias("defeats"))
         .filter("defeats = 0")
         .select(*OFFER)
     )
+
+
+def _with_shortfall(offers: DataFrame) -> DataFrame:
+    """Add a sort key that puts the best quality first."""
+    return offers.withColumn("shortfall", -F.col("quality_score"))
