@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from siteledger.llm.frames import join_side, per_text
 from siteledger.sources.scratch import materialize
 
+# Keeps chance from leaving the shortlist of a very small sample too short.
+_SPARE_TURNS = 100
+
 
 def in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to one of several folds, which its id alone decides."""
@@ -29,17 +32,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     Null labels and labels without a document are ignored, and a repeated row is sampled once.
     Nothing but the sample itself is shuffled.
     """
+    ranked = shortlist(labels, max_rows).orderBy("turn", "doc_id", "label")
+    chosen = ranked.limit(max_rows).drop("turn").distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return materialize(texts.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
+
+
+def shortlist(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The labelled ids whose ``turn`` comes early enough for a sample of ``max_rows``.
+
+    A turn is the place that an id can expect among those with its label, going by its hash. One
+    task makes the final choice. It gets about twice ``max_rows`` ids per label from this list,
+    where a plain top-k would send it ``max_rows`` from every partition.
+    """
     known = labels.select("doc_id", "label").dropna()
     populations = known.groupBy("label").agg(F.count("*").alias("population"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double")
-    chosen = (
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return (
         known.join(join_side(populations, row_bytes=64), "label")
-        .orderBy(draw * F.col("population"), "doc_id", "label")
-        .limit(max_rows)
-        .distinct()
+        .withColumn("turn", draw * F.col("population"))
+        .filter(F.col("turn") <= 2 * max_rows + _SPARE_TURNS)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return materialize(texts.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
 
 
 def collect_examples(
