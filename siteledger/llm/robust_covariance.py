@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.columns import clamp
 from siteledger.llm.frames import broadcast_if_small, counted, join_side
+from siteledger.operators.relational import lookup
 from siteledger.sources.scratch import discard, materialize
 from siteledger.sources.tables import measured
 
@@ -42,7 +43,7 @@ def minimum_covariance_determinant(
     for _ in range(max_steps):
         estimates = broadcast_if_small(stored, n_estimates * row_bytes)
         stepped, seen = measured(
-            _concentrate(points.join(estimates, "key"), dims, support),
+            _concentrate(lookup(points, estimates, "key"), dims, support),
             change=F.max(F.abs(F.col("earlier") - F.col("log_det"))),
         )
         earlier, stored = stored, materialize(stepped.drop("earlier"))
@@ -55,7 +56,7 @@ def minimum_covariance_determinant(
     # The central points of a normal population have a smaller covariance than all, by this factor.
     shrinkage = _chi_square_cdf(chi_square_quantile(support, dims), dims + 2) / support
     near = squared_distance(dims) * shrinkage <= chi_square_quantile(REWEIGHTED_SHARE, dims)
-    inliers = points.join(join_side(best, row_bytes), "key").filter(near)
+    inliers = lookup(points, join_side(best, row_bytes), "key").filter(near)
     final = _fit(inliers.groupBy("key", "n").agg(*_moment_sums(dims)), dims)
     return join_side(final.select("key", "n", "center", "precision"), row_bytes)
 
