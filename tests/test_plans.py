@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
 from siteledger.operators import extracts, queries, relational
-from siteledger.plans import analysis, export, report
+from siteledger.plans import analysis, export, report, store
 from tests.building import count, master_data, order, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
@@ -152,3 +152,19 @@ def test_a_report_opens_only_the_inputs_it_needs_and_runs_no_job_to_plan(spark,
     accuracy = queries.inventory_accuracy(spark, str(tmp_path))
     assert "scratch" not in " ".join(accuracy.inputFiles())
     assert by_key(accuracy, "total_records", "inventory_accuracy_pct") == {1: 100.0}
+
+
+def test_the_store_audit_shuffles_no_table_to_meet_a_large_parent(spark, inputs_of, written_frames):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    vendors = [vendor(f"V{at}") for at in range(10_000)]
+    orders = [order(f"PO{at}", vendor_id=f"V{at}") for at in range(10_000)] + [
+        order("twice orphaned", vendor_id="gone", project_id="gone"),
+        order("id of another kind", project_id="V1"),
+        order("no vendor", vendor_id=None),
+    ]
+    folder = inputs_of(**master_data() | {"vendor_master": vendors}, raw_orders=orders)
+    audit = store.rebuild_procurement_store(session, folder)
+    found = by_key(audit, "table_name", "row_count", "orphan_rows")
+    assert found["purchase_orders"] == found["inventory"] == (10_003, 2)
+    assert "SortMergeJoin" not in executed_plan(written_frames[-1])
