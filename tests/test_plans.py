@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
 from siteledger.operators import extracts, queries, relational
-from siteledger.plans import analysis, export, report, store
+from siteledger.plans import analysis, export, refresh, report, store
 from tests.building import count, master_data, order, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
@@ -168,3 +168,18 @@ def test_the_store_audit_shuffles_no_table_to_meet_a_large_parent(spark, inputs_
     found = by_key(audit, "table_name", "row_count", "orphan_rows")
     assert found["purchase_orders"] == found["inventory"] == (10_003, 2)
     assert "SortMergeJoin" not in executed_plan(written_frames[-1])
+
+
+def assert_columns_are_computed_after_the_sort(frames):
+    plans = [executed_plan(frame) for frame in frames]
+    for label in ("High Value", "Replenish Now", "Not Selected"):
+        (plan,) = [plan for plan in plans if label in plan]
+        _, sort_input = plan.split("Exchange rangepartitioning")
+        assert label not in sort_input
+
+
+def test_a_refresh_sorts_its_extracts_without_their_computed_columns(
+    planner, awkward_dir, written_frames
+):
+    refresh.full_refresh(planner, awkward_dir)
+    assert_columns_are_computed_after_the_sort(written_frames)
