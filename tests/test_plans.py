@@ -183,3 +183,10 @@ def test_a_refresh_sorts_its_extracts_without_their_computed_columns(
 ):
     refresh.full_refresh(planner, awkward_dir)
     assert_columns_are_computed_after_the_sort(written_frames)
+
+
+def test_extracts_from_raw_inputs_are_sorted_without_their_computed_columns(
+    planner, awkward_dir, written_frames
+):
+    export.export_dashboard_extracts(planner, awkward_dir)
+    assert_columns_are_computed_after_the_sort(written_frames)
