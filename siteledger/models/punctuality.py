@@ -4,6 +4,9 @@ An order's outcome, 100 if on time and 0 if not, is modelled as the overall mean
 effect plus a project effect, by ridge regression. There may be more effects than one machine can
 hold, so they stay in tables. Given the project effects, each vendor's is a plain shrunken mean.
 Substituting that leaves a linear system in the project effects, solved by conjugate gradients.
+
+The vendor-project pairs are laid out once by vendor and once by project. A step then shuffles only
+the effects and each task's partial sums.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.columns import quotient
 from siteledger.ledger import Ledger, open_ledger
 from siteledger.operators.labels import with_project, with_vendor
-from siteledger.operators.relational import lookup
+from siteledger.operators.resident import ResidentFacts
 from siteledger.sources.scratch import discard, materialize
 from siteledger.sources.tables import measured
 
@@ -35,11 +38,21 @@ def adjust_on_time_rates(
         with_project(with_vendor(pairs, ledger), ledger),
         mean=F.zeroifnull(quotient(F.sum("outcome"), F.sum("orders"))),
     )
-    pairs = materialize(pairs)
+    stored = materialize(pairs)
     mean = seen.get["mean"]
-    pairs = pairs.withColumn("surplus", F.col("outcome") - F.col("orders") * mean)
-
-    fitted = lookup(pairs, _project_effects(pairs, penalty, tolerance), "project_id")
+    pairs = stored.withColumn("surplus", F.col("outcome") - F.col("orders") * mean)
+    with (
+        ResidentFacts(pairs, "project_id", spread_by="vendor_id") as by_project,
+        ResidentFacts(stored.drop("outcome"), "vendor_id", spread_by="project_id") as by_vendor,
+    ):
+        effects = _project_effects(by_project, by_vendor, penalty, tolerance)
+        rates = materialize(_rates(by_project.lookup(effects), mean, penalty))
+    discard(stored)
+    return rates
+
+
+def _rates(fitted: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """A row per vendor and per project, from the pairs with their project's ``effect``."""
     unexplained = F.col("surplus") - F.col("orders") * F.col("effect")
 
     def rates(kind: str, effect: Column) -> DataFrame:
@@ -58,17 +71,21 @@ def _shrunken_mean(amount: Column, penalty: float) -> Column:
     return F.sum(amount) / (F.sum("orders") + penalty)
 
 
-def _absorbed(pairs: DataFrame, amounts: DataFrame, amount: Column, penalty: float) -> DataFrame:
+def _absorbed(
+    by_vendor: ResidentFacts, amounts: DataFrame, amount: Column, penalty: float
+) -> DataFrame:
     """Per project, how much of an amount on the vendor-project pairs the vendor effects take up."""
     vendors = amounts.groupBy("vendor_id").agg(_shrunken_mean(amount, penalty).alias("share"))
     return (
-        lookup(pairs, vendors, "vendor_id")
+        by_vendor.lookup(vendors)
         .groupBy("project_id")
         .agg(F.sum(F.col("orders") * F.col("share")).alias("absorbed"))
     )
 
 
-def _project_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _project_effects(
+    by_project: ResidentFacts, by_vendor: ResidentFacts, penalty: float, tolerance: float
+) -> DataFrame:
     """Conjugate gradients, preconditioned by each project's weight.
 
     A step writes one row per project and measures its dot products during that write. The system's
@@ -76,9 +93,9 @@ def _project_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Data
     solution than the largest residual over ``penalty``.
     """
     state = (
-        pairs.groupBy("project_id")
+        by_project.rows.groupBy("project_id")
         .agg((F.sum("orders") + penalty).alias("weight"), F.sum("surplus").alias("surplus"))
-        .join(_absorbed(pairs, pairs, F.col("surplus"), penalty), "project_id")
+        .join(_absorbed(by_vendor, by_project.rows, F.col("surplus"), penalty), "project_id")
         .selectExpr("project_id", "weight", "0D AS effect", "surplus - absorbed AS residual")
     )
     stored = materialize(state)
@@ -91,8 +108,8 @@ def _project_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Data
         "response_norm": F.expr("sum(response * response / weight)"),
     }
     while True:
-        moved = lookup(pairs, state.select("project_id", "direction"), "project_id")
-        absorbed = _absorbed(pairs, moved, F.expr("orders * direction"), penalty)
+        moved = by_project.lookup(state.select("project_id", "direction"))
+        absorbed = _absorbed(by_vendor, moved, F.expr("orders * direction"), penalty)
         probed = state.join(absorbed, "project_id").selectExpr(
             *state.columns, "weight * direction - absorbed AS response"
         )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce, wraps
+from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -56,6 +57,11 @@ def broadcast_if_few(frame: DataFrame, one_row_per: DataFrame) -> DataFrame:
     return F.broadcast(frame) if one_row_per.count() <= MAX_BROADCAST_ROWS else frame
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core, and to give none of them more than its share of rows."""
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / rows_per_task))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``by`` columns for each key.
 

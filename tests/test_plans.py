@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
-from siteledger.operators import extracts, queries, relational
+from siteledger.models import punctuality
+from siteledger.operators import extracts, queries, relational, resident
 from siteledger.plans import analysis, export, refresh, report, store
-from tests.building import count, master_data, order, vendor, write_rows
+from tests.building import count, master_data, order, project, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
 
@@ -190,3 +191,35 @@ def test_extracts_from_raw_inputs_are_sorted_without_their_computed_columns(
 ):
     export.export_dashboard_extracts(planner, awkward_dir)
     assert_columns_are_computed_after_the_sort(written_frames)
+
+
+def test_resident_facts_spread_a_hot_key_and_are_not_shuffled_again(planner, monkeypatch):
+    monkeypatch.setattr(resident, "ROWS_PER_TASK", 3000)
+    monkeypatch.setattr(resident, "ROWS_PER_SALT", 100)
+    facts = planner.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
+    table = planner.range(1000).selectExpr("id AS key", "id * 2 AS doubled")
+    with resident.ResidentFacts(facts, "key", spread_by="id") as placed:
+        joined = placed.lookup(table).selectExpr("*", "spark_partition_id() AS task")
+        rows, plan = joined.collect(), executed_plan(joined)
+    assert sorted(row.id for row in rows) == list(range(30_000))
+    assert all(row.doubled == row.key * 2 for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 6000
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
+def test_every_step_of_the_punctuality_fit_leaves_the_pairs_in_place(spark, inputs_of, monkeypatch):
+    plans, write = [], punctuality.materialize
+
+    def plan_and_write(frame):
+        if "response" in frame.columns:
+            plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return write(frame)
+
+    monkeypatch.setattr(punctuality, "materialize", plan_and_write)
+    tables = master_data() | {"projects": [project("P1"), project("P2")]}
+    orders = [order("A"), order("B", project_id="P2", actual_date=None)]
+    rates = punctuality.adjusted_on_time_rates(spark, inputs_of(**tables, raw_orders=orders))
+    expected = {"V1": 50, "P1": 50 + 50 / 11, "P2": 50 - 50 / 11}
+    assert by_key(rates, "entity_id", "adjusted_on_time_pct") == pytest.approx(expected)
+    assert len(plans) > 1
+    assert all(plan.count("InMemoryRelation") == 2 for plan in plans)
