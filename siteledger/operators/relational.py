@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 4096
+KEY_BITMAP_WORDS = 1 << 20
 
 Report = Callable[..., DataFrame]
 
@@ -57,6 +58,21 @@ def broadcast_if_few(frame: DataFrame, one_row_per: DataFrame) -> DataFrame:
     return F.broadcast(frame) if one_row_per.count() <= MAX_BROADCAST_ROWS else frame
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose key certainly is not.
+
+    Only the first part need be shuffled for a join. The keys are broadcast as a bitmap of their
+    hashes, of bounded size: the more of them there are, the more other rows land in the first part.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), KEY_BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.filter(may_match)[rows.columns], marked.filter(~may_match)[rows.columns]
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Enough tasks to use every core, and to give none of them more than its share of rows."""
     return max(spark.sparkContext.defaultParallelism, ceil(rows / rows_per_task))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siteledger.ledger import Ledger, derive_ledger, load_tables
 from siteledger.operators.changes import LOADED, line_outcomes, merge_changes, winning_changes
 from siteledger.operators.kpis import kpi_summary
+from siteledger.operators.relational import split_by_keys
 from siteledger.plans.order_book import QUARANTINE_SCHEMA
 from siteledger.plans.store import rebuild_store
 from siteledger.policy import CLOSING_DATE, REPORTING_DATE, Policy
@@ -34,9 +35,11 @@ def month_end_close(
     inputs.raw_orders = _closing_orders(inputs, f"{store_dir}/quarantined_lines.parquet")
     rebuild_store(inputs, store_dir, Policy(as_of=closing_date))
 
-    before = _figures(derive_ledger(spark, input_dir, Policy(as_of=last_reported)), "before")
-    after = _figures(load_tables(spark, store_dir), "after")
-    return before.join(after, "kpi_name")
+    before = derive_ledger(spark, input_dir, Policy(as_of=last_reported))
+    after = load_tables(spark, store_dir)
+    # Both sides have the same quotes, and the store holds them without their copies.
+    before.quotes = after.quotes
+    return _figures(before, "before").join(_figures(after, "after"), "kpi_name")
 
 
 def _closing_orders(inputs: TableFolder, quarantine_path: str) -> DataFrame:
@@ -48,7 +51,9 @@ def _closing_orders(inputs: TableFolder, quarantine_path: str) -> DataFrame:
 
     from_files = outcomes.filter(loaded).select(*ORDER_COLUMNS)
     orders = inputs.raw_orders.select(*ORDER_COLUMNS).unionByName(from_files)
-    return materialize(merge_changes(orders, winning_changes(inputs.order_changes)))
+    touched, untouched = split_by_keys(orders, inputs.order_changes, "po_id")
+    merged = merge_changes(touched, winning_changes(inputs.order_changes))
+    return materialize(untouched.unionByName(merged))
 
 
 def _figures(ledger: Ledger, side: str) -> DataFrame:

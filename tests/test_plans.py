@@ -12,8 +12,8 @@ from pyspark.sql import DataFrameWriter
 from siteledger import derive_ledger
 from siteledger.models import punctuality
 from siteledger.operators import extracts, queries, relational, resident
-from siteledger.plans import analysis, export, refresh, report, store
-from tests.building import count, master_data, order, project, vendor, write_rows
+from siteledger.plans import analysis, close, export, refresh, report, store
+from tests.building import change, count, master_data, order, project, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
 
@@ -223,3 +223,30 @@ def test_every_step_of_the_punctuality_fit_leaves_the_pairs_in_place(spark, inpu
     assert by_key(rates, "entity_id", "adjusted_on_time_pct") == pytest.approx(expected)
     assert len(plans) > 1
     assert all(plan.count("InMemoryRelation") == 2 for plan in plans)
+
+
+@pytest.mark.parametrize("words", [1, 16, relational.KEY_BITMAP_WORDS])
+def test_a_split_by_keys_loses_no_row_and_no_match(planner, monkeypatch, words):
+    monkeypatch.setattr(relational, "KEY_BITMAP_WORDS", words)
+    rows = planner.range(2000).selectExpr("string(nullif(id % 1000, 1)) AS key", "id")
+    keys = planner.range(0, 1000, 5).selectExpr("string(id) AS key")
+    parts = relational.split_by_keys(rows, keys.union(keys), "key")
+    maybe, never = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(maybe + never) == list(range(2000))
+    assert set(maybe) >= set(range(0, 2000, 5))
+
+
+def test_a_close_merges_only_the_orders_that_may_have_changed(spark, inputs_of, monkeypatch):
+    merged, merge = [], close.merge_changes
+
+    def note_and_merge(orders, winners):
+        merged.extend(row.po_id for row in orders.collect())
+        return merge(orders, winners)
+
+    monkeypatch.setattr(close, "merge_changes", note_and_merge)
+    orders = [order(f"PO{at}") for at in range(500)]
+    changes = [change(1, "PO1"), change(2, "PO2", "delete")]
+    folder = inputs_of(**master_data(), raw_orders=orders, order_changes=changes)
+    restated = by_key(close.month_end_close(spark, folder), "kpi_name", "achieved_after")
+    assert restated["POs Processed"] == 499
+    assert sorted(merged) == ["PO1", "PO2"]
