@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.columns import TOTAL, month_label, month_start, quotient, sum_or_zero
 from siteledger.ledger import Ledger
-from siteledger.operators.relational import known, lookup
+from siteledger.operators.relational import known, lookup, tasks_for
 from siteledger.sources.scratch import materialize
 
 MATCHED = "matched"
 
+INVOICES_PER_TASK = 250_000
+
 # Why an order may not match, in order of precedence.
 MISMATCHES = {
     "open": "received IS NULL AND invoice_count IS NULL",
@@ -30,8 +32,13 @@ MISMATCHES = {
 
 
 def distinct_invoices(vendor_invoices: DataFrame) -> DataFrame:
-    """One row per invoice, however many copies of it were received."""
-    return vendor_invoices.dropDuplicates(["invoice_id"])
+    """One row per invoice, however many copies of it were received.
+
+    Tasks are sized by rows. Spark would size them by compressed bytes, of which an invoice takes
+    many times more once it is sorted and its amounts are being summed.
+    """
+    tasks = tasks_for(vendor_invoices.sparkSession, vendor_invoices.count(), INVOICES_PER_TASK)
+    return vendor_invoices.repartition(tasks, "invoice_id").dropDuplicates(["invoice_id"])
 
 
 def _amount() -> Column:

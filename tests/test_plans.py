@@ -11,9 +11,9 @@ from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
 from siteledger.models import punctuality
-from siteledger.operators import extracts, queries, relational, resident
+from siteledger.operators import extracts, invoices, queries, relational, resident
 from siteledger.plans import analysis, close, export, refresh, report, store
-from tests.building import change, count, master_data, order, project, vendor, write_rows
+from tests.building import change, count, invoice, master_data, order, project, vendor, write_rows
 from tests.comparing import by_key, executed_plan
 
 
@@ -250,3 +250,13 @@ def test_a_close_merges_only_the_orders_that_may_have_changed(spark, inputs_of,
     restated = by_key(close.month_end_close(spark, folder), "kpi_name", "achieved_after")
     assert restated["POs Processed"] == 499
     assert sorted(merged) == ["PO1", "PO2"]
+
+
+def test_more_invoices_make_more_tasks_and_not_larger_ones(spark, inputs_of, monkeypatch):
+    monkeypatch.setattr(invoices, "INVOICES_PER_TASK", 100)
+    for size in (1000, 4000):
+        folder = inputs_of(vendor_invoices=[invoice(at) for at in range(size)] * 2)
+        bills = invoices.distinct_invoices(derive_ledger(spark, folder).tables.vendor_invoices)
+        rows = bills.selectExpr("invoice_id", "spark_partition_id() AS task").collect()
+        assert sorted(row.invoice_id for row in rows) == list(range(size))
+        assert max(Counter(row.task for row in rows).values()) <= 100
