@@ -57,7 +57,7 @@ def refresh_monthly_trend(
 
 
 def _trend(inputs: TableFolder, refreshed: Collection[str]) -> DataFrame:
-    trend = monthly_trend.unsorted(DerivedLedger(inputs))
+    trend = monthly_trend(DerivedLedger(inputs), in_order=False)
     marked = trend.withColumn("refreshed", _folder(F.col("year_month")).isin(refreshed))
     # Rebalancing gives a small month one file and spreads a large one over many tasks.
     return marked.hint("rebalance", "year_month")

@@ -14,7 +14,7 @@ from siteledger.models import punctuality
 from siteledger.operators import extracts, invoices, queries, relational, resident
 from siteledger.plans import analysis, close, export, refresh, report, store
 from tests.building import change, count, invoice, master_data, order, project, vendor, write_rows
-from tests.comparing import by_key, executed_plan
+from tests.comparing import by_key, csv_records, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -193,6 +193,60 @@ def test_extracts_from_raw_inputs_are_sorted_without_their_computed_columns(
     assert_columns_are_computed_after_the_sort(written_frames)
 
 
+@pytest.fixture(scope="module")
+def broadcaster(spark):
+    """A session that broadcasts small tables, and keeps even a few rows in several ranges."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def columns_moved_by_the_sort(frame):
+    _, sort_input = executed_plan(frame).split("Exchange rangepartitioning")
+    return set(re.findall(r"(\w+)#\d+", sort_input.splitlines()[1]))
+
+
+@pytest.mark.parametrize(
+    ("extract", "key", "spared"),
+    [
+        (extracts.procurement_status, "po_id", {"project_name", "vendor_name", "total_value_inr"}),
+        (extracts.inventory_flow, "inv_id", {"project_name", "project_state", "material_category"}),
+        (extracts.price_benchmarking, "quote_id", {"vendor_name", "vendor_city"}),
+        (extracts.monthly_trend, "project_id", {"project_name", "on_time_pct"}),
+    ],
+)
+def test_the_sort_of_an_extract_moves_no_names_that_can_be_broadcast(
+    broadcaster, awkward_dir, extract, key, spared
+):
+    moved = columns_moved_by_the_sort(extract(derive_ledger(broadcaster, awkward_dir)))
+    assert key in moved
+    assert not moved & spared
+
+
+def test_extract_files_are_the_same_whether_names_join_before_or_after_the_sort(
+    broadcaster, shuffling_spark, awkward_dir, tmp_path
+):
+    export.export_dashboard_extracts(shuffling_spark, awkward_dir, str(tmp_path / "before"))
+    export.export_dashboard_extracts(broadcaster, awkward_dir, str(tmp_path / "after"))
+    for extract in export.EXTRACTS:
+        records = csv_records(tmp_path / "after" / extract.file_name)
+        assert records
+        assert records == csv_records(tmp_path / "before" / extract.file_name)
+
+
+def test_orders_of_unknown_vendors_leave_no_piece_without_a_header(
+    broadcaster, inputs_of, tmp_path
+):
+    orders = [order(f"PO{at:03}", vendor_id="gone" if at < 150 else "V1") for at in range(200)]
+    folder = inputs_of(**master_data(), raw_orders=orders[::-1])
+    export.extract_procurement_status(broadcaster, folder, str(tmp_path))
+    extract = tmp_path / export.PROCUREMENT_STATUS.file_name
+    pieces = [piece.read_text() for piece in extract.glob("part-*")]
+    assert len(pieces) > 1
+    assert all(piece.startswith("po_id,") for piece in pieces)
+    assert [row["po_id"] for row in csv_records(extract)] == [f"PO{at}" for at in range(150, 200)]
+
+
 def test_resident_facts_spread_a_hot_key_and_are_not_shuffled_again(planner, monkeypatch):
     monkeypatch.setattr(resident, "ROWS_PER_TASK", 3000)
     monkeypatch.setattr(resident, "ROWS_PER_SALT", 100)
