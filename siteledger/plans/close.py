@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.ledger import Ledger, derive_ledger, load_tables
+from siteledger.ledger import Ledger, TotalledLedger, derive_ledger, load_tables
 from siteledger.operators.changes import LOADED, line_outcomes, merge_changes, winning_changes
+from siteledger.operators.derive import latest_counts
 from siteledger.operators.kpis import kpi_summary
 from siteledger.operators.relational import split_by_keys
 from siteledger.plans.order_book import QUARANTINE_SCHEMA
 from siteledger.plans.store import rebuild_store
 from siteledger.policy import CLOSING_DATE, REPORTING_DATE, Policy
 from siteledger.sources.schemas import ORDER_COLUMNS
-from siteledger.sources.scratch import fresh_folder, materialize
+from siteledger.sources.scratch import fresh_folder, materialize, reused
 from siteledger.sources.tables import TableFolder, read_inputs, write_table
 
 
@@ -33,13 +34,16 @@ def month_end_close(
     store_dir = store_dir or fresh_folder(spark, "closing-store")
     inputs = read_inputs(spark, input_dir)
     inputs.raw_orders = _closing_orders(inputs, f"{store_dir}/quarantined_lines.parquet")
-    rebuild_store(inputs, store_dir, Policy(as_of=closing_date))
 
-    before = derive_ledger(spark, input_dir, Policy(as_of=last_reported))
-    after = load_tables(spark, store_dir)
-    # Both sides have the same quotes, and the store holds them without their copies.
-    before.quotes = after.quotes
-    return _figures(before, "before").join(_figures(after, "after"), "kpi_name")
+    # The receipts of both sides are reconciled with the same counts.
+    with reused(latest_counts(inputs.stock_counts)):
+        rebuild_store(inputs, store_dir, Policy(as_of=closing_date))
+
+        before = derive_ledger(spark, input_dir, Policy(as_of=last_reported))
+        after = load_tables(spark, store_dir)
+        # Both sides have the same quotes, and the store holds them without their copies.
+        before.quotes = after.quotes
+        return materialize(_figures(before, "before").join(_figures(after, "after"), "kpi_name"))
 
 
 def _closing_orders(inputs: TableFolder, quarantine_path: str) -> DataFrame:
@@ -57,6 +61,9 @@ def _closing_orders(inputs: TableFolder, quarantine_path: str) -> DataFrame:
 
 
 def _figures(ledger: Ledger, side: str) -> DataFrame:
-    return kpi_summary(ledger).selectExpr(
+    totalled = TotalledLedger(ledger)
+    # A derived ledger's own views neither screen the quotes nor number the receipts.
+    totalled.quotes, totalled.stock = ledger.quotes, ledger.stock
+    return kpi_summary(totalled).selectExpr(
         "kpi_name", f"achieved AS achieved_{side}", f"status AS status_{side}"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from siteledger import derive_ledger
 from siteledger.models import punctuality
-from siteledger.operators import extracts, invoices, queries, relational, resident
+from siteledger.operators import derive, extracts, invoices, queries, relational, resident
 from siteledger.plans import analysis, close, export, refresh, report, store
 from tests.building import change, count, invoice, master_data, order, project, vendor, write_rows
 from tests.comparing import by_key, csv_records, executed_plan
@@ -306,6 +306,34 @@ def test_a_close_merges_only_the_orders_that_may_have_changed(spark, inputs_of,
     assert sorted(merged) == ["PO1", "PO2"]
 
 
+def scans_of(table, frames):
+    """How often the frames read a table's files. A plan that is kept for reuse reads none."""
+    plans = [frame._jdf.queryExecution().optimizedPlan().collectLeaves() for frame in frames]
+    leaves = [plan.apply(at) for plan in plans for at in range(plan.size())]
+    files = [leaf.relation().location() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return sum(f"/{table}.parquet" in each.rootPaths().mkString() for each in files)
+
+
+def test_a_close_shares_its_scans_of_orders_and_counts(
+    planner, awkward_dir, written_frames, monkeypatch
+):
+    record = DataFrameWriter.__init__
+
+    def plan_and_record(writer, frame):
+        executed_plan(frame)
+        record(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", plan_and_record)
+    close.month_end_close(planner, awkward_dir).write.save(format="noop", mode="overwrite")
+    # A stored table is read for its ids, its orphans and the KPIs. Raw orders are read three times
+    # to close the period, and then for totals, vendors and receipts.
+    expected = {"purchase_orders": 3, "inventory": 3, "raw_orders": 6, "stock_counts": 0}
+    assert {table: scans_of(table, written_frames) for table in expected} == expected
+
+    counts = derive.latest_counts(derive_ledger(planner, awkward_dir).tables.stock_counts)
+    assert not counts.storageLevel.useDisk
+
+
 def test_more_invoices_make_more_tasks_and_not_larger_ones(spark, inputs_of, monkeypatch):
     monkeypatch.setattr(invoices, "INVOICES_PER_TASK", 100)
     for size in (1000, 4000):
