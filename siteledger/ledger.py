Join and sort the receipts once in extract_inventory_flow

Symptom: extract_inventory_flow wrote 668 MB of shuffle and read 876 MB for 0.07 GB of input.
Evidence: Its joins and sort (309 MB) ran once for the CSV file and again for the rows returned, and carried the unit, the balance and two flags with every receipt.
Fix: Keep the sorted rows for both uses, and add those four columns after the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 771 s, shuffle 4.45 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.84 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 478 -> 445 MB; at 6 GB of input CPU 4825 -> 3046 s, shuffle 42.12 -> 20.35 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 5.06 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1074 -> 873 MB; with hot keys, at 1 GB of input CPU 989 -> 708 s, shuffle 4.41 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.84 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 512 -> 445 MB.

@@ -108,6 +108,10 @@ class Ledger:
         """``orders`` after a join or sort. Any columns still to be derived are added afterwards."""
         return arrange(self.orders)
 
+    def arranged_inventory(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``inventory`` likewise. Where the rows come without ``unit``, ``arrange`` adds it."""
+        return arrange(self.inventory)
+
     def order_totals(self, *keys: str) -> DataFrame:
         """Counts and sums over the orders, by any keys of ``order_totals.GRAIN`` or by none."""
         return total_orders(self.orders, keys)
@@ -181,6 +185,10 @@ class DerivedLedger(Ledger):
     def arranged_orders(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self._delivered_and_valued(arrange(self.tables.raw_orders))
 
+    def arranged_inventory(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        narrow = self.inventory.drop("unit", "balance_qty", "accuracy_flag", "replenish_alert")
+        return derive.days_of_cover(derive.stock_position(arrange(narrow)), self.policy)
+
     def opened_now(self) -> Ledger:
         self.tables.open_now(LEDGER_INPUTS)
         return self

@@ -99,8 +99,13 @@ def stock_reconciliation(receipts: DataFrame, stock_counts: DataFrame) -> DataFr
     their aggregate sorted by order, so they are merged and never broadcast.
     """
     counts = latest_counts(stock_counts).select("po_id", "system_qty", "issued_qty")
+    return stock_position(receipts.join(counts.hint("merge"), "po_id", "left"))
+
+
+def stock_position(counted: DataFrame) -> DataFrame:
+    """Add what follows from a receipt's count: its balance, and whether the books are right."""
     accurate = F.col("received_qty") == F.col("system_qty")
-    return receipts.join(counts.hint("merge"), "po_id", "left").withColumns(
+    return counted.withColumns(
         {"balance_qty": rules.stock_balance(), "accuracy_flag": accurate.cast("int")}
     )
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from siteledger import derive_ledger
+from siteledger import Ledger, derive_ledger
 from siteledger.models import punctuality
 from siteledger.operators import derive, extracts, invoices, queries, relational, resident
 from siteledger.plans import analysis, close, export, refresh, report, store
@@ -223,6 +223,42 @@ def test_the_sort_of_an_extract_moves_no_names_that_can_be_broadcast(
     assert not moved & spared
 
 
+def test_the_sort_of_the_receipts_moves_nothing_that_follows_from_their_quantities(
+    planner, awkward_dir
+):
+    moved = columns_moved_by_the_sort(extracts.inventory_flow(derive_ledger(planner, awkward_dir)))
+    assert {"inv_id", "system_qty", "days_of_cover"} <= moved
+    assert not moved & {"balance_qty", "accuracy_flag", "replenish_alert"}
+
+
+def test_the_inventory_extract_returns_the_rows_of_its_file_without_another_shuffle(
+    planner, inputs_of, tmp_path
+):
+    orders = [order("A"), order("B", project_id=None), order("C", cat_id="gone")]
+    orders += [order("D", quantity=0), order("D", quantity=0), order("E", quantity=None)]
+    counts = [count(1, "A"), count(2, "D", 5, 9), count(3, None)]
+    folder = inputs_of(**master_data(), raw_orders=orders, stock_counts=counts * 2)
+    flow = export.extract_inventory_flow(planner, folder, str(tmp_path))
+    expected = [
+        ("INV0006", "metre", None, None, None, None),
+        ("INV0004", "metre", 0, 0, 0, 1),
+        ("INV0005", "metre", 0, 0, 0, 1),
+        ("INV0001", "metre", 10, 10, 1, 0),
+    ]
+    shown = ["inv_id", "unit", "balance_qty", "days_of_cover", "accuracy_flag", "replenish_alert"]
+    assert flow.select(shown).collect() == expected
+    records = csv_records(tmp_path / export.INVENTORY_FLOW.file_name)
+    assert [record["inv_id"] for record in records] == [row[0] for row in expected]
+    assert "Exchange" not in executed_plan(flow)
+
+
+def test_a_given_inventory_table_keeps_its_own_columns_in_the_extract(ledger_of):
+    given = Ledger(ledger_of(**master_data(), raw_orders=[order("A")]))
+    given.inventory = given.inventory.replace("metre", "drum").fillna({"balance_qty": 3})
+    flow = extracts.inventory_flow(given)
+    assert by_key(flow, "inv_id", "unit", "balance_qty") == {"INV0001": ("drum", 3)}
+
+
 def test_extract_files_are_the_same_whether_names_join_before_or_after_the_sort(
     broadcaster, shuffling_spark, awkward_dir, tmp_path
 ):
